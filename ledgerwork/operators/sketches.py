@@ -78,3 +78,32 @@ def frequent_items(
     return summaries.where(~F.col("is_total") & (F.col("count") >= F.lit(error) * n)).select(
         "item", "count"
     )
+
+
+def distinct_count_by(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    rsd: float = 0.01,
+    exact_below: int = 10000,
+) -> DataFrame:
+    """Distinct non-NULL ``value`` count per ``keys``: estimated for big groups, exact for small.
+
+    Every group first gets a HyperLogLog++ estimate (relative standard
+    deviation ``rsd``; sketches merge map-side, so large groups cost a few
+    kilobytes each). HLL++ is not exact at small cardinalities - two values
+    can share a register - so groups estimated below ``exact_below`` are
+    counted exactly in a second pass restricted to them (a two-level
+    distinct aggregation). The result column is named ``value``'s count as
+    ``distinct``.
+    """
+    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = estimates.where(F.col("_est") < exact_below).select(*keys)
+    exact = (
+        df.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct(value).alias("_exact"))
+    )
+    return estimates.join(exact, keys, "left").select(
+        *keys, F.coalesce("_exact", "_est").alias("distinct")
+    )

@@ -22,6 +22,7 @@ from ledgerwork.operators.cells import (
     pivot_latest_cells,
     visible_writes,
 )
+from ledgerwork.operators.sketches import distinct_count_by
 from ledgerwork.sources import versioned
 from ledgerwork.sources.tables import read_table
 from ledgerwork.sources.workspace import job_path, run_path
@@ -269,8 +270,10 @@ def approx_distinct_values_per_qualifier(
 ) -> DataFrame:
     """Per column (family, qualifier): current cells and estimated distinct values."""
     cur = current_cells(_log(spark, data_dir))
-    return cur.groupBy("family", "qualifier").agg(
-        F.count(F.lit(1)).alias("cells"), F.approx_count_distinct("value", rsd).alias("values")
+    cells = cur.groupBy("family", "qualifier").agg(F.count(F.lit(1)).alias("cells"))
+    values = distinct_count_by(cur, ["family", "qualifier"], "value", rsd)
+    return cells.join(values, ["family", "qualifier"]).select(
+        "family", "qualifier", "cells", F.col("distinct").alias("values")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.text import field, split_fields
-from ledgerwork.operators.sketches import frequent_items
+from ledgerwork.operators.sketches import distinct_count_by, frequent_items
 from ledgerwork.operators.text import (
     count_by,
     count_matching,
@@ -102,20 +102,17 @@ SELECT f[6] AS code, count(*) AS count FROM (SELECT {_C} AS f FROM violation_lin
 
 
 def approx_distinct_plates(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct plate ids per registration state.
+    """Estimated distinct plate ids per registration state.
 
-    ``rsd`` is the relative standard deviation of each estimate; the default
-    1% keeps estimates well inside a 5% error band.
+    HyperLogLog++ with relative standard deviation ``rsd`` (1% keeps large
+    states well inside a 5% band); small states are counted exactly.
     """
     f = split_fields(F.col("value"), ",", limit=4)
     rows = _lines(spark, data_dir).select(
         field(f, 2).alias("state"), field(f, 1).alias("plate")
     )
-    return (
-        rows.where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.approx_count_distinct("plate", rsd).alias("plates"))
-    )
+    counted = distinct_count_by(rows.where(F.col("state").isNotNull()), ["state"], "plate", rsd)
+    return counted.withColumnRenamed("distinct", "plates")
 
 
 EXACT_DISTINCT_PLATES_SQL = f"""
