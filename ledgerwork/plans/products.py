@@ -60,7 +60,7 @@ SELECT substring(name, 1, 1) AS initial, count(*) AS n,
 FROM products GROUP BY 1
 """
 PRODUCT_LISTING_SQL = """
-SELECT id, name, upper(name) AS upper_name, substring(name, 1, 1) AS initial,
+SELECT id, name, replace(upper(name), 'ẞ', 'SS') AS upper_name, substring(name, 1, 1) AS initial,
        row_number() OVER (ORDER BY name ASC NULLS LAST, id ASC) AS sort_rank
 FROM products
 """

@@ -98,3 +98,66 @@ FROM (SELECT {_F} AS f FROM rating_lines)
 WHERE len(f) >= 3 AND f[3] IN ('1', '2', '3', '4', '5')
 GROUP BY 1
 """
+
+
+def rating_triples(lines: DataFrame) -> DataFrame:
+    """Valid ratings with integer user and movie ids (lines whose ids do not parse are left out)."""
+    from ledgerwork.functions.numbers import strict_int
+
+    v = valid_ratings(lines)
+    return v.select(
+        strict_int("user_id").alias("user"), strict_int("movie_id").alias("movie"), F.col("rating").cast("float")
+    ).where(F.col("user").isNotNull() & F.col("movie").isNotNull())
+
+
+def held_out(ratings_: DataFrame, test_share: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Deterministic train/test split by a hash of the (user, movie) pair."""
+    bucket = F.pmod(F.xxhash64("user", "movie"), F.lit(100))
+    return ratings_.where(bucket >= test_share), ratings_.where(bucket < test_share)
+
+
+def rating_factorization(
+    spark: SparkSession,
+    data_dir: str,
+    rank: int = 10,
+    max_iter: int = 10,
+    reg: float = 1.0,
+    seed: int = 42,
+) -> DataFrame:
+    """Learn user and movie factors (alternating least squares) and predict held-out ratings.
+
+    Valid ratings are split by a hash of the (user, movie) pair; the model is
+    fitted on 80% and predicts the other 20%. Factors are learned on the
+    ratings minus the training mean (so sparse users and movies fall back to
+    the mean rather than to 0) and predictions are clipped to the 1..5 scale.
+    Returns ``user_id, movie_id, rating, prediction`` for held-out pairs whose
+    user and movie were seen in training. Spark's ALS partitions users and
+    items into blocks, so a very popular movie is spread over block updates.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    from ledgerwork.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    triples = rating_triples(read_table(spark, data_dir, "rating_lines"))
+    train, test = held_out(triples)
+    mean = train.agg(F.avg("rating")).collect()[0][0] or 0.0
+    als = ALS(
+        rank=rank,
+        maxIter=max_iter,
+        regParam=reg,
+        userCol="user",
+        itemCol="movie",
+        ratingCol="residual",
+        coldStartStrategy="drop",
+        seed=seed,
+        checkpointInterval=5,
+    )
+    model = als.fit(train.withColumn("residual", F.col("rating") - F.lit(mean)))
+    predicted = F.least(F.greatest(F.col("prediction") + F.lit(mean), F.lit(1.0)), F.lit(5.0))
+    return model.transform(test).select(
+        F.col("user").cast("bigint").alias("user_id"),
+        F.col("movie").cast("bigint").alias("movie_id"),
+        F.col("rating").cast("double").alias("rating"),
+        predicted.cast("double").alias("prediction"),
+    )

@@ -30,6 +30,10 @@ def test_job_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def test_product_listing_matches_sql(spark, data_dir):
+    assert_same_rows(products.product_listing(spark, data_dir), data_dir, products.PRODUCT_LISTING_SQL)
+
+
 def test_product_listing(spark, data_dir):
     # DuckDB's upper() differs from Java's full case mapping (e.g. for "ß"), so
     # names are compared through Python's full mapping, ranks through SQL.
