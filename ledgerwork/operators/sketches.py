@@ -89,21 +89,25 @@ def distinct_count_by(
 ) -> DataFrame:
     """Distinct non-NULL ``value`` count per ``keys``: estimated for big groups, exact for small.
 
-    Every group first gets a HyperLogLog++ estimate (relative standard
-    deviation ``rsd``; sketches merge map-side, so large groups cost a few
-    kilobytes each). HLL++ is not exact at small cardinalities - two values
-    can share a register - so groups estimated below ``exact_below`` are
-    counted exactly in a second pass restricted to them (a two-level
-    distinct aggregation). The result column is named ``value``'s count as
-    ``distinct``.
+    HyperLogLog++ is not exact at small cardinalities (two values can share a
+    register), and a precise sketch per group is wasteful when there are many
+    small groups. So a cheap low-precision sketch (512 registers) first sorts
+    groups into small and big ones. Small groups are counted exactly with a
+    two-level distinct aggregation; big groups - at most one per
+    ``exact_below`` distinct values - get a HyperLogLog++ estimate with
+    relative standard deviation ``rsd``, merged map-side. Returns ``keys``
+    plus ``distinct``.
     """
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(*keys)
+    probe = df.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_probe"))
+    big = probe.where(F.col("_probe") >= exact_below).select(*keys)
     exact = (
-        df.join(small, keys, "left_semi")
+        df.join(big, keys, "left_anti")
         .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
+        .agg(F.count_distinct(value).alias("distinct"))
     )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").alias("distinct")
+    estimated = (
+        df.join(big, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.approx_count_distinct(value, rsd).alias("distinct"))
     )
+    return exact.unionByName(estimated)
