@@ -144,3 +144,19 @@ def lookup_rows(current: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(current, "row_key", "left").select(
         "request_id", "row_key", "family", "qualifier", "version", "value"
     )
+
+
+def range_cells(spark, lo: int, hi: int, family: str, qualifier: str, value: str) -> DataFrame:
+    """One constant cell for every integer key of ``[lo, hi]``.
+
+    Keys are 4-byte big-endian integers, values UTF-8 bytes: the shape of a
+    sample load file. Generated by ``spark.range``, so it is distributed.
+    """
+    from ledgerwork.functions.binary import encode_int_be
+
+    return spark.range(lo, hi + 1).select(
+        encode_int_be("id").alias("row_key"),
+        F.lit(family).alias("family"),
+        F.lit(qualifier).alias("qualifier"),
+        F.encode(F.lit(value), "UTF-8").alias("value"),
+    )

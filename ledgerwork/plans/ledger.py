@@ -239,3 +239,12 @@ WITH t AS (SELECT from_acct AS acct, to_acct AS other FROM transfers WHERE statu
 SELECT acct, count(DISTINCT CASE WHEN other <> acct THEN other END) AS counterparties FROM t GROUP BY acct
 """
 COMMITTED_EDGES_SQL = "SELECT DISTINCT from_acct, to_acct FROM transfers WHERE status = 'committed'"
+TRANSFER_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT from_acct AS a, to_acct AS b FROM transfers WHERE status = 'committed'
+  UNION SELECT to_acct, from_acct FROM transfers WHERE status = 'committed'),
+reach(node, comp) AS (
+  SELECT a, a FROM e
+  UNION SELECT e.b, least(r.comp, e.b) FROM reach r JOIN e ON r.node = e.a)
+SELECT node AS acct, min(comp) AS component FROM reach GROUP BY node
+"""

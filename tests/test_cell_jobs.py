@@ -97,3 +97,11 @@ def test_create_cell_table_is_idempotent(spark, sf_dir):
     again = {r.kind: r.created for r in cells.create_cell_table(spark, sf_dir, name="cells_test").collect()}
     assert again == {"cells": False, "index": False}
     assert set(first) == {"cells", "index"}
+
+
+def test_range_cells_golden(spark):
+    from ledgerwork.operators.cells import range_cells
+
+    got = range_cells(spark, 1, 10, "cf", "c1", "value_xxx").orderBy("row_key").collect()
+    assert [bytes(r.row_key).hex().upper() for r in got] == [f"{i:08X}" for i in range(1, 11)]
+    assert {(r.family, r.qualifier, bytes(r.value)) for r in got} == {("cf", "c1", b"value_xxx")}

@@ -20,6 +20,7 @@ CASES = [
     (ledger.get_or_default_balances, ledger.GET_OR_DEFAULT_BALANCES_SQL),
     (ledger.transfer_books_audit, ledger.TRANSFER_BOOKS_AUDIT_SQL),
     (ledger.conflict_audit, ledger.CONFLICT_AUDIT_SQL),
+    (ledger.transfer_components, ledger.TRANSFER_COMPONENTS_SQL),
     (products.set_field, products.SET_FIELD_SQL),
     (products.products_by_initial, products.PRODUCTS_BY_INITIAL_SQL),
 ]
