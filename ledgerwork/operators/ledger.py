@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerwork.functions.binary import decode_int_be, decode_long_be, encode_int_be, encode_long_be
 
-TRANSFER_KEYS = ["txn_id", "from_acct", "to_acct", "amount", "start_seq", "end_seq"]
+TRANSFER_KEYS = ["txn_id", "from_acct", "to_acct", "amount"]
 
 
 def committed(transfers: DataFrame, up_to_seq: int | None = None) -> DataFrame:
-    """Each committed transfer once (repeats of a ``txn_id`` are exact copies).
+    """Each committed transfer once: ``txn_id, from_acct, to_acct, amount``.
 
-    The status filter (and the sequence bound, if any) reaches the scan
-    before the de-duplicating shuffle.
+    Repeats of a ``txn_id`` are exact copies, so a distinct over the columns
+    the netting needs removes them; the status filter (and the sequence
+    bound, if any) reaches the scan before the de-duplicating shuffle.
     """
     t = transfers.where(F.col("status") == "committed")
     if up_to_seq is not None:
@@ -125,8 +126,9 @@ def overlap_pairs(transfers: DataFrame, bucket_width: int) -> DataFrame:
     the time buckets of width ``bucket_width`` that its interval touches, and
     legs are joined on ``(acct, bucket)``, so only transfers close in time on
     the same account are ever compared - never all pairs of an account. An
-    overlapping pair is emitted once: in the bucket holding the later start
-    and for the smallest account the two transfers share.
+    overlapping pair is emitted in one place only: the bucket holding the
+    later start, for the smallest account the two transfers share. Repeated
+    log rows of a transfer need no de-duplication beforehand.
     """
     w = int(bucket_width)
     accts = F.array_distinct(F.array("from_acct", "to_acct"))
@@ -148,4 +150,7 @@ def overlap_pairs(transfers: DataFrame, bucket_width: int) -> DataFrame:
     home_bucket = F.expr(f"greatest(a.start_seq, b.start_seq) div {w}")
     shared = F.array_min(F.array_intersect(F.col("a.accts"), F.col("b.accts")))
     pairs = a.join(b, cond).where((F.col("a.bucket") == home_bucket) & (F.col("a.acct") == shared))
-    return pairs.select(F.col("a.txn_id").alias("txn_a"), F.col("b.txn_id").alias("txn_b"))
+    out = pairs.select(F.col("a.txn_id").alias("txn_a"), F.col("b.txn_id").alias("txn_b"))
+    # Repeated log rows of one transfer yield the same pair again; removing
+    # them here shuffles only the (small) output instead of the input.
+    return out.distinct()

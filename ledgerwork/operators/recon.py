@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.sources.workspace import ensure_checkpoint_dir
+
 RECON_COLUMNS = ["acct_id", "as_of", "opening", "txn_total", "expected", "closing", "diff", "matched"]
 
 
@@ -29,11 +31,14 @@ def snapshot_windows(balances: DataFrame) -> DataFrame:
     """``(prev_date, as_of)`` for every snapshot date that has an earlier one.
 
     The window function runs over the distinct snapshot dates only, a set
-    the size of a calendar.
+    the size of a calendar. The result is checkpointed so its three uses
+    read it instead of re-scanning the balances.
     """
+    ensure_checkpoint_dir(balances.sparkSession)
     dates = balances.select("as_of").distinct()
     prev = F.lag("as_of").over(Window.orderBy("as_of"))
-    return dates.select(prev.alias("prev_date"), "as_of").where(F.col("prev_date").isNotNull())
+    windows = dates.select(prev.alias("prev_date"), "as_of").where(F.col("prev_date").isNotNull())
+    return windows.checkpoint(eager=True)
 
 
 def window_before(balances: DataFrame, as_of: str) -> DataFrame:
@@ -56,6 +61,20 @@ def window_calendar(windows: DataFrame) -> DataFrame:
     return windows.select(F.explode(days).alias("value_date"), "as_of")
 
 
+def window_roles(windows: DataFrame, with_closing: bool = True) -> DataFrame:
+    """Which snapshot dates feed which window: ``(_date, as_of, _opening)``.
+
+    A window's start date supplies its opening balances and its end date
+    its closing balances, so the balances are scanned and joined once.
+    """
+    roles = windows.select(F.col("prev_date").alias("_date"), "as_of", F.lit(True).alias("_opening"))
+    if with_closing:
+        roles = roles.unionByName(
+            windows.select(F.col("as_of").alias("_date"), "as_of", F.lit(False).alias("_opening"))
+        )
+    return roles
+
+
 def reconcile(
     balances: DataFrame, txns: DataFrame, windows: DataFrame, with_closing: bool = True
 ) -> DataFrame:
@@ -65,27 +84,25 @@ def reconcile(
     start (or end, ``with_closing``) or a transaction inside it. NULL
     balances count as missing; a missing opening counts 0 in ``expected``;
     a missing closing gives a NULL ``diff`` and ``matched = false``.
+
+    ``windows`` is small (one row per snapshot date); it is joined to the
+    balances and, through the calendar of its days, to the transactions.
+    Adaptive execution broadcasts it once its real size is known.
     """
-    bal = balances.select("acct_id", F.col("as_of").alias("_date"), "balance")
     null = F.lit(None).cast("bigint")
-    opening = bal.join(windows, bal["_date"] == windows["prev_date"]).select(
-        "acct_id", "as_of", F.col("balance").alias("opening"), null.alias("closing"), null.alias("amount")
+    roles = window_roles(windows, with_closing)
+    bal = balances.select("acct_id", F.col("as_of").alias("_date"), "balance")
+    snapshots = bal.join(roles, "_date").select(
+        "acct_id",
+        "as_of",
+        F.when(F.col("_opening"), F.col("balance")).alias("opening"),
+        F.when(~F.col("_opening"), F.col("balance")).alias("closing"),
+        null.alias("amount"),
     )
-    parts = [opening]
-    if with_closing:
-        parts.append(
-            bal.join(windows, bal["_date"] == windows["as_of"]).select(
-                "acct_id", "as_of", null.alias("opening"), F.col("balance").alias("closing"), null.alias("amount")
-            )
-        )
     moves = distinct_txns(txns).join(window_calendar(windows), "value_date").select(
         "acct_id", "as_of", null.alias("opening"), null.alias("closing"), "amount"
     )
-    parts.append(moves)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    grouped = rows.groupBy("acct_id", "as_of").agg(
+    grouped = snapshots.unionByName(moves).groupBy("acct_id", "as_of").agg(
         F.max("opening").alias("opening"),
         F.max("closing").alias("closing"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("txn_total"),
