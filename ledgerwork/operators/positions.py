@@ -154,18 +154,26 @@ def account_bucket(buckets: int, key: str = "acct_key") -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def write_per_account(positions: DataFrame, path: str, buckets: int) -> None:
+def write_per_account(
+    positions: DataFrame, path: str, buckets: int, files: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write all rows of each account into one load unit, in one pass.
 
-    Accounts are hashed into ``buckets`` folders (``bucket=<n>``); each folder
-    is written by one task, sorted by account and line, and a rerun replaces
-    the earlier output.
+    Accounts are hashed into ``buckets`` folders (``bucket=<n>``), so every
+    account's rows sit in exactly one folder. The rows are range-partitioned
+    on ``(bucket, acct_key, line_no)`` into ``files`` balanced tasks (default:
+    from the data size), so a folder may hold several files, each sorted by
+    account and line, and an account with a large share of the rows is split
+    over several tasks instead of one.
     """
+    from ledgerwork.operators.sizing import partitions_for
+
+    n = files or partitions_for(positions, minimum=buckets)
     (
         positions.withColumn("bucket", account_bucket(buckets))
-        .repartition(buckets, "bucket")
-        .sortWithinPartitions("acct_key", "line_no")
-        .write.mode("overwrite")
+        .repartitionByRange(n, "bucket", "acct_key", "line_no")
+        .sortWithinPartitions("bucket", "acct_key", "line_no")
+        .write.mode(mode)
         .partitionBy("bucket")
         .parquet(path)
     )

@@ -225,10 +225,14 @@ WHERE a.version IS NULL OR a.version <> b.version
 def stage_cells(cells: DataFrame, path: str, files: int | None = None) -> None:
     """Write cells as load-ready files: disjoint, ordered row-key ranges, sorted inside.
 
-    Range partitioning samples the keys to cut ``files`` balanced ranges;
-    each partition becomes one file sorted by coordinate, newest version first.
+    Range partitioning samples the keys to cut ``files`` balanced ranges
+    (default: one per ~256 MB of input); each partition becomes one file
+    sorted by coordinate, newest version first. A row key is never split
+    over two files, so one very large row stays in one file.
     """
-    n = files or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from ledgerwork.operators.sizing import partitions_for
+
+    n = files or partitions_for(cells)
     (
         cells.repartitionByRange(n, "row_key")
         .sortWithinPartitions("row_key", "family", "qualifier", F.col("version").desc())

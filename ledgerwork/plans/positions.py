@@ -24,6 +24,7 @@ from ledgerwork.operators.positions import (
     validate,
     write_per_account,
 )
+from ledgerwork.operators.sizing import partitions_for
 from ledgerwork.plans.cells import stage_cells
 from ledgerwork.sources import fs, versioned
 from ledgerwork.sources.csv import read_csv
@@ -183,12 +184,14 @@ def per_account_export(
 ) -> DataFrame:
     """Write the rows as one load unit per account (hash buckets) and read them back.
 
-    The export folder is stable, so a rerun replaces the previous export.
+    The export is a versioned table: a rerun publishes a new version that
+    replaces the previous one for readers, without rewriting it in place.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = job_path(spark, "per_account_export", "positions")
+    root = job_path(spark, "per_account_export", "positions")
+    path = versioned.version_path(root, versioned.next_version(spark, root))
     write_per_account(_positions(spark, data_dir), path, n)
-    return read_per_account(spark, path)
+    return read_per_account(spark, versioned.latest_path(spark, root))
 
 
 PER_ACCOUNT_EXPORT_SQL = POSITIONS_SQL
@@ -226,10 +229,13 @@ def load_positions(spark: SparkSession, positions: DataFrame, table: str, bucket
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = run_path(spark, "position_bulk_load", "staged")
     cells = position_cells(positions, ["file_date", "line_no"])
+    # One folder per load unit (hash bucket of whole accounts); range
+    # partitioning spreads a large account over several sorted files.
+    order = ["bucket", "row_key", "qualifier", F.col("file_date").desc(), F.col("line_no").desc()]
     (
         cells.withColumn("bucket", account_bucket(n, "row_key"))
-        .repartition(n, "bucket")
-        .sortWithinPartitions("row_key", "qualifier", F.col("file_date").desc(), F.col("line_no").desc())
+        .repartitionByRange(partitions_for(cells, minimum=n), *order)
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(staged)

@@ -1,18 +1,21 @@
 """Exactly-once incremental tables from micro-batches.
 
 Each micro-batch is reduced to a small partial result (token counts, cell
-winners, per-account deltas) and written to ``<table>/batch_id=<n>`` with
-overwrite. Spark replays a batch with the same id and the same input after
-a failure, so a replay replaces its own folder instead of adding to it; the
-checkpoint folder records source progress, so a restart resumes where the
-last committed batch stopped. Readers fold the batch folders with the same
-associative rule the batches used (sum, or max for newest-wins), which is
-what the table's current state is.
+winners, per-account deltas) and written to a fresh attempt folder
+``<table>/batch_id=<n>/attempt=<id>``. Spark replays a batch with the same
+id and the same input after a failure, so every complete attempt of a batch
+holds the same rows; readers take exactly one complete attempt per batch
+id, which makes replays harmless without deleting anything. The checkpoint
+folder records source progress, so a restart resumes after the last
+committed batch. Readers fold the batch partials with the same associative
+rule the batches used (sum, or max for newest-wins), which is the table's
+current state.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +24,14 @@ from ledgerwork.sources import fs
 from ledgerwork.sources.workspace import job_path
 
 
+# Folder layout of incremental tables; a new layout starts new state.
+LAYOUT = "v2"
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one streaming job over one source (state survives restarts)."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return job_path(spark, "streams", job, tag)
+    return job_path(spark, "streams", LAYOUT, job, tag)
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,7 +57,8 @@ def run_to_table(
     table = f"{home}/table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        reduce_batch(batch).write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
 
     writer = stream.writeStream
     if name:
@@ -65,8 +73,23 @@ def run_to_table(
     return table
 
 
+def committed_attempts(spark: SparkSession, table: str) -> list[str]:
+    """One complete attempt folder per batch id (the first in name order)."""
+    paths = []
+    for batch in fs.list_names(spark, table):
+        if not batch.startswith("batch_id="):
+            continue
+        for attempt in fs.list_names(spark, f"{table}/{batch}"):
+            folder = f"{table}/{batch}/{attempt}"
+            if attempt.startswith("attempt=") and fs.exists(spark, f"{folder}/_SUCCESS"):
+                paths.append(folder)
+                break
+    return paths
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch partials of an incremental table (empty before the first batch)."""
-    if not fs.exists(spark, table):
+    paths = committed_attempts(spark, table)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch_id bigint").parquet(table).drop("batch_id")
+    return spark.read.schema(schema).parquet(*paths)

@@ -67,7 +67,7 @@ def test_per_account_export_keeps_text_keys(spark, tmp_path):
     df = spark.createDataFrame(rows, POSITION_SCHEMA)
     path = str(tmp_path / "export")
     write_per_account(df, path, 4)
-    write_per_account(df, path, 4)
+    write_per_account(df, path, 4, mode="overwrite")
     back = sorted(rows_of(read_per_account(spark, path)), key=lambda r: r[5])
     assert back == sorted(rows_of(df), key=lambda r: r[5]) and back[0][0] == "007"
 
