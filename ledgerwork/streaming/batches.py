@@ -24,8 +24,10 @@ from ledgerwork.sources import fs
 from ledgerwork.sources.workspace import job_path
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Folder layout of incremental tables; a new layout starts new state.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
@@ -49,10 +51,14 @@ def run_to_table(
     reduce_batch: Callable[[DataFrame], DataFrame],
     home: str,
     name: str | None = None,
+    rocksdb_state: bool = False,
 ) -> str:
     """Run ``stream`` until the available input is consumed; return the table folder.
 
     ``reduce_batch`` turns one micro-batch into its partial result.
+    ``rocksdb_state`` keeps streaming state (such as de-duplication keys) in
+    RocksDB, which spills to local disk and checkpoints incrementally,
+    instead of executor memory; the setting is applied to this query only.
     """
     table = f"{home}/table"
 
@@ -63,12 +69,24 @@ def run_to_table(
     writer = stream.writeStream
     if name:
         writer = writer.queryName(name)
-    query = (
-        writer.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    if rocksdb_state:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        query = (
+            writer.foreachBatch(write_batch)
+            .option("checkpointLocation", f"{home}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if rocksdb_state:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
     query.awaitTermination()
     return table
 

@@ -17,12 +17,13 @@ from ledgerwork.streaming.batches import read_batches, read_stream, run_to_table
 
 
 def _run(spark, data_dir, table, job, reduce_batch, prepare=None, max_files=None):
+    """Stream ``table`` through ``prepare`` (stateful steps) and ``reduce_batch``."""
     source = table_path(data_dir, table)
     stream = read_stream(spark, source, max_files)
     if prepare is not None:
         stream = prepare(stream)
     home = stream_home(spark, job, source)
-    return run_to_table(stream, reduce_batch, home, None)
+    return run_to_table(stream, reduce_batch, home, rocksdb_state=prepare is not None)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
