@@ -137,3 +137,26 @@ def quality_rules(values: DataFrame, column: str, threshold: int) -> DataFrame:
     return values.withColumn("not_zero", F.coalesce(v != 0, F.lit(False))).withColumn(
         "above", F.coalesce(v > F.lit(threshold), F.lit(False))
     )
+
+
+def break_streaks(recon: DataFrame, min_length: int = 2) -> DataFrame:
+    """Runs of consecutive snapshot dates on which an account fails to reconcile.
+
+    Snapshot dates are numbered in order (a calendar-sized table); a run is
+    an island of consecutive numbers among an account's failing dates
+    (number minus the account's own row number is constant within a run).
+    Each account's window holds at most one row per snapshot date.
+    """
+    dates = recon.select("as_of").distinct()
+    ordinal = dates.select("as_of", F.row_number().over(Window.orderBy("as_of")).alias("_n"))
+    failed = recon.where(~F.col("matched")).join(ordinal, "as_of")
+    per_acct = Window.partitionBy("acct_id").orderBy("_n")
+    islands = failed.withColumn("_island", F.col("_n") - F.row_number().over(per_acct))
+    runs = islands.groupBy("acct_id", "_island").agg(
+        F.min("as_of").alias("start_date"),
+        F.max("as_of").alias("end_date"),
+        F.count(F.lit(1)).alias("dates"),
+        F.coalesce(F.sum("diff"), F.lit(0)).cast("bigint").alias("total_diff"),
+        F.count_if(F.col("closing").isNull()).alias("missing_closing"),
+    )
+    return runs.where(F.col("dates") >= min_length).drop("_island")

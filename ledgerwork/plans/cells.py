@@ -317,3 +317,29 @@ def create_cell_table(
         )
         rows.append((full, kind, families, not existed))
     return spark.createDataFrame(rows, "table string, kind string, families array<string>, created boolean")
+
+
+def cell_version_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep the version history of each column (family, qualifier) is.
+
+    Per column: the number of coordinates, and the average and largest
+    number of distinct versions a coordinate holds (replayed writes of the
+    same version count once). Sizes retention and compaction. Three
+    aggregation levels, each partially aggregated map-side.
+    """
+    log = _log(spark, data_dir).select("row_key", "family", "qualifier", "version").distinct()
+    per_cell = log.groupBy("row_key", "family", "qualifier").agg(F.count(F.lit(1)).alias("versions"))
+    return per_cell.groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("coordinates"),
+        F.avg("versions").cast("double").alias("avg_versions"),
+        F.max("versions").cast("bigint").alias("max_versions"),
+    )
+
+
+CELL_VERSION_DEPTH_SQL = """
+SELECT family, qualifier, count(*) AS coordinates, avg(versions)::DOUBLE AS avg_versions,
+       max(versions) AS max_versions
+FROM (SELECT row_key, family, qualifier, count(DISTINCT version) AS versions
+      FROM cell_log GROUP BY row_key, family, qualifier)
+GROUP BY family, qualifier
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwork.operators.graph import connected_components
 from ledgerwork.operators.ledger import (
     activity,
+    legs,
     audit_zero_sum,
     committed,
     decode_cells,
@@ -149,6 +150,30 @@ def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.select(F.col("node").alias("acct"), "component")
 
 
+def transfer_hot_accounts(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """Accounts in at least ``share`` of all committed transfer legs.
+
+    Per such account: its legs, the volume they move, and both as shares of
+    the totals. These are the keys that make per-account work skewed (a
+    clearing account, say) and that a job may need to split or salt.
+    """
+    moves = legs(committed(_transfers(spark, data_dir)))
+    per_acct = moves.groupBy("acct").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum(F.abs("change")).cast("bigint").alias("volume")
+    )
+    totals = moves.agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs("change")).alias("v"))
+    n = totals.select("n").scalar()
+    v = totals.select("v").scalar()
+    out = per_acct.select(
+        "acct",
+        "legs",
+        "volume",
+        (F.col("legs") / n).cast("double").alias("leg_share"),
+        (F.col("volume") / F.nullif(v, F.lit(0))).cast("double").alias("volume_share"),
+    )
+    return out.where(F.col("leg_share") >= F.lit(share))
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct other accounts each account exchanged committed transfers with."""
     t = _transfers(spark, data_dir).where(F.col("status") == "committed")
@@ -248,3 +273,10 @@ reach(node, comp) AS (
   UNION SELECT e.b, least(r.comp, e.b) FROM reach r JOIN e ON r.node = e.a)
 SELECT node AS acct, min(comp) AS component FROM reach GROUP BY node
 """
+TRANSFER_HOT_ACCOUNTS_SQL = f"""
+WITH l AS (SELECT acct, abs(change) AS amount FROM ({_LEGS})),
+t AS (SELECT count(*) AS n, sum(amount) AS v FROM l)
+SELECT acct, count(*) AS legs, CAST(sum(amount) AS BIGINT) AS volume,
+       count(*) / any_value(t.n) AS leg_share, sum(amount) / nullif(any_value(t.v), 0) AS volume_share
+FROM l, t GROUP BY acct HAVING count(*) / any_value(t.n) >= 0.02
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.operators.recon import (
     RECON_COLUMNS,
+    break_streaks,
     breaks,
     daily_totals,
     quality_rules,
@@ -55,6 +56,18 @@ def recon_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks(reconcile(balances, txns, snapshot_windows(balances)))
 
 
+def recon_break_streaks(spark: SparkSession, data_dir: str, min_length: int = 2) -> DataFrame:
+    """Accounts failing reconciliation on ``min_length`` or more consecutive snapshot dates.
+
+    One row per run: first and last date, number of dates, the summed
+    difference (missing closings add nothing) and how many dates lacked a
+    closing balance. Persistent breaks point at a feed problem rather than a
+    one-day timing difference.
+    """
+    balances, txns = _feeds(spark, data_dir)
+    return break_streaks(reconcile(balances, txns, snapshot_windows(balances)), min_length)
+
+
 def roll_forward(
     spark: SparkSession, data_dir: str, opening_date: str = "2026-03-02", as_of: str = "2026-03-03"
 ) -> DataFrame:
@@ -191,3 +204,13 @@ SELECT count(*) AS txns, count(amount) AS with_amount,
 FROM (SELECT DISTINCT txn_id, amount FROM recon_txns)
 """
 TXN_AMOUNTS_SQL = "SELECT DISTINCT txn_id, txn_type, amount FROM recon_txns WHERE amount IS NOT NULL"
+RECON_BREAK_STREAKS_SQL = f"""
+WITH r AS ({RECONCILE_ALL_DATES_SQL}),
+d AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS n FROM (SELECT DISTINCT as_of FROM r)),
+f AS (SELECT r.*, d.n, d.n - row_number() OVER (PARTITION BY acct_id ORDER BY d.n) AS island
+      FROM r JOIN d USING (as_of) WHERE NOT matched)
+SELECT acct_id, min(as_of) AS start_date, max(as_of) AS end_date, count(*) AS dates,
+       CAST(coalesce(sum(diff), 0) AS BIGINT) AS total_diff,
+       count(*) FILTER (WHERE closing IS NULL) AS missing_closing
+FROM f GROUP BY acct_id, island HAVING count(*) >= 2
+"""
