@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 _EXACT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # RFC 4180: a quote inside a quoted value is written twice.
+    "escape": '"',
 }
 
 
