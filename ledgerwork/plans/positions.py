@@ -19,6 +19,7 @@ from ledgerwork.operators.positions import (
     positions_to_cells,
     read_per_account,
     records_by_account,
+    records_by_account_pages,
     rows_to_cells,
     upsert_by_key,
     validate,
@@ -160,6 +161,27 @@ FROM positions GROUP BY acct_key
 """
 
 
+def positions_by_account_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Each account's records in line order, in pages of at most ``page_size`` records.
+
+    Same records and order as ``positions_by_account``, but no output row
+    grows with the account, so a very large account cannot exhaust a task.
+    """
+    return records_by_account_pages(_positions(spark, data_dir), page_size)
+
+
+POSITIONS_BY_ACCOUNT_PAGES_SQL = """
+SELECT acct_key, pos // 1000 AS page, min(pos) AS first_position,
+       list({'line_no': line_no, 'pp_code': pp_code, 'posn': posn, 'amount': amount, 'file_date': file_date}
+            ORDER BY pos) AS records
+FROM (SELECT *, row_number() OVER (PARTITION BY acct_key
+                                   ORDER BY line_no NULLS FIRST, pp_code NULLS FIRST, posn NULLS FIRST,
+                                            amount NULLS FIRST, file_date NULLS FIRST) - 1 AS pos
+      FROM positions)
+GROUP BY acct_key, pos // 1000
+"""
+
+
 def position_upsert(spark: SparkSession, data_dir: str, sep: str = "") -> DataFrame:
     """Upsert rows under ``acct_key + sep + posn`` field by field; written as a new version."""
     root = run_path(spark, "position_upsert")

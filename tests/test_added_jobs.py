@@ -17,6 +17,25 @@ CASES = [
 ]
 
 
+def test_pages_match_sql(spark, data_dir):
+    from ledgerwork.plans import positions
+
+    assert_same_rows(positions.positions_by_account_pages(spark, data_dir), data_dir, positions.POSITIONS_BY_ACCOUNT_PAGES_SQL)
+
+
+def test_pages_rebuild_whole_lists(spark, sf_dir):
+    from ledgerwork.operators.positions import records_by_account, records_by_account_pages
+    from pyspark.sql import functions as F
+
+    p = spark.read.parquet(f"{sf_dir}/positions.parquet")
+    whole = {r.acct_key: [tuple(x) for x in r.records] for r in records_by_account(p).collect()}
+    pages: dict[str, list] = {}
+    for r in records_by_account_pages(p, 7).orderBy("acct_key", "page").collect():
+        assert len(r.records) <= 7 and r.first_position == 7 * r.page
+        pages.setdefault(r.acct_key, []).extend(tuple(x) for x in r.records)
+    assert pages == whole
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
