@@ -140,3 +140,24 @@ def test_components_chain_and_self_loop(spark):
     got = dict(rows_of(connected_components(nodes, e, "a", "b")))
     assert all(got[i] == 1 for i in range(1, 41))
     assert got[100] == 100 and got[200] == got[201] == got[202] == 200
+
+
+def test_overlap_pairs_with_long_transfers(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(1, 400):
+        start = rnd.randrange(0, 100_000)
+        length = rnd.choice([rnd.randrange(1, 50), rnd.randrange(1, 50), rnd.randrange(1, 50), rnd.randrange(500, 60_000)])
+        rows.append((i, rnd.randrange(0, 12), rnd.randrange(0, 12), 1, start, start + length, "committed"))
+    rows.append(rows[3])  # a repeated log row
+    t = spark.createDataFrame(rows, SCHEMA)
+    want = set()
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and {a[1], a[2]} & {b[1], b[2]} and a[4] < b[5] and b[4] < a[5]:
+                want.add((a[0], b[0]))
+    for width in [7, 40, 1000]:
+        got = rows_of(overlap_pairs(t, width, long_factor=4))
+        assert len(got) == len(set(got)) and set(got) == want
