@@ -25,7 +25,6 @@ def test_pages_match_sql(spark, data_dir):
 
 def test_pages_rebuild_whole_lists(spark, sf_dir):
     from ledgerwork.operators.positions import records_by_account, records_by_account_pages
-    from pyspark.sql import functions as F
 
     p = spark.read.parquet(f"{sf_dir}/positions.parquet")
     whole = {r.acct_key: [tuple(x) for x in r.records] for r in records_by_account(p).collect()}

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwork.operators.positions import POSITION_SCHEMA, position_cells, positions_to_cells, rows_to_cells
+from ledgerwork.operators.positions import POSITION_SCHEMA, positions_to_cells, rows_to_cells
 from ledgerwork.plans import positions
 from tests.conftest import assert_same_rows, rows_of
 

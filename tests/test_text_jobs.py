@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwork.functions.numbers import int_or_zero
 from ledgerwork.functions.text import split_fields
