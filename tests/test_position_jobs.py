@@ -99,3 +99,17 @@ def test_bulk_load_rerun_same(spark, sf_dir, tmp_path):
     first = sorted(rows_of(once))
     twice = positions.load_positions(spark, df, table)
     assert sorted(rows_of(twice)) == first
+
+
+def test_rows_to_cells_round_trip(spark):
+    from ledgerwork.operators.cells import pivot_latest_cells
+
+    rows = [("A1", "P1", "10", "100", dt.date(2026, 1, 1), 1), ("A2", None, "5", " 7", dt.date(2026, 1, 2), 2),
+            ("A3", "p3", "0", None, dt.date(2026, 1, 3), 3)]
+    df = spark.createDataFrame(rows, POSITION_SCHEMA)
+    cells, rejected = rows_to_cells(df, sep=":")
+    names = ["acct_key", "pp_code", "posn", "amount", "file_date", "line_no"]
+    back = pivot_latest_cells(cells, "position", names).select(*names)
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted(tuple(None if v is None else str(v) for v in r) for r in rows)
+    assert got == want and rejected.count() == 0
