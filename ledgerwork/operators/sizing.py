@@ -19,11 +19,14 @@ def estimated_bytes(df: DataFrame) -> int | None:
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, minimum: int = 1) -> int:
     """Enough partitions that each holds about ``target_bytes`` of ``df``.
 
-    Falls back to ``spark.sql.shuffle.partitions`` when the size is unknown.
+    Never fewer than the cluster's default parallelism, so every core takes
+    part; falls back to ``spark.sql.shuffle.partitions`` when the size is
+    unknown.
     """
+    spark = df.sparkSession
     size = estimated_bytes(df)
     if size is None:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     else:
         n = -(-size // target_bytes)
-    return min(MAX_PARTITIONS, max(minimum, n))
+    return min(MAX_PARTITIONS, max(minimum, spark.sparkContext.defaultParallelism, n))
