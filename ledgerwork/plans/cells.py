@@ -302,19 +302,24 @@ def create_cell_table(
     families = sorted(
         r[0] for r in _log(spark, data_dir).select("family").distinct().collect()
     )
+    from ledgerwork.sources import fs
+
     rows = []
     for table, kind, cols, part in [
         (name, "cells", CELL_SCHEMA, "family"),
         (f"{name}_idx", "index", "qualifier string, value string, row_key string", "qualifier"),
     ]:
         full = f"{database}.{table}"
-        existed = spark.catalog.tableExists(full)
         location = job_path(spark, "tables", database, table)
+        marker = f"{location}/_families"
+        existed = spark.catalog.tableExists(full) or fs.exists(spark, marker)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet "
             f"PARTITIONED BY ({part}) LOCATION '{location}' "
             f"TBLPROPERTIES ('families' = '{','.join(families)}')"
         )
+        if not fs.exists(spark, marker):
+            fs.write_text_file(spark, marker, ",".join(families))
         rows.append((full, kind, families, not existed))
     return spark.createDataFrame(rows, "table string, kind string, families array<string>, created boolean")
 
