@@ -41,6 +41,7 @@ def test_job_matches_sql(spark, data_dir, job, sql):
 
 
 def test_break_streaks_brute_force(spark):
+    # Made-up reconciliation results over seven snapshot dates.
     days = [dt.date(2026, 3, d) for d in range(2, 9)]
     # account 1 fails on dates 1, 2, 3 and 5; account 2 on 0 and 6; account 3 never
     fails = {1: {1, 2, 3, 5}, 2: {0, 6}, 3: set()}

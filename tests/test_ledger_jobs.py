@@ -48,6 +48,7 @@ def test_product_listing(spark, data_dir):
 
 
 def test_product_listing_golden(spark, tmp_path):
+    # Made-up product names, including odd ones (NULL, empty, leading space, "ß").
     rows = [(1, "Mira"), (2, "Hale"), (3, "Mira"), (4, "Hale"), (5, None), (6, "ßa"), (7, " x"), (8, "")]
     spark.createDataFrame(rows, "id long, name string").write.parquet(str(tmp_path / "products.parquet"))
     got = {r.id: (r.sort_rank, r.upper_name, r.initial) for r in products.product_listing(spark, str(tmp_path)).collect()}
@@ -64,6 +65,7 @@ def test_set_field_unknown_is_error(spark, sf_dir):
         products.set_field(spark, sf_dir, field="Name")
 
 
+# Made-up transfer log: (txn_id, from, to, amount, start_seq, end_seq, status).
 GOLDEN = [(1, 1, 0, 30, 1, 4, "committed"), (2, 1, 2, 50, 2, 5, "aborted"), (3, 0, 2, 10, 6, 7, "committed")]
 SCHEMA = "txn_id long, from_acct long, to_acct long, amount long, start_seq long, end_seq long, status string"
 
@@ -145,6 +147,7 @@ def test_components_chain_and_self_loop(spark):
 def test_overlap_pairs_with_long_transfers(spark):
     import random
 
+    # Made-up transfers: mostly short, some very long, on twelve accounts.
     rnd = random.Random(5)
     rows = []
     for i in range(1, 400):

@@ -63,6 +63,7 @@ def test_sorted_export_layout(spark, sf_dir):
 def test_per_account_export_keeps_text_keys(spark, tmp_path):
     from ledgerwork.operators.positions import read_per_account, write_per_account
 
+    # Made-up position rows for one account whose key has leading zeros.
     rows = [("007", "PP01", "1", "2", dt.date(2026, 1, 1), 1), ("007", None, None, None, dt.date(2026, 1, 2), 2)]
     df = spark.createDataFrame(rows, POSITION_SCHEMA)
     path = str(tmp_path / "export")
@@ -73,6 +74,7 @@ def test_per_account_export_keeps_text_keys(spark, tmp_path):
 
 
 def test_cells_golden(spark):
+    # Made-up position rows; the second lacks a position.
     rows = [("A1", "P1", "10", "100", dt.date(2026, 1, 1), 1), ("A2", "P1", None, "300", dt.date(2026, 1, 1), 2)]
     df = spark.createDataFrame(rows, POSITION_SCHEMA)
     got = sorted((r.row_key, r.qualifier, r.value) for r in positions_to_cells(df).collect())
@@ -104,6 +106,7 @@ def test_bulk_load_rerun_same(spark, sf_dir, tmp_path):
 def test_rows_to_cells_round_trip(spark):
     from ledgerwork.operators.cells import pivot_latest_cells
 
+    # Made-up position rows with a NULL code, a padded amount and a NULL amount.
     rows = [("A1", "P1", "10", "100", dt.date(2026, 1, 1), 1), ("A2", None, "5", " 7", dt.date(2026, 1, 2), 2),
             ("A3", "p3", "0", None, dt.date(2026, 1, 3), 3)]
     df = spark.createDataFrame(rows, POSITION_SCHEMA)

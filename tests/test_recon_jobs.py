@@ -48,6 +48,7 @@ def _d(s):
 
 
 def test_reconcile_golden(spark):
+    # Made-up balances and transactions for four accounts.
     # accounts: 1 (100, [10], 111), 2 (5, none, 5), 3 (none, [7], 7), 4 (9, none, none)
     bal = [(1, _d("2026-03-02"), 100), (1, _d("2026-03-03"), 111), (2, _d("2026-03-02"), 5),
            (2, _d("2026-03-03"), 5), (3, _d("2026-03-03"), 7), (4, _d("2026-03-02"), 9)]

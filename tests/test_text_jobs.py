@@ -72,6 +72,7 @@ def test_int_or_zero_cases(spark):
 
 
 def test_height_mean_null_without_heights(spark, tmp_path):
+    # A made-up athlete line with height "NA", and a blank line.
     lines = ["1,A,M,20,NA,1,T,N,G,2000,S,C,S,E,Gold", ""]
     path = tmp_path / "athlete_lines.parquet"
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.parquet(str(path))
