@@ -91,23 +91,69 @@ def run_to_table(
     return table
 
 
-def committed_attempts(spark: SparkSession, table: str) -> list[str]:
-    """One complete attempt folder per batch id (the first in name order)."""
-    paths = []
+def committed_attempts(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """``(batch_id, folder)``: one complete attempt per batch id (the first in name order)."""
+    found = []
     for batch in fs.list_names(spark, table):
         if not batch.startswith("batch_id="):
             continue
         for attempt in fs.list_names(spark, f"{table}/{batch}"):
             folder = f"{table}/{batch}/{attempt}"
             if attempt.startswith("attempt=") and fs.exists(spark, f"{folder}/_SUCCESS"):
-                paths.append(folder)
+                found.append((int(batch.split("=", 1)[1]), folder))
                 break
-    return paths
+    return sorted(found)
+
+
+def latest_base(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """The newest complete compacted state: ``(last batch it covers, folder)``."""
+    best: tuple[int, str | None] = (-1, None)
+    for name in fs.list_names(spark, f"{table}/_base"):
+        if not name.startswith("upto="):
+            continue
+        folder = f"{table}/_base/{name}"
+        upto = int(name.split("=", 1)[1].split("-", 1)[0])
+        if upto > best[0] and fs.exists(spark, f"{folder}/_SUCCESS"):
+            best = (upto, folder)
+    return best
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch partials of an incremental table (empty before the first batch)."""
-    paths = committed_attempts(spark, table)
+    paths = [p for _, p in committed_attempts(spark, table)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def read_folded(
+    spark: SparkSession,
+    table: str,
+    schema: str,
+    fold: Callable[[DataFrame], DataFrame],
+    compact_after: int = 64,
+) -> DataFrame:
+    """Current state of an incremental table: ``fold`` over its base and newer batches.
+
+    ``fold`` must map partials to partials of the same schema and be
+    associative (sums, newest-wins), so folding a folded base again changes
+    nothing. When ``compact_after`` or more batches lie beyond the base, the
+    folded state is written as a new base; older folders are left in place
+    and simply no longer read.
+    """
+    upto, base = latest_base(spark, table)
+    newer = [(b, p) for b, p in committed_attempts(spark, table) if b > upto]
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(schema).parquet(base))
+    if newer:
+        parts.append(spark.read.schema(schema).parquet(*[p for _, p in newer]))
+    if not parts:
+        return fold(spark.createDataFrame([], schema))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    state = fold(rows)
+    if len(newer) >= compact_after:
+        folder = f"{table}/_base/upto={newer[-1][0]:012d}-{uuid.uuid4().hex[:8]}"
+        state.write.mode("errorifexists").parquet(folder)
+        return fold(spark.read.schema(schema).parquet(folder))
+    return state

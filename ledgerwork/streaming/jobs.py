@@ -13,7 +13,10 @@ from ledgerwork.operators.positions import position_cells
 from ledgerwork.operators.text import count_matching, line_field, word_counts
 from ledgerwork.plans.positions import DATED_CELL_SCHEMA, current_position_cells
 from ledgerwork.sources.tables import table_path
-from ledgerwork.streaming.batches import read_batches, read_stream, run_to_table, stream_home
+from ledgerwork.streaming.batches import read_folded, read_stream, run_to_table, stream_home
+
+
+COMPACT_AFTER = 64  # batches beyond the last compacted state before a new one is written
 
 
 def _run(spark, data_dir, table, job, reduce_batch, prepare=None, max_files=None):
@@ -26,11 +29,20 @@ def _run(spark, data_dir, table, job, reduce_batch, prepare=None, max_files=None
     return run_to_table(stream, reduce_batch, home, rocksdb_state=prepare is not None)
 
 
+def _sum_by(keys: list[str], values: list[str]):
+    """Fold rule of counting tables: per key, the 64-bit sum of each value (0 when empty)."""
+
+    def fold(parts: DataFrame) -> DataFrame:
+        sums = [F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(v) for v in values]
+        return parts.groupBy(*keys).agg(*sums) if keys else parts.agg(*sums)
+
+    return fold
+
+
 def word_count_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running token counts over the violation lines stream."""
     table = _run(spark, data_dir, "violation_lines", "word_count_stream", word_counts, max_files=max_files)
-    parts = read_batches(spark, table, "word string, count bigint")
-    return parts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    return read_folded(spark, table, "word string, count bigint", _sum_by(["word"], ["count"]), COMPACT_AFTER)
 
 
 def rating_histogram_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -40,8 +52,7 @@ def rating_histogram_stream(spark: SparkSession, data_dir: str, max_files: int |
         return line_field(batch, "\t", 2, "rating").groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
 
     table = _run(spark, data_dir, "rating_lines", "rating_histogram_stream", reduce, max_files=max_files)
-    parts = read_batches(spark, table, "rating string, count bigint")
-    return parts.groupBy("rating").agg(F.sum("count").cast("bigint").alias("count"))
+    return read_folded(spark, table, "rating string, count bigint", _sum_by(["rating"], ["count"]), COMPACT_AFTER)
 
 
 def line_match_stream(
@@ -52,11 +63,7 @@ def line_match_stream(
         spark, data_dir, "violation_lines", f"line_match_stream_{needle.encode().hex()}",
         lambda b: count_matching(b, needle), max_files=max_files,
     )
-    parts = read_batches(spark, table, "matches bigint, lines bigint")
-    return parts.agg(
-        F.coalesce(F.sum("matches"), F.lit(0)).cast("bigint").alias("matches"),
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
-    )
+    return read_folded(spark, table, "matches bigint, lines bigint", _sum_by([], ["matches", "lines"]), COMPACT_AFTER)
 
 
 def cell_snapshot_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -65,7 +72,7 @@ def cell_snapshot_stream(spark: SparkSession, data_dir: str, max_files: int | No
         spark, data_dir, "cell_log", "cell_snapshot_stream",
         lambda b: current_cells(b.select(*CELL_COLUMNS)), max_files=max_files,
     )
-    return current_cells(read_batches(spark, table, CELL_SCHEMA))
+    return read_folded(spark, table, CELL_SCHEMA, current_cells, COMPACT_AFTER)
 
 
 def position_stream_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -75,7 +82,7 @@ def position_stream_upsert(spark: SparkSession, data_dir: str, max_files: int |
         return current_position_cells(position_cells(batch, ["file_date", "line_no"]))
 
     table = _run(spark, data_dir, "positions", "position_stream_upsert", reduce, max_files=max_files)
-    return current_position_cells(read_batches(spark, table, DATED_CELL_SCHEMA))
+    return read_folded(spark, table, DATED_CELL_SCHEMA, current_position_cells, COMPACT_AFTER)
 
 
 def recon_txn_stream_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -96,14 +103,9 @@ def recon_txn_stream_totals(spark: SparkSession, data_dir: str, max_files: int |
         )
 
     table = _run(spark, data_dir, "recon_txns", "recon_txn_stream_totals", reduce, prepare, max_files)
-    parts = read_batches(
-        spark, table, "acct_id bigint, value_date date, txns bigint, total bigint, null_amounts bigint"
-    )
-    return parts.groupBy("acct_id", "value_date").agg(
-        F.sum("txns").cast("bigint").alias("txns"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-        F.sum("null_amounts").cast("bigint").alias("null_amounts"),
-    )
+    schema = "acct_id bigint, value_date date, txns bigint, total bigint, null_amounts bigint"
+    fold = _sum_by(["acct_id", "value_date"], ["txns", "total", "null_amounts"])
+    return read_folded(spark, table, schema, fold, COMPACT_AFTER)
 
 
 def transfer_balance_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -118,5 +120,4 @@ def transfer_balance_stream(spark: SparkSession, data_dir: str, max_files: int |
         return moves.groupBy("acct").agg(F.sum("change").cast("bigint").alias("delta"))
 
     table = _run(spark, data_dir, "transfers", "transfer_balance_stream", reduce, prepare, max_files)
-    parts = read_batches(spark, table, "acct bigint, delta bigint")
-    return parts.groupBy("acct").agg(F.sum("delta").cast("bigint").alias("delta"))
+    return read_folded(spark, table, "acct bigint, delta bigint", _sum_by(["acct"], ["delta"]), COMPACT_AFTER)

@@ -9,7 +9,7 @@ import pytest
 from ledgerwork.plans import cells, positions, ratings, recon, violations
 from ledgerwork.plans import ledger
 from ledgerwork.streaming import jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
     (jobs.word_count_stream, violations.WORD_COUNT_FILE_SQL),
@@ -59,3 +59,31 @@ def test_stream_restart_and_replay(spark, sf_dir, tmp_path, job, sql):
         os.remove(crc)
     result = job(spark, str(tmp_path), max_files=1)
     assert_same_rows(result, sf_dir, sql)
+
+
+def test_compaction_keeps_state(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerwork.streaming.batches import latest_base, read_folded, read_stream, run_to_table
+
+    src = spark.read.parquet(f"{sf_dir}/transfers.parquet")
+    folder = str(tmp_path / "in")
+    src.repartition(6).write.parquet(folder)
+
+    def reduce(batch):
+        return batch.groupBy("from_acct").agg(F.count(F.lit(1)).alias("n"))
+
+    def fold(parts):
+        return parts.groupBy("from_acct").agg(F.sum("n").cast("bigint").alias("n"))
+
+    home = str(tmp_path / "home")
+    table = run_to_table(read_stream(spark, folder, 1), reduce, home)
+    want = sorted(rows_of(fold(src.groupBy("from_acct").agg(F.count(F.lit(1)).alias("n")))))
+    first = sorted(rows_of(read_folded(spark, table, "from_acct bigint, n bigint", fold, compact_after=3)))
+    assert first == want and latest_base(spark, table)[0] >= 0
+    extra = src.where("txn_id <= 100")
+    extra.write.mode("append").parquet(folder)
+    run_to_table(read_stream(spark, folder, 1), reduce, home)
+    more = src.unionByName(extra)
+    want2 = sorted(rows_of(fold(more.groupBy("from_acct").agg(F.count(F.lit(1)).alias("n")))))
+    assert sorted(rows_of(read_folded(spark, table, "from_acct bigint, n bigint", fold, compact_after=3))) == want2
