@@ -34,3 +34,32 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_number"
         name, F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
     )
     return numbered.drop("_pid", "_mid", "_first", "_offset")
+
+
+def paged_groups(
+    df: DataFrame, key: str, order: list[Column], fields: list[str], page_size: int
+) -> DataFrame:
+    """Each ``key`` group's ``fields`` in ``order``, cut into pages of at most ``page_size``.
+
+    Rows are numbered by a distributed global sort on ``key`` then ``order``;
+    a group's first number (a partially aggregated minimum) turns each row's
+    number into its 0-based position in the group, and ``position div
+    page_size`` is its page. No step gathers a whole group in one task, so a
+    group holding a large share of the rows yields many bounded pages.
+    Returns ``key, page, first_position, records`` (records as structs of
+    ``fields``, in order).
+    """
+    numbered = with_row_number(df.select(key, *fields), [F.col(key).asc_nulls_first(), *order], "_rank")
+    starts = numbered.groupBy(key).agg(F.min("_rank").alias("_start"))
+    placed = numbered.join(starts, numbered[key].eqNullSafe(starts[key])).drop(starts[key])
+    placed = placed.withColumn("_pos", F.col("_rank") - F.col("_start"))
+    paged = placed.withColumn("page", F.expr(f"_pos div {int(page_size)}"))
+    return paged.groupBy(key, "page").agg(
+        F.min("_pos").alias("first_position"),
+        F.sort_array(F.collect_list(F.struct("_pos", *fields))).alias("_records"),
+    ).select(
+        key,
+        "page",
+        "first_position",
+        F.transform("_records", lambda r: r.dropFields("_pos")).alias("records"),
+    )

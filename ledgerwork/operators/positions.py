@@ -187,27 +187,10 @@ def read_per_account(spark, path: str) -> DataFrame:
 def records_by_account_pages(positions: DataFrame, page_size: int) -> DataFrame:
     """Each account's records in line order, cut into pages of at most ``page_size``.
 
-    The bounded form of ``records_by_account``: rows are numbered by a
-    distributed global sort on ``(acct_key, line_no)``; an account's first
-    number (a partially aggregated minimum) turns each row's number into its
-    position inside the account, and ``position div page_size`` is its page.
-    No step gathers an account in one task, so an account holding a large
-    share of the rows yields many bounded pages. Returns ``acct_key, page,
-    first_position, records``; positions are 0-based within the account.
+    The bounded form of ``records_by_account``; see ``paged_groups``.
+    Returns ``acct_key, page, first_position, records``.
     """
-    from ledgerwork.operators.ordering import with_row_number
-
-    order = [F.col("acct_key").asc()] + [F.col(c).asc_nulls_first() for c in RECORD_FIELDS]
-    numbered = with_row_number(positions.select("acct_key", *RECORD_FIELDS), order, "_rank")
-    starts = numbered.groupBy("acct_key").agg(F.min("_rank").alias("_start"))
-    placed = numbered.join(starts, "acct_key").withColumn("_pos", F.col("_rank") - F.col("_start"))
-    paged = placed.withColumn("page", F.expr(f"_pos div {int(page_size)}"))
-    return paged.groupBy("acct_key", "page").agg(
-        F.min("_pos").alias("first_position"),
-        F.sort_array(F.collect_list(F.struct("_pos", *RECORD_FIELDS))).alias("_records"),
-    ).select(
-        "acct_key",
-        "page",
-        "first_position",
-        F.transform("_records", lambda r: r.dropFields("_pos")).alias("records"),
-    )
+    from ledgerwork.operators.ordering import paged_groups
+
+    order = [F.col(c).asc_nulls_first() for c in RECORD_FIELDS]
+    return paged_groups(positions, "acct_key", order, RECORD_FIELDS, page_size)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwork.functions.text import first_char
-from ledgerwork.operators.ordering import with_row_number
+from ledgerwork.operators.ordering import paged_groups, with_row_number
 from ledgerwork.sources.tables import read_table
 
 
@@ -36,6 +36,17 @@ def products_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def products_by_initial_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Products grouped by initial in id order, in pages of at most ``page_size``.
+
+    Same groups and order as ``products_by_initial``, but a common initial
+    yields many bounded rows instead of one row holding a large share of
+    all products.
+    """
+    p = _products(spark, data_dir).select(first_char("name").alias("initial"), "id", "name")
+    return paged_groups(p, "initial", [F.col("id").asc()], ["id", "name"], page_size)
+
+
 def set_column(df: DataFrame, field: str, value) -> DataFrame:
     """Overwrite an existing column with ``value`` on every row, keeping its type.
 
@@ -64,3 +75,11 @@ SELECT id, name, replace(upper(name), 'ẞ', 'SS') AS upper_name, substring(name
        row_number() OVER (ORDER BY name ASC NULLS LAST, id ASC) AS sort_rank
 FROM products
 """
+PRODUCTS_BY_INITIAL_PAGES_SQL = """
+SELECT initial, pos // 1000 AS page, min(pos) AS first_position,
+       list({'id': id, 'name': name} ORDER BY pos) AS records
+FROM (SELECT substring(name, 1, 1) AS initial, id, name,
+             row_number() OVER (PARTITION BY substring(name, 1, 1) ORDER BY id) - 1 AS pos
+      FROM products)
+GROUP BY initial, pos // 1000
+"""

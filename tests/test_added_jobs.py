@@ -55,3 +55,22 @@ def test_break_streaks_brute_force(spark):
     assert got == [(1, days[1].isoformat(), days[3].isoformat(), 3, 21, 0)]
     longer = sorted(rows_of(break_streaks(df, min_length=1)))
     assert len(longer) == 4
+
+
+def test_product_pages_match_sql(spark, data_dir):
+    from ledgerwork.plans import products
+
+    assert_same_rows(products.products_by_initial_pages(spark, data_dir), data_dir, products.PRODUCTS_BY_INITIAL_PAGES_SQL)
+
+
+def test_product_pages_small(spark, tmp_path):
+    from ledgerwork.plans import products
+
+    # Made-up products; NULL and empty names form their own groups.
+    rows = [(i, n) for i, n in enumerate(["Mira", "Hale", "Mira", None, "", "Moss", "Hale", None], start=1)]
+    spark.createDataFrame(rows, "id long, name string").write.parquet(str(tmp_path / "products.parquet"))
+    got = {}
+    for r in products.products_by_initial_pages(spark, str(tmp_path), page_size=2).collect():
+        got.setdefault(r.initial, []).append((r.page, [p.id for p in r.records]))
+    assert sorted(got["M"]) == [(0, [1, 3]), (1, [6])]
+    assert got["H"] == [(0, [2, 7])] and got[None] == [(0, [4, 8])] and got[""] == [(0, [5])]
