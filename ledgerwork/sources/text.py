@@ -27,3 +27,23 @@ def format_pair(key: Column | str, count: Column | str) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     n = F.col(count) if isinstance(count, str) else count
     return F.concat(F.lit("("), F.coalesce(k, F.lit("")), F.lit(","), n.cast("string"), F.lit(")"))
+
+
+def read_delimited(
+    spark: SparkSession, path: str, sep: str, names: list[str], quoted: bool = False
+) -> DataFrame:
+    """Headerless delimited text as named string columns, bound by position.
+
+    By default every line is a record and quotes are ordinary characters
+    (fields split on every ``sep``, trailing empty fields dropped, a missing
+    field NULL); blank lines become records too. ``quoted=True`` uses Spark's
+    CSV reader instead, which honours quotes and skips blank lines.
+    """
+    from ledgerwork.functions.text import field, split_fields
+
+    if quoted:
+        schema = ", ".join(f"`{n}` string" for n in names)
+        return spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path)
+    fields = split_fields(F.col("value"), sep, limit=len(names) + 1)
+    lines = read_lines(spark, path).select(fields.alias("_f"))
+    return lines.select(*[field(F.col("_f"), i).alias(n) for i, n in enumerate(names)])

@@ -109,3 +109,16 @@ def test_word_count_text_output(spark, tmp_path):
     assert text == ["(,1)", "(x,2)", "(y,1)"]
     with pytest.raises(Exception):
         violations.export_word_counts(df, out)
+
+
+def test_read_delimited(spark, tmp_path):
+    from ledgerwork.sources.text import read_delimited
+
+    path = tmp_path / "ratings.tsv"
+    # Made-up rating lines: a short line, a blank line and a quoted field.
+    path.write_text('1\t10\t4\t99\n2\t20\n\n3\t"3\t0"\t5\t7\n')
+    names = ["user", "movie", "rating", "ts"]
+    got = [tuple(r) for r in read_delimited(spark, str(path), "\t", names).collect()]
+    assert got == [("1", "10", "4", "99"), ("2", "20", None, None), ("", None, None, None), ("3", '"3', '0"', "5")]
+    quoted = [tuple(r) for r in read_delimited(spark, str(path), "\t", names, quoted=True).collect()]
+    assert ("3", "3\t0", "5", "7") in quoted and len(quoted) == 3
