@@ -1,4 +1,4 @@
-"""Held-out accuracy of the rating factorization against simple baselines."""
+"""Held-out accuracy of the rating factorization against simple predictors."""
 
 from __future__ import annotations
 

@@ -60,7 +60,7 @@ def test_reconcile_golden(spark):
     assert got == {1: (1, False), 2: (0, True), 3: (0, True), 4: (None, False)}
 
 
-def test_reconcile_reference_literal(spark):
+def test_reconcile_worked_example(spark):
     b = spark.createDataFrame([(1, _d("2026-03-02"), 100), (1, _d("2026-03-03"), 200)], "acct_id long, as_of date, balance long")
     t = spark.createDataFrame([(i, 1, _d("2026-03-03"), a) for i, a in enumerate([10, 20, 30, 40])],
                               "txn_id long, acct_id long, value_date date, amount long")
