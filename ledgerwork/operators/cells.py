@@ -43,6 +43,25 @@ def merge_cells(base: DataFrame, changes: DataFrame) -> DataFrame:
     return current_cells(base.select(*CELL_COLUMNS).unionByName(changes.select(*CELL_COLUMNS)))
 
 
+def merge_into_current(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert ``changes`` into a current table (one row per coordinate).
+
+    The changes are reduced to their newest write per coordinate and
+    full-outer-joined with the table; the winner of the two is kept. When the
+    table is stored bucketed by coordinate the join reads it without a
+    shuffle, so the cost follows the size of the changes, not of the table.
+    Equal to ``merge_cells(current, changes)``.
+    """
+    newest = current_cells(changes.select(*CELL_COLUMNS))
+    joined = current.select(*CELL_COLUMNS).alias("t").join(newest.alias("c"), COORDINATE, "full_outer")
+    winner = F.greatest(
+        F.struct(F.col("t.version"), F.col("t.value")), F.struct(F.col("c.version"), F.col("c.value"))
+    )
+    return joined.select(*COORDINATE, winner.alias("_w")).select(
+        *COORDINATE, F.col("_w.version").alias("version"), F.col("_w.value").alias("value")
+    )
+
+
 def visible_writes(cells: DataFrame, txns: DataFrame) -> DataFrame:
     """Cell writes of committed transactions plus writes outside any transaction.
 

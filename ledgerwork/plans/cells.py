@@ -18,12 +18,13 @@ from ledgerwork.operators.cells import (
     current_cells,
     diff_snapshots,
     index_of_cells,
-    merge_cells,
+    merge_into_current,
     pivot_latest_cells,
     visible_writes,
 )
 from ledgerwork.operators.sketches import distinct_count_by
 from ledgerwork.sources import versioned
+from ledgerwork.sources.cell_tables import table_name, write_current
 from ledgerwork.sources.tables import read_table
 from ledgerwork.sources.workspace import ensure_checkpoint_dir, job_path, run_path
 
@@ -79,13 +80,15 @@ FROM ({CURRENT_SQL}) WHERE family = 'personal' GROUP BY row_key
 def upsert_cells(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Merge the writes from ``cutoff`` on into the table built from earlier writes.
 
-    The base table and the merged table are two versions of one table folder.
+    The base table and the merged table are two versions, each stored
+    bucketed by coordinate, so the merge shuffles only the changes.
     """
     log = _log(spark, data_dir).select(*CELL_COLUMNS)
     root = run_path(spark, "upsert_cells")
-    base = spark.read.parquet(versioned.write_version(current_cells(log.where(F.col("version") < cutoff)), root))
+    name = table_name("upsert_cells")
+    base = write_current(current_cells(log.where(F.col("version") < cutoff)), f"{name}_v1", f"{root}/v1")
     changes = log.where(F.col("version") >= cutoff)
-    return spark.read.parquet(versioned.write_version(merge_cells(base, changes), root))
+    return write_current(merge_into_current(base, changes), f"{name}_v2", f"{root}/v2")
 
 
 UPSERT_CELLS_SQL = CURRENT_SQL
@@ -153,23 +156,26 @@ def indexed_upsert(
 ) -> DataFrame:
     """Merge the writes from ``cutoff`` on and maintain the ``q`` index incrementally.
 
-    Only rows whose ``q`` cells were written by the batch can change their
-    index entries: their old entries are dropped with an anti-join and their
-    new entries rebuilt from the merged table. The merged table and the new
-    index are written as new versions and published by one commit.
+    The table versions are stored bucketed by coordinate, so the merge
+    shuffles only the batch. Only rows whose ``q`` cells were written by the
+    batch can change their index entries: their old entries are dropped with
+    an anti-join and their new entries rebuilt from the merged table. The
+    merged table and the new index are written as new versions and
+    published by one commit.
     """
     log = _log(spark, data_dir).select(*CELL_COLUMNS)
     root = run_path(spark, "indexed_upsert")
     table_root, index_root = f"{root}/table", f"{root}/index"
+    name = table_name("indexed_upsert")
 
-    base_path = versioned.write_version(current_cells(log.where(F.col("version") < cutoff)), table_root)
-    base = spark.read.parquet(base_path)
+    base_path = versioned.version_path(table_root, 1)
+    base = write_current(current_cells(log.where(F.col("version") < cutoff)), f"{name}_v1", base_path)
     base_index_path = versioned.write_version(build_index(base, q), index_root)
     versioned.commit(spark, root, {"table": base_path, "index": base_index_path})
 
     changes = log.where(F.col("version") >= cutoff)
-    merged_path = versioned.write_version(merge_cells(base, changes), table_root)
-    merged = spark.read.parquet(merged_path)
+    merged_path = versioned.version_path(table_root, 2)
+    merged = write_current(merge_into_current(base, changes), f"{name}_v2", merged_path)
     touched = changes.where(F.col("qualifier") == q).select("row_key").distinct()
     kept = spark.read.parquet(base_index_path).join(touched, "row_key", "left_anti")
     fresh = build_index(cells_of_rows(merged.where(F.col("qualifier") == q), touched), q)

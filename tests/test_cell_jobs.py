@@ -105,3 +105,23 @@ def test_range_cells_golden(spark):
     got = range_cells(spark, 1, 10, "cf", "c1", "value_xxx").orderBy("row_key").collect()
     assert [bytes(r.row_key).hex().upper() for r in got] == [f"{i:08X}" for i in range(1, 11)]
     assert {(r.family, r.qualifier, bytes(r.value)) for r in got} == {("cf", "c1", b"value_xxx")}
+
+
+def test_bucketed_merge_shuffles_only_changes(spark, data_dir, tmp_path):
+    from ledgerwork.operators.cells import merge_into_current
+    from ledgerwork.sources.cell_tables import open_current, table_name, write_current
+
+    log = spark.read.parquet(f"{data_dir}/cell_log.parquet").select("row_key", "family", "qualifier", "version", "value")
+    base = current_cells(log.where(F.col("version") < cells.CUTOFF))
+    changes = log.where(F.col("version") >= cells.CUTOFF)
+    name = table_name("merge_test")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = write_current(base, name, str(tmp_path / "base"), buckets=buckets)
+    merged = merge_into_current(table, changes)
+    want = merge_cells(base, changes)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    # Registering the same location again keeps the bucket layout.
+    again = open_current(spark, table_name("merge_again"), str(tmp_path / "base"), buckets)
+    assert again.count() == table.count()
