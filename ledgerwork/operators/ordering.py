@@ -63,3 +63,24 @@ def paged_groups(
         "first_position",
         F.transform("_records", lambda r: r.dropFields("_pos")).alias("records"),
     )
+
+
+def with_running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows earlier in ``order`` (NULL for the first).
+
+    ``order`` must be unique. Rows are range-partitioned and sorted on it and
+    checkpointed; each partition's maximum (one row per partition) gives,
+    by a prefix maximum, what came before the partition; inside a partition
+    a running window adds the earlier rows of the same partition. No step
+    holds more than one range partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    maxima = tagged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_pid", F.max("_pmax").over(before).alias("_carried"))
+    inside = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = tagged.join(F.broadcast(carried), "_pid").withColumn(
+        name, F.greatest(F.col("_carried"), F.max(value).over(inside))
+    )
+    return out.drop("_pid", "_carried")

@@ -182,6 +182,38 @@ GROUP BY acct_key, pos // 1000
 """
 
 
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position rows from late files: a business date earlier than a row loaded before them.
+
+    Rows are taken once per ``line_no`` (the load order). A row is late when
+    some row with a smaller line number carries a later ``file_date``; the
+    report gives that latest earlier date and how many days the row lags
+    it. Late files are the rows an upsert must not let overwrite newer
+    values, and a sign of a feed delivered out of order.
+    """
+    from ledgerwork.operators.ordering import with_running_max_before
+
+    rows = _positions(spark, data_dir).select("line_no", "acct_key", "file_date").distinct()
+    marked = with_running_max_before(rows, "line_no", "file_date", "newest_before")
+    late = marked.where(F.col("file_date") < F.col("newest_before"))
+    return late.select(
+        "line_no",
+        "acct_key",
+        "file_date",
+        "newest_before",
+        F.datediff("newest_before", "file_date").cast("int").alias("days_late"),
+    )
+
+
+LATE_FILE_REPORT_SQL = """
+SELECT line_no, acct_key, file_date, newest_before,
+       CAST(date_diff('day', file_date, newest_before) AS INTEGER) AS days_late
+FROM (SELECT *, max(file_date) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM (SELECT DISTINCT line_no, acct_key, file_date FROM positions))
+WHERE file_date < newest_before
+"""
+
+
 def position_upsert(spark: SparkSession, data_dir: str, sep: str = "") -> DataFrame:
     """Upsert rows under ``acct_key + sep + posn`` field by field; written as a new version."""
     root = run_path(spark, "position_upsert")

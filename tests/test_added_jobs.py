@@ -74,3 +74,24 @@ def test_product_pages_small(spark, tmp_path):
         got.setdefault(r.initial, []).append((r.page, [p.id for p in r.records]))
     assert sorted(got["M"]) == [(0, [1, 3]), (1, [6])]
     assert got["H"] == [(0, [2, 7])] and got[None] == [(0, [4, 8])] and got[""] == [(0, [5])]
+
+
+def test_late_file_report_matches_sql(spark, data_dir):
+    from ledgerwork.plans import positions
+
+    assert_same_rows(positions.late_file_report(spark, data_dir), data_dir, positions.LATE_FILE_REPORT_SQL)
+
+
+def test_running_max_before_brute_force(spark):
+    import random
+
+    from ledgerwork.operators.ordering import with_running_max_before
+
+    rnd = random.Random(9)
+    rows = [(i, rnd.randrange(1000)) for i in rnd.sample(range(100000), 3000)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(7)
+    got = {r.k: r.m for r in with_running_max_before(df, "k", "v", "m").collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)

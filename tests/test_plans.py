@@ -13,7 +13,7 @@ JOBS = [
     violations.word_count_file, violations.top_words, violations.approx_distinct_plates,
     violations.approx_word_frequencies, athletes.above_average_height, athletes.medal_table_by_country,
     positions.account_position_totals, positions.positions_by_account, positions.position_upsert,
-    positions.positions_by_account_pages,
+    positions.positions_by_account_pages, positions.late_file_report,
     recon.reconcile_all_dates, recon.recon_breaks, recon.roll_forward, recon.late_booking_report,
     recon.approx_txn_amount_quantiles,
     cells.snapshot_scan, cells.cells_to_rows, cells.index_lookup, cells.snapshot_diff,
