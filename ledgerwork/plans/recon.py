@@ -68,6 +68,28 @@ def recon_break_streaks(spark: SparkSession, data_dir: str, min_length: int = 2)
     return break_streaks(reconcile(balances, txns, snapshot_windows(balances)), min_length)
 
 
+def recon_break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaks still open on the latest snapshot date, with how long they have been open.
+
+    One row per account failing on the latest date: the first date of its
+    unbroken run of failing dates, the run's length, the summed difference
+    over the run, and the latest difference and kind of break.
+    """
+    balances, txns = _feeds(spark, data_dir)
+    recon = reconcile(balances, txns, snapshot_windows(balances))
+    latest = recon.agg(F.max("as_of")).scalar()
+    runs = break_streaks(recon, min_length=1).where(F.col("end_date") == latest)
+    today = breaks(recon).where(F.col("as_of") == latest).select("acct_id", F.col("diff").alias("last_diff"), "kind")
+    return runs.join(today, "acct_id").select(
+        "acct_id",
+        F.col("start_date").alias("open_since"),
+        F.col("dates").alias("open_dates"),
+        "total_diff",
+        "last_diff",
+        "kind",
+    )
+
+
 def roll_forward(
     spark: SparkSession, data_dir: str, opening_date: str = "2026-03-02", as_of: str = "2026-03-03"
 ) -> DataFrame:
@@ -214,3 +236,15 @@ SELECT acct_id, min(as_of) AS start_date, max(as_of) AS end_date, count(*) AS da
        count(*) FILTER (WHERE closing IS NULL) AS missing_closing
 FROM f GROUP BY acct_id, island HAVING count(*) >= 2
 """
+RECON_BREAK_AGING_SQL = f"""
+WITH r AS ({RECONCILE_ALL_DATES_SQL}),
+d AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS n FROM (SELECT DISTINCT as_of FROM r)),
+f AS (SELECT r.*, d.n, d.n - row_number() OVER (PARTITION BY acct_id ORDER BY d.n) AS island
+      FROM r JOIN d USING (as_of) WHERE NOT matched),
+runs AS (SELECT acct_id, min(as_of) AS open_since, max(as_of) AS end_date, count(*) AS open_dates,
+                CAST(coalesce(sum(diff), 0) AS BIGINT) AS total_diff FROM f GROUP BY acct_id, island),
+l AS (SELECT max(as_of) AS latest FROM r)
+SELECT runs.acct_id, open_since, open_dates, total_diff, f.diff AS last_diff,
+       CASE WHEN f.closing IS NULL THEN 'missing_closing' ELSE 'amount' END AS kind
+FROM runs, l, f WHERE runs.end_date = l.latest AND f.acct_id = runs.acct_id AND f.as_of = l.latest
+"""

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
     (recon.recon_break_streaks, recon.RECON_BREAK_STREAKS_SQL),
+    (recon.recon_break_aging, recon.RECON_BREAK_AGING_SQL),
     (cells.cell_version_depth, cells.CELL_VERSION_DEPTH_SQL),
     (ledger.transfer_hot_accounts, ledger.TRANSFER_HOT_ACCOUNTS_SQL),
 ]
