@@ -84,3 +84,28 @@ def with_running_max_before(df: DataFrame, order: str, value: str, name: str) ->
         name, F.greatest(F.col("_carried"), F.max(value).over(inside))
     )
     return out.drop("_pid", "_carried")
+
+
+def with_next_in_group(df: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
+    """Add ``name``: the next greater ``order`` value within the same ``keys`` (NULL for the last).
+
+    ``(keys, order)`` must be unique. Rows are globally range-sorted and
+    checkpointed; a ``lead`` window over each group's rows inside one
+    partition finds the next row, and a group's last row in a partition
+    looks at the first row of the next non-empty partition (a table with one
+    row per partition). A group that spans many partitions is therefore
+    handled by many tasks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sort = [*keys, order]
+    tagged = df.orderBy(*sort).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    firsts = tagged.groupBy("_pid").agg(F.min(F.struct(*sort)).alias("_first"))
+    following = Window.orderBy("_pid")
+    handover = firsts.select("_pid", F.lead("_first").over(following).alias("_next_first"))
+    inside = F.lead(order).over(Window.partitionBy("_pid", *keys).orderBy(order))
+    same_group = F.lit(True)
+    for k in keys:
+        same_group = same_group & F.col(f"_next_first.{k}").eqNullSafe(F.col(k))
+    crossed = F.when(same_group, F.col(f"_next_first.{order}"))
+    out = tagged.join(F.broadcast(handover), "_pid").withColumn(name, F.coalesce(inside, crossed))
+    return out.drop("_pid", "_next_first")

@@ -354,3 +354,38 @@ FROM (SELECT row_key, family, qualifier, count(DISTINCT version) AS versions
       FROM cell_log GROUP BY row_key, family, qualifier)
 GROUP BY family, qualifier
 """
+
+
+def index_value_history(
+    spark: SparkSession, data_dir: str, q: str = "email", v: str | Column | None = None
+) -> DataFrame:
+    """Every row that held value ``v`` in its ``q`` cell, and from which version until which.
+
+    Per coordinate (any family, qualifier exactly ``q``) each written version
+    holds its value (ties on a version go to the greatest value, NULL
+    lowest) until the coordinate's next version. One row per write that set
+    ``v``: ``row_key, family, from_version`` and ``until_version`` (NULL
+    while it is still current). Without ``v`` the smallest current indexed
+    value is traced. Next versions come from a distributed sort, so a
+    coordinate with a very long history is not handled by one task.
+    """
+    from ledgerwork.operators.ordering import with_next_in_group
+
+    log = _log(spark, data_dir).where(F.col("qualifier") == q)
+    if v is None:
+        v = index_of_cells(log, q).agg(F.min("value")).scalar()
+    value = v if isinstance(v, Column) else F.lit(v)
+    writes = log.groupBy("row_key", "family", "version").agg(F.max("value").alias("value"))
+    timed = with_next_in_group(writes, ["row_key", "family"], "version", "until_version")
+    return timed.where(F.col("value") == value).select(
+        "row_key", "family", F.col("version").alias("from_version"), "until_version"
+    )
+
+
+INDEX_VALUE_HISTORY_SQL = f"""
+WITH w AS (SELECT row_key, family, version, max(value) AS value FROM cell_log
+           WHERE qualifier = 'email' GROUP BY row_key, family, version),
+t AS (SELECT *, lead(version) OVER (PARTITION BY row_key, family ORDER BY version) AS until_version FROM w)
+SELECT row_key, family, version AS from_version, until_version FROM t
+WHERE value = (SELECT min(value) FROM ({_index_sql("email")}))
+"""

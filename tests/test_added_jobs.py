@@ -15,6 +15,7 @@ CASES = [
     (recon.recon_break_aging, recon.RECON_BREAK_AGING_SQL),
     (cells.cell_version_depth, cells.CELL_VERSION_DEPTH_SQL),
     (ledger.transfer_hot_accounts, ledger.TRANSFER_HOT_ACCOUNTS_SQL),
+    (cells.index_value_history, cells.INDEX_VALUE_HISTORY_SQL),
 ]
 
 
@@ -83,7 +84,21 @@ def test_late_file_report_matches_sql(spark, data_dir):
     assert_same_rows(positions.late_file_report(spark, data_dir), data_dir, positions.LATE_FILE_REPORT_SQL)
 
 
-def test_running_max_before_brute_force(spark):
+@pytest.fixture
+def many_partitions(spark):
+    """Keep every sort partition (no coalescing) so partition boundaries are exercised."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    yield spark
+    if before is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, before)
+
+
+def test_running_max_before_brute_force(many_partitions):
+    spark = many_partitions
     import random
 
     from ledgerwork.operators.ordering import with_running_max_before
@@ -96,3 +111,25 @@ def test_running_max_before_brute_force(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_next_in_group_brute_force(many_partitions):
+    spark = many_partitions
+    import random
+
+    from ledgerwork.operators.ordering import with_next_in_group
+
+    rnd = random.Random(4)
+    # Made-up keyed versions; key "hot" holds most rows and spans partitions.
+    rows = {(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(100000)) for _ in range(4000)}
+    df = spark.createDataFrame(sorted(rows, key=lambda r: (r[0] or "", r[1])), "k string, v long").repartition(9)
+    result = with_next_in_group(df, ["k"], "v", "n")
+    assert result.rdd.getNumPartitions() > 1
+    got = {(r.k, r.v): r.n for r in result.collect()}
+    by_key: dict = {}
+    for k, v in rows:
+        by_key.setdefault(k, []).append(v)
+    for k, vs in by_key.items():
+        vs.sort()
+        for a, b in zip(vs, vs[1:] + [None]):
+            assert got[(k, a)] == b

@@ -17,7 +17,7 @@ JOBS = [
     recon.reconcile_all_dates, recon.recon_breaks, recon.roll_forward, recon.late_booking_report,
     recon.approx_txn_amount_quantiles,
     cells.snapshot_scan, cells.cells_to_rows, cells.index_lookup, cells.snapshot_diff,
-    cells.shared_index_values, cells.apply_committed_cells,
+    cells.shared_index_values, cells.apply_committed_cells, cells.index_value_history,
     ledger.apply_transfers, ledger.conflict_audit, ledger.transfer_books_audit,
     ledger.get_or_default_balances, ledger.transfer_components, ledger.approx_distinct_counterparties,
     products.product_listing, streams.transfer_balance_stream,
