@@ -109,3 +109,30 @@ def with_next_in_group(df: DataFrame, keys: list[str], order: str, name: str) ->
     crossed = F.when(same_group, F.col(f"_next_first.{order}"))
     out = tagged.join(F.broadcast(handover), "_pid").withColumn(name, F.coalesce(inside, crossed))
     return out.drop("_pid", "_next_first")
+
+
+def with_running_sum_in_group(
+    df: DataFrame, keys: list[str], order: list[str], value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one.
+
+    ``(keys, order)`` must be unique. Rows are globally range-sorted by
+    ``keys`` then ``order`` and checkpointed. Inside a partition a running
+    window sums each group's rows. A group continues from earlier partitions
+    only when it is the first group of its partition, so what it carries in
+    is a table of at most one row per partition, built from per-partition
+    group sums and broadcast back. A group spanning many partitions is
+    summed by many tasks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sums = tagged.groupBy("_pid", *keys).agg(F.sum(value).alias("_psum"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("_pid", *keys, F.sum("_psum").over(earlier).alias("_carry")).where(
+        F.col("_carry").isNotNull()
+    )
+    inside = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = tagged.join(F.broadcast(carried), ["_pid", *keys], "left")
+    return joined.withColumn(
+        name, F.coalesce(F.col("_carry"), F.lit(0)) + F.sum(value).over(inside)
+    ).drop("_pid", "_carry")

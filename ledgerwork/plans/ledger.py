@@ -174,6 +174,55 @@ def transfer_hot_accounts(spark: SparkSession, data_dir: str, share: float = 0.0
     return out.where(F.col("leg_share") >= F.lit(share))
 
 
+def transfer_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose balance drops below zero as committed transfers complete.
+
+    The balance starts at the stored opening balance (0 without a cell;
+    accounts whose cell is unreadable are left out) and moves with each
+    committed transfer in ``end_seq`` order (ties by ``txn_id``; a
+    self-transfer nets 0). One row per account that goes below zero: the
+    opening, the sequence point and transfer after which it first does, the
+    lowest balance, and how many of its transfers leave it below zero.
+    Running sums come from a distributed sort, so a clearing account in a
+    large share of the transfers is summed by many tasks.
+    """
+    from ledgerwork.operators.ordering import with_running_sum_in_group
+
+    t = _transfers(spark, data_dir).where(F.col("status") == "committed").select(
+        "txn_id", "from_acct", "to_acct", "amount", "end_seq"
+    ).distinct()
+    moves = t.select(
+        "txn_id", "end_seq",
+        F.inline(F.array(
+            F.struct(F.col("from_acct").alias("acct"), (-F.col("amount")).alias("change")),
+            F.struct(F.col("to_acct").alias("acct"), F.col("amount").alias("change")),
+        )),
+    ).groupBy("acct", "end_seq", "txn_id").agg(F.sum("change").alias("change"))
+    running = with_running_sum_in_group(moves, ["acct"], ["end_seq", "txn_id"], "change", "moved")
+    stored = stored_balances(read_table(spark, data_dir, "balance_cells")).select(
+        "acct", F.col("balance").alias("stored"), F.lit(True).alias("has_cell")
+    )
+    has_cell = F.coalesce(F.col("has_cell"), F.lit(False))
+    opening = F.when(has_cell, F.col("stored")).otherwise(F.lit(0).cast("bigint"))
+    legs_ = running.join(stored, "acct", "left").where(~has_cell | F.col("stored").isNotNull())
+    legs_ = legs_.withColumn("opening", opening).withColumn("balance", F.col("opening") + F.col("moved"))
+    below = F.col("balance") < 0
+    per_acct = legs_.groupBy("acct").agg(
+        F.max("opening").alias("opening"),
+        F.min(F.when(below, F.struct("end_seq", "txn_id"))).alias("_first"),
+        F.min("balance").cast("bigint").alias("lowest_balance"),
+        F.count_if(below).alias("transfers_below_zero"),
+    )
+    return per_acct.where(F.col("transfers_below_zero") > 0).select(
+        "acct",
+        "opening",
+        F.col("_first.end_seq").alias("first_negative_seq"),
+        F.col("_first.txn_id").alias("first_negative_txn"),
+        "lowest_balance",
+        "transfers_below_zero",
+    )
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct other accounts each account exchanged committed transfers with."""
     t = _transfers(spark, data_dir).where(F.col("status") == "committed")
@@ -280,3 +329,20 @@ SELECT acct, count(*) AS legs, CAST(sum(amount) AS BIGINT) AS volume,
        count(*) / any_value(t.n) AS leg_share, sum(amount) / nullif(any_value(t.v), 0) AS volume_share
 FROM l, t GROUP BY acct HAVING count(*) / any_value(t.n) >= 0.02
 """
+TRANSFER_OVERDRAFTS_SQL = f"""
+WITH t AS (SELECT DISTINCT txn_id, from_acct, to_acct, amount, end_seq FROM transfers WHERE status = 'committed'),
+m AS (SELECT acct, end_seq, txn_id, sum(change) AS change
+      FROM (SELECT from_acct AS acct, end_seq, txn_id, -amount AS change FROM t
+            UNION ALL SELECT to_acct, end_seq, txn_id, amount FROM t) GROUP BY ALL),
+s AS (SELECT * FROM ({_STORED}) WHERE acct IS NOT NULL),
+r AS (SELECT m.*, sum(change) OVER (PARTITION BY acct ORDER BY end_seq, txn_id ROWS UNBOUNDED PRECEDING) AS moved FROM m),
+b AS (SELECT r.*, CASE WHEN s.acct IS NULL THEN 0 ELSE s.balance END AS opening,
+             s.acct IS NOT NULL AS has_cell, s.balance AS stored
+      FROM r LEFT JOIN s ON r.acct = s.acct),
+k AS (SELECT *, opening + moved AS bal FROM b WHERE NOT has_cell OR stored IS NOT NULL)
+SELECT acct, max(opening) AS opening,
+       (min({{'s': end_seq, 't': txn_id}}) FILTER (WHERE bal < 0)).s AS first_negative_seq,
+       (min({{'s': end_seq, 't': txn_id}}) FILTER (WHERE bal < 0)).t AS first_negative_txn,
+       CAST(min(bal) AS BIGINT) AS lowest_balance, count(*) FILTER (WHERE bal < 0) AS transfers_below_zero
+FROM k GROUP BY acct HAVING count(*) FILTER (WHERE bal < 0) > 0
+"""

@@ -16,6 +16,7 @@ CASES = [
     (cells.cell_version_depth, cells.CELL_VERSION_DEPTH_SQL),
     (ledger.transfer_hot_accounts, ledger.TRANSFER_HOT_ACCOUNTS_SQL),
     (cells.index_value_history, cells.INDEX_VALUE_HISTORY_SQL),
+    (ledger.transfer_overdrafts, ledger.TRANSFER_OVERDRAFTS_SQL),
 ]
 
 
@@ -133,3 +134,22 @@ def test_next_in_group_brute_force(many_partitions):
         vs.sort()
         for a, b in zip(vs, vs[1:] + [None]):
             assert got[(k, a)] == b
+
+
+def test_running_sum_in_group_brute_force(many_partitions):
+    import random
+
+    from ledgerwork.operators.ordering import with_running_sum_in_group
+
+    spark = many_partitions
+    rnd = random.Random(8)
+    # Made-up account changes; account 7 holds most rows and spans partitions.
+    keys = {(rnd.choice([7] * 5 + [1, 2, 3]), rnd.randrange(100000)) for _ in range(4000)}
+    rows = [(k, o, rnd.randrange(-50, 50)) for k, o in keys]
+    df = spark.createDataFrame(rows, "k long, o long, v long").repartition(5)
+    result = with_running_sum_in_group(df, ["k"], ["o"], "v", "r")
+    got = {(r.k, r.o): r.r for r in result.collect()}
+    total: dict = {}
+    for k, o, v in sorted(rows):
+        total[k] = total.get(k, 0) + v
+        assert got[(k, o)] == total[k]

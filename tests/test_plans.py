@@ -20,6 +20,7 @@ JOBS = [
     cells.shared_index_values, cells.apply_committed_cells, cells.index_value_history,
     ledger.apply_transfers, ledger.conflict_audit, ledger.transfer_books_audit,
     ledger.get_or_default_balances, ledger.transfer_components, ledger.approx_distinct_counterparties,
+    ledger.transfer_overdrafts,
     products.product_listing, streams.transfer_balance_stream,
 ]
 
