@@ -214,6 +214,53 @@ WHERE file_date < newest_before
 """
 
 
+def position_amount_drift(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """Accounts whose total position amount moves sharply between consecutive file dates.
+
+    Rows count once per ``line_no``; only valid amounts (sign and ASCII
+    digits, 64-bit) add up. Per account and file date the amounts are
+    totalled (partially aggregated), then each total is compared with the
+    account's previous file date. A row is reported when the change exceeds
+    ``share`` of the previous total's size, or the previous total was 0 and
+    this one is not. The per-account window holds one row per file date, a
+    calendar-sized set, however many positions the account has.
+    """
+    from pyspark.sql import Window
+
+    from ledgerwork.functions.numbers import strict_long
+
+    rows = _positions(spark, data_dir).select("acct_key", "file_date", "line_no", "amount").distinct()
+    totals = rows.groupBy("acct_key", "file_date").agg(
+        F.coalesce(F.sum(strict_long("amount")), F.lit(0)).cast("bigint").alias("total")
+    )
+    w = Window.partitionBy("acct_key").orderBy("file_date")
+    paired = totals.select(
+        "acct_key",
+        "file_date",
+        F.lag("file_date").over(w).alias("prev_file_date"),
+        F.lag("total").over(w).alias("prev_total"),
+        "total",
+    ).where(F.col("prev_file_date").isNotNull())
+    change = F.col("total") - F.col("prev_total")
+    sharp = F.when(F.col("prev_total") == 0, F.col("total") != 0).otherwise(
+        F.abs(change) > F.lit(share) * F.abs(F.col("prev_total"))
+    )
+    return paired.withColumn("change", change.cast("bigint")).where(sharp).select(
+        "acct_key", "file_date", "prev_file_date", "prev_total", "total", "change"
+    )
+
+
+POSITION_AMOUNT_DRIFT_SQL = f"""
+WITH t AS (SELECT acct_key, file_date, CAST(coalesce(sum({_AMT}), 0) AS BIGINT) AS total
+           FROM (SELECT DISTINCT acct_key, file_date, line_no, amount FROM positions) GROUP BY ALL),
+p AS (SELECT acct_key, file_date, lag(file_date) OVER w AS prev_file_date, lag(total) OVER w AS prev_total, total
+      FROM t WINDOW w AS (PARTITION BY acct_key ORDER BY file_date))
+SELECT acct_key, file_date, prev_file_date, prev_total, total, total - prev_total AS change FROM p
+WHERE prev_file_date IS NOT NULL
+  AND CASE WHEN prev_total = 0 THEN total <> 0 ELSE abs(total - prev_total) > 0.5 * abs(prev_total) END
+"""
+
+
 def position_upsert(spark: SparkSession, data_dir: str, sep: str = "") -> DataFrame:
     """Upsert rows under ``acct_key + sep + posn`` field by field; written as a new version."""
     root = run_path(spark, "position_upsert")

@@ -20,6 +20,12 @@ CASES = [
 ]
 
 
+def test_amount_drift_matches_sql(spark, data_dir):
+    from ledgerwork.plans import positions
+
+    assert_same_rows(positions.position_amount_drift(spark, data_dir), data_dir, positions.POSITION_AMOUNT_DRIFT_SQL)
+
+
 def test_pages_match_sql(spark, data_dir):
     from ledgerwork.plans import positions
 
