@@ -119,62 +119,18 @@ def encode_cells(balances: DataFrame, acct: str = "acct", balance: str = "delta"
     )
 
 
-def _bucketed_legs(transfers: DataFrame) -> DataFrame:
-    accts = F.array_distinct(F.array("from_acct", "to_acct"))
-    return transfers.select(
-        "txn_id", "start_seq", "end_seq", accts.alias("accts"), F.explode(accts).alias("acct")
-    )
-
-
-def _in_buckets(legs_: DataFrame, width: int) -> DataFrame:
-    first = F.expr(f"start_seq div {width}")
-    last = F.expr(f"(end_seq - 1) div {width}")
-    return legs_.withColumn("bucket", F.explode(F.sequence(first, F.greatest(first, last))))
-
-
-def _bucket_pairs(left: DataFrame, right: DataFrame, width: int, keep) -> DataFrame:
-    """Overlapping pairs of ``left`` and ``right`` legs met in a shared bucket.
-
-    A pair is kept only in the bucket holding its later start and for the
-    smallest account both transfers write, so each pair appears once.
-    """
-    a = _in_buckets(left, width).alias("a")
-    b = _in_buckets(right, width).alias("b")
-    cond = (
-        (F.col("a.acct") == F.col("b.acct"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.txn_id") != F.col("b.txn_id"))
-        & (F.col("a.start_seq") < F.col("b.end_seq"))
-        & (F.col("b.start_seq") < F.col("a.end_seq"))
-    )
-    home_bucket = F.expr(f"greatest(a.start_seq, b.start_seq) div {width}")
-    shared = F.array_min(F.array_intersect(F.col("a.accts"), F.col("b.accts")))
-    pairs = a.join(b, cond).where((F.col("a.bucket") == home_bucket) & (F.col("a.acct") == shared) & keep)
-    return pairs.select(
-        F.least("a.txn_id", "b.txn_id").alias("txn_a"), F.greatest("a.txn_id", "b.txn_id").alias("txn_b")
-    )
-
-
 def overlap_pairs(transfers: DataFrame, bucket_width: int, long_factor: int = 64) -> DataFrame:
     """Pairs ``(txn_a, txn_b)``, ``txn_a < txn_b``, that share an account and overlap in time.
 
-    Intervals are ``[start_seq, end_seq)``. Each account leg is copied into
-    the time buckets its interval touches and legs are joined on
-    ``(acct, bucket)``, so only transfers close in time on the same account
-    are compared - never all pairs of an account. Legs longer than
-    ``long_factor`` buckets form a second tier with buckets ``long_factor``
-    times wider, joined against all legs, so a rare very long transfer is
-    copied into few buckets. Each overlapping pair comes from one tier, one
-    bucket and one account; repeated log rows of a transfer only repeat
-    pairs, which the final distinct (over the small output) removes.
+    Intervals are ``[start_seq, end_seq)``; a transfer uses its payer and
+    payee accounts. Pairs come from the time-bucketed join of
+    ``operators.intervals``, so only transfers close in time on the same
+    account are compared, never all pairs of a busy account; repeated log
+    rows of a transfer change nothing.
     """
-    w = max(int(bucket_width), 1)
-    wide = w * long_factor
-    all_legs = _bucketed_legs(transfers)
-    is_long = (F.col("end_seq") - F.col("start_seq")) > F.lit(wide)
-    short = all_legs.where(~is_long)
-    long_ = all_legs.where(is_long)
-    short_pairs = _bucket_pairs(short, short, w, F.col("a.txn_id") < F.col("b.txn_id"))
-    right_is_short = (F.col("b.end_seq") - F.col("b.start_seq")) <= F.lit(wide)
-    long_pairs = _bucket_pairs(long_, all_legs, wide, right_is_short | (F.col("a.txn_id") < F.col("b.txn_id")))
-    return short_pairs.unionByName(long_pairs).distinct()
+    from ledgerwork.operators.intervals import overlapping_pairs
+
+    uses = transfers.select(
+        "txn_id", "start_seq", "end_seq", F.explode(F.array_distinct(F.array("from_acct", "to_acct"))).alias("acct")
+    )
+    return overlapping_pairs(uses, ["acct"], bucket_width, long_factor).select("txn_a", "txn_b")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.operators.cells import (
     CELL_COLUMNS,
+    COORDINATE,
     CELL_SCHEMA,
     build_index,
     cells_of_rows,
@@ -389,3 +390,33 @@ t AS (SELECT *, lead(version) OVER (PARTITION BY row_key, family ORDER BY versio
 SELECT row_key, family, version AS from_version, until_version FROM t
 WHERE value = (SELECT min(value) FROM ({_index_sql("email")}))
 """
+
+
+def cell_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cell transactions that ran at the same time and wrote a common cell.
+
+    A transaction (any status) writes the cells its rows in the cell log
+    name and runs from ``start_seq`` to ``end_seq`` in ``cell_txns``. One
+    row per pair ``txn_a < txn_b`` whose intervals overlap strictly and that
+    both wrote at least one coordinate, with the number of such cells. These
+    are the write-write conflicts an optimistic transaction manager has to
+    resolve; the job reports them and picks no winner. The time-bucketed
+    join never compares all writers of a busy cell with each other.
+    """
+    from ledgerwork.operators.intervals import overlapping_pairs, typical_width
+
+    writes = _log(spark, data_dir).where(F.col("txn_id").isNotNull()).select("txn_id", *COORDINATE)
+    txns = read_table(spark, data_dir, "cell_txns").select("txn_id", "start_seq", "end_seq")
+    uses = writes.join(txns, "txn_id")
+    pairs = overlapping_pairs(uses, COORDINATE, typical_width(txns))
+    return pairs.select("txn_a", "txn_b", F.col("shared").alias("shared_cells"))
+
+
+CELL_WRITE_CONFLICTS_SQL = """
+WITH u AS (SELECT DISTINCT c.txn_id, t.start_seq, t.end_seq, c.row_key, c.family, c.qualifier
+           FROM cell_log c JOIN cell_txns t ON c.txn_id = t.txn_id)
+SELECT a.txn_id AS txn_a, b.txn_id AS txn_b, count(*) AS shared_cells
+FROM u a JOIN u b ON a.row_key = b.row_key AND a.family = b.family AND a.qualifier = b.qualifier
+  AND a.txn_id < b.txn_id AND a.start_seq < b.end_seq AND b.start_seq < a.end_seq
+GROUP BY a.txn_id, b.txn_id
+"""

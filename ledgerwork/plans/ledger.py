@@ -137,9 +137,10 @@ def conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The time-bucket width is the 90th percentile of transfer durations, so a
     typical transfer touches one or two buckets.
     """
+    from ledgerwork.operators.intervals import typical_width
+
     t = _transfers(spark, data_dir).select("txn_id", "from_acct", "to_acct", "start_seq", "end_seq")
-    width = t.agg(F.percentile_approx(F.col("end_seq") - F.col("start_seq"), 0.9, 1000)).collect()[0][0]
-    return overlap_pairs(t, max(int(width or 1), 1))
+    return overlap_pairs(t, typical_width(t))
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:

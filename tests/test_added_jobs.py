@@ -17,6 +17,7 @@ CASES = [
     (ledger.transfer_hot_accounts, ledger.TRANSFER_HOT_ACCOUNTS_SQL),
     (cells.index_value_history, cells.INDEX_VALUE_HISTORY_SQL),
     (ledger.transfer_overdrafts, ledger.TRANSFER_OVERDRAFTS_SQL),
+    (cells.cell_write_conflicts, cells.CELL_WRITE_CONFLICTS_SQL),
 ]
 
 
@@ -159,3 +160,22 @@ def test_running_sum_in_group_brute_force(many_partitions):
     for k, o, v in sorted(rows):
         total[k] = total.get(k, 0) + v
         assert got[(k, o)] == total[k]
+
+
+def test_cell_write_conflicts_golden(spark, tmp_path):
+    from ledgerwork.plans import cells as cell_jobs
+
+    # Made-up transactions: 1 and 2 overlap on two cells; 3 writes later; 4 overlaps on another cell;
+    # 5 is very long and overlaps 1, 2 and 3 on cell a.
+    writes = [("r1", "f", "a", 1, "x", 1), ("r1", "f", "b", 1, "y", 1), ("r1", "f", "a", 2, "z", 2),
+              ("r1", "f", "b", 2, "w", 2), ("r1", "f", "b", 2, "w", 2), ("r1", "f", "a", 3, "q", 3),
+              ("r2", "f", "a", 4, "p", 4), ("r1", "f", "a", 5, None, 5), ("r9", "f", "a", 6, "n", None)]
+    txns = [(1, "committed", 0, 10), (2, "aborted", 5, 15), (3, "committed", 20, 30),
+            (4, "committed", 8, 9), (5, "in_progress", 1, 100000)]
+    spark.createDataFrame(writes, "row_key string, family string, qualifier string, version long, value string, txn_id long") \
+        .write.parquet(str(tmp_path / "cell_log.parquet"))
+    spark.createDataFrame(txns, "txn_id long, status string, start_seq long, end_seq long") \
+        .write.parquet(str(tmp_path / "cell_txns.parquet"))
+    got = sorted(rows_of(cell_jobs.cell_write_conflicts(spark, str(tmp_path))))
+    assert got == [(1, 2, 2), (1, 5, 1), (2, 5, 1), (3, 5, 1)]
+    assert_same_rows(cell_jobs.cell_write_conflicts(spark, str(tmp_path)), str(tmp_path), cell_jobs.CELL_WRITE_CONFLICTS_SQL)

@@ -18,6 +18,7 @@ JOBS = [
     recon.approx_txn_amount_quantiles,
     cells.snapshot_scan, cells.cells_to_rows, cells.index_lookup, cells.snapshot_diff,
     cells.shared_index_values, cells.apply_committed_cells, cells.index_value_history,
+    cells.cell_write_conflicts, positions.position_amount_drift,
     ledger.apply_transfers, ledger.conflict_audit, ledger.transfer_books_audit,
     ledger.get_or_default_balances, ledger.transfer_components, ledger.approx_distinct_counterparties,
     ledger.transfer_overdrafts,
