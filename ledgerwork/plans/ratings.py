@@ -138,11 +138,17 @@ def rating_factorization(
 
     from ledgerwork.sources.workspace import ensure_checkpoint_dir
 
+    from ledgerwork.operators.sizing import partitions_for
+
     ensure_checkpoint_dir(spark)
     triples = rating_triples(read_table(spark, data_dir, "rating_lines"))
     train, test = held_out(triples)
     mean = train.agg(F.avg("rating")).collect()[0][0] or 0.0
+    # User and item factor blocks grow with the data (never below ALS's default of 10).
+    blocks = max(10, partitions_for(train))
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
