@@ -60,3 +60,16 @@ def count_matching(lines: DataFrame, needle: str, column: str = "value") -> Data
         F.count_if(F.col(column).contains(F.lit(needle))).alias("matches"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def top_k_per_group(counts: DataFrame, group: str, key: str, count: str, k: int) -> DataFrame:
+    """The ``k`` keys with the highest count in each group, ties broken by key.
+
+    A ranked window filtered to ``rank <= k``: Spark plans it with a partial
+    per-group limit before the shuffle (``WindowGroupLimit``), so each map
+    task forwards at most ``k`` rows per group and a group with very many
+    keys never reaches one task whole. Returns ``group, rank, key, count``.
+    """
+    order = [F.col(count).desc(), F.col(key).asc()]
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", key, count)

@@ -6,7 +6,7 @@ written (no trimming or parsing) unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.text import field, split_fields
@@ -100,6 +100,28 @@ GROUP BY 1
 """
 
 
+def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 20, min_ratings: int = 5) -> DataFrame:
+    """The ``k`` movies with the highest mean valid rating among those with ``min_ratings`` or more.
+
+    Ties go to more ratings, then to the smaller movie id text. The top-k runs
+    as a per-partition top-k and one small merge, never a full sort.
+    """
+    means = rating_mean_by_movie(spark, data_dir).where(F.col("ratings") >= min_ratings)
+    order = [F.col("mean").desc(), F.col("ratings").desc(), F.col("movie_id").asc()]
+    best = means.orderBy(*order).limit(k)
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "movie_id", "ratings", "mean"
+    )
+
+
+TOP_RATED_MOVIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean DESC, ratings DESC, movie_id ASC) AS INTEGER) AS rank,
+       movie_id, ratings, mean
+FROM ({RATING_MEAN_BY_MOVIE_SQL}) WHERE ratings >= 5
+QUALIFY rank <= 20
+"""
+
+
 def rating_triples(lines: DataFrame) -> DataFrame:
     """Valid ratings with integer user and movie ids (lines whose ids do not parse are left out)."""
     from ledgerwork.functions.numbers import strict_int

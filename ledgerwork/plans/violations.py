@@ -18,6 +18,7 @@ from ledgerwork.operators.text import (
     token_positions,
     tokens,
     top_k,
+    top_k_per_group,
     word_counts,
 )
 from ledgerwork.plans.sqltext import fields_sql
@@ -142,3 +143,31 @@ def line_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_FILE_ROUNDTRIP_SQL = "SELECT value FROM violation_lines"
+
+
+def plate_repeat_offenders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per registration state, the ``k`` plates with the most violation lines.
+
+    Fields as in the distinct-plates job (comma split, no quoting; state is
+    field 2, plate field 1; lines without a state or plate are skipped).
+    Lines per (state, plate) are counted with a two-phase aggregate, and the
+    per-state ranking keeps at most ``k`` plates per state in each task
+    before its shuffle, so a state with very many plates is not ranked in
+    one task. Ties go to the smaller plate text.
+    """
+    f = split_fields(F.col("value"), ",", limit=4)
+    rows = _lines(spark, data_dir).select(field(f, 2).alias("state"), field(f, 1).alias("plate"))
+    counts = rows.where(F.col("state").isNotNull() & F.col("plate").isNotNull()).groupBy("state", "plate").agg(
+        F.count(F.lit(1)).alias("violations")
+    )
+    return top_k_per_group(counts, "state", "plate", "violations", k)
+
+
+PLATE_REPEAT_OFFENDERS_SQL = f"""
+SELECT state, CAST(rank AS INTEGER) AS rank, plate, violations FROM (
+  SELECT state, plate, violations,
+         row_number() OVER (PARTITION BY state ORDER BY violations DESC, plate ASC) AS rank
+  FROM (SELECT f[3] AS state, f[2] AS plate, count(*) AS violations
+        FROM (SELECT {_C} AS f FROM violation_lines) WHERE len(f) >= 3 GROUP BY 1, 2))
+WHERE rank <= 10
+"""

@@ -67,3 +67,9 @@ def test_aggregations_are_partial(spark, sf_dir):
             t = spark.read.parquet(f"{sf_dir}/recon_txns.parquet")
             df = reconcile(b, t, snapshot_windows(b))
         assert "partial_" in plan_of(df), job.__name__
+
+
+def test_per_group_top_k_limits_before_shuffle(spark, sf_dir):
+    df = violations.plate_repeat_offenders(spark, sf_dir)
+    plan = plan_of(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

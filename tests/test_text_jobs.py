@@ -122,3 +122,28 @@ def test_read_delimited(spark, tmp_path):
     assert got == [("1", "10", "4", "99"), ("2", "20", None, None), ("", None, None, None), ("3", '"3', '0"', "5")]
     quoted = [tuple(r) for r in read_delimited(spark, str(path), "\t", names, quoted=True).collect()]
     assert ("3", "3\t0", "5", "7") in quoted and len(quoted) == 3
+
+
+def test_top_rated_movies_ranked(spark, data_dir):
+    assert_same_rows(ratings.top_rated_movies(spark, data_dir), data_dir, ratings.TOP_RATED_MOVIES_SQL, ordered=False)
+
+
+def test_plate_repeat_offenders(spark, data_dir):
+    assert_same_rows(violations.plate_repeat_offenders(spark, data_dir), data_dir, violations.PLATE_REPEAT_OFFENDERS_SQL)
+
+
+def test_top_k_per_group_two_phase(spark):
+    import random
+
+    from ledgerwork.operators.text import top_k_per_group
+
+    rnd = random.Random(2)
+    # Made-up counts: group "big" has many keys spread over all partitions.
+    rows = [("big" if i % 4 else f"g{i % 7}", f"k{i}", rnd.randrange(50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k string, n long").repartition(6)
+    got = sorted(rows_of(top_k_per_group(df, "g", "k", "n", 5)))
+    want = []
+    for g in {r[0] for r in rows}:
+        ranked = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
