@@ -80,3 +80,46 @@ def test_hot_account_netting(spark):
     assert dict(rows_of(result)) == want
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan
+
+
+def test_frequent_items_with_hot_item(spark):
+    from ledgerwork.operators.sketches import frequent_items
+
+    rnd = random.Random(21)
+    # Made-up tokens: "hot" is a third of all items, a few others are frequent, the rest rare.
+    items = []
+    for i in range(60000):
+        if i % 3 == 0:
+            items.append("hot")
+        elif i % 11 == 0:
+            items.append(f"warm{i % 5}")
+        else:
+            items.append(f"cold{rnd.randrange(20000)}")
+    df = spark.createDataFrame([(x,) for x in items], "w string").repartition(8)
+    got = dict(rows_of(frequent_items(df, "w", 0.001, 0.0005)))
+    n = len(items)
+    truth: dict = {}
+    for x in items:
+        truth[x] = truth.get(x, 0) + 1
+    assert {w for w, c in truth.items() if c >= 0.001 * n} <= set(got)
+    for w, c in got.items():
+        assert truth[w] >= 0.0005 * n and abs(c - truth[w]) <= 0.0005 * n
+
+
+def test_distinct_counts_with_hot_group(spark):
+    from ledgerwork.operators.sketches import distinct_count_by
+
+    rnd = random.Random(5)
+    # Made-up pairs: group 0 holds a third of the rows and 20000 distinct values.
+    rows = [(0, rnd.randrange(20000)) if i % 3 == 0 else (rnd.randrange(1, 300), rnd.randrange(40)) for i in range(60000)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = dict(rows_of(distinct_count_by(df, ["g"], "v")))
+    truth: dict = {}
+    for g, v in rows:
+        truth.setdefault(g, set()).add(v)
+    assert set(got) == set(truth)
+    for g, vs in truth.items():
+        if g == 0:
+            assert abs(got[g] - len(vs)) <= 0.05 * len(vs)
+        else:
+            assert got[g] == len(vs)
