@@ -99,7 +99,12 @@ def reconcile(
         F.when(~F.col("_opening"), F.col("balance")).alias("closing"),
         null.alias("amount"),
     )
-    moves = distinct_txns(txns).join(window_calendar(windows), "value_date").select(
+    # Transactions meet the calendar before the de-duplicating shuffle, so
+    # only those inside a window move; copies share their window.
+    windowed = txns.select("txn_id", "acct_id", "value_date", "amount").join(
+        window_calendar(windows), "value_date"
+    )
+    moves = windowed.select("txn_id", "acct_id", "as_of", "amount").distinct().select(
         "acct_id", "as_of", null.alias("opening"), null.alias("closing"), "amount"
     )
     grouped = snapshots.unionByName(moves).groupBy("acct_id", "as_of").agg(
