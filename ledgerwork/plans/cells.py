@@ -205,6 +205,37 @@ FROM ({_index_sql("phone")}) GROUP BY value HAVING count(*) >= 2
 """
 
 
+def shared_index_values_pages(
+    spark: SparkSession, data_dir: str, q: str = "phone", page_size: int = 1000
+) -> DataFrame:
+    """``shared_index_values`` with each value's row keys in pages of at most ``page_size``.
+
+    Values pointing to two or more rows are found by a partially aggregated
+    count; their row keys are listed in binary order by the distributed
+    paging of ``paged_groups``, so a value shared by very many rows gives
+    many bounded rows. Returns ``value, rows, page, first_position, row_keys``.
+    """
+    from ledgerwork.operators.ordering import paged_groups
+
+    index = index_of_cells(_log(spark, data_dir), q).select("value", "row_key")
+    counts = index.groupBy("value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    shared = index.join(counts.select("value"), "value", "left_semi")
+    pages = paged_groups(shared, "value", [F.col("row_key").asc()], ["row_key"], page_size)
+    return pages.join(counts, "value").select(
+        "value", "rows", "page", "first_position", F.transform("records", lambda r: r["row_key"]).alias("row_keys")
+    )
+
+
+SHARED_INDEX_VALUES_PAGES_SQL = f"""
+SELECT value, rows, pos // 1000 AS page, min(pos) AS first_position, list(row_key ORDER BY pos) AS row_keys
+FROM (SELECT value, row_key, count(*) OVER (PARTITION BY value) AS rows,
+             row_number() OVER (PARTITION BY value ORDER BY row_key) - 1 AS pos
+      FROM ({_index_sql("phone")}))
+WHERE rows >= 2
+GROUP BY value, rows, pos // 1000
+"""
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, t1: int = T1, t2: int = T2) -> DataFrame:
     """Cells whose current version differs between versions ``t1`` and ``t2``."""
     return diff_snapshots(_log(spark, data_dir), t1, t2)

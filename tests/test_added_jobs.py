@@ -179,3 +179,16 @@ def test_cell_write_conflicts_golden(spark, tmp_path):
     got = sorted(rows_of(cell_jobs.cell_write_conflicts(spark, str(tmp_path))))
     assert got == [(1, 2, 2), (1, 5, 1), (2, 5, 1), (3, 5, 1)]
     assert_same_rows(cell_jobs.cell_write_conflicts(spark, str(tmp_path)), str(tmp_path), cell_jobs.CELL_WRITE_CONFLICTS_SQL)
+
+
+def test_shared_values_pages_match_sql(spark, data_dir):
+    assert_same_rows(cells.shared_index_values_pages(spark, data_dir), data_dir, cells.SHARED_INDEX_VALUES_PAGES_SQL)
+
+
+def test_shared_values_pages_rebuild_lists(spark, sf_dir):
+    whole = {r.value: list(r.row_keys) for r in cells.shared_index_values(spark, sf_dir).collect()}
+    paged: dict = {}
+    for r in cells.shared_index_values_pages(spark, sf_dir, page_size=2).orderBy("value", "page").collect():
+        assert len(r.row_keys) <= 2 and r.rows == len(whole[r.value])
+        paged.setdefault(r.value, []).extend(r.row_keys)
+    assert paged == whole
