@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwork.operators.cells import CELL_SCHEMA, current_cells, visible_writes
 from ledgerwork.operators.ledger import committed, net_changes
