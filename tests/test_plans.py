@@ -73,3 +73,16 @@ def test_per_group_top_k_limits_before_shuffle(spark, sf_dir):
     df = violations.plate_repeat_offenders(spark, sf_dir)
     plan = plan_of(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [ratings.rating_histogram, ledger.apply_transfers, recon.recon_breaks, positions.account_position_totals],
+    ids=lambda j: j.__name__,
+)
+def test_hot_paths_are_code_generated(spark, sf_dir, job):
+    df = job(spark, sf_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "*(" in final, "no whole-stage code generation in the final plan"
+    assert "Python" not in final
