@@ -4,12 +4,12 @@ Each row of the input is a *use* of a resource by a transaction over the
 interval ``[start_seq, end_seq)``. Uses are copied into the fixed-width time
 buckets their interval touches and joined on ``(resource, bucket)``, so only
 uses close in time on the same resource are compared - never all pairs of a
-busy resource. Uses longer than ``long_factor`` buckets form a second tier
-with buckets ``long_factor`` times wider, joined against all uses, so a rare
-very long transaction is copied into few buckets. A pair of overlapping uses
-is kept only in the bucket holding the later start (and in one tier), so
-each (pair, resource) appears once and the per-pair aggregation counts the
-shared resources exactly.
+busy resource. Uses are sorted into tiers whose bucket widths grow by
+``long_factor`` per tier, so however long a transaction runs it is copied
+into at most ``long_factor + 1`` buckets of its tier. A pair of overlapping
+uses is kept only in the tier of its longer use and in the bucket holding
+its later start, so each (pair, resource) appears once and the per-pair
+aggregation counts the shared resources exactly.
 """
 
 from __future__ import annotations
@@ -43,18 +43,33 @@ def overlapping_pairs(uses: DataFrame, keys: list[str], bucket_width: int, long_
     ``uses`` has ``txn_id, start_seq, end_seq`` and the resource ``keys``;
     repeated rows are ignored. ``txn_a < txn_b``; ``shared`` counts the
     distinct resources both used while overlapping.
+
+    Tier ``t`` holds the uses no longer than ``long_factor`` buckets of width
+    ``bucket_width * long_factor ** t`` (and longer than the tier below), so
+    every use is copied into at most ``long_factor + 1`` buckets of its own
+    tier. Tier ``t`` is joined against the uses of tiers ``0..t`` at its own
+    width; a pair is produced in the tier of its longer use only.
     """
     w = max(int(bucket_width), 1)
-    wide = w * long_factor
     distinct = uses.select("txn_id", "start_seq", "end_seq", *keys).distinct()
-    is_long = (F.col("end_seq") - F.col("start_seq")) > F.lit(wide)
-    short = distinct.where(~is_long)
-    long_ = distinct.where(is_long)
-    short_pairs = _pairs(short, short, keys, w, F.col("a.txn_id") < F.col("b.txn_id"))
-    right_short = (F.col("b.end_seq") - F.col("b.start_seq")) <= F.lit(wide)
-    long_pairs = _pairs(long_, distinct, keys, wide, right_short | (F.col("a.txn_id") < F.col("b.txn_id")))
-    both = short_pairs.unionByName(long_pairs)
-    return both.groupBy("txn_a", "txn_b").agg(F.count(F.lit(1)).alias("shared"))
+    length = F.col("end_seq") - F.col("start_seq")
+    longest = distinct.agg(F.max(length)).collect()[0][0] or 0
+    tiers = 1
+    while w * long_factor**tiers < longest:
+        tiers += 1
+    tier = F.lit(0)
+    for t in range(1, tiers):
+        tier = F.when(length > F.lit(w * long_factor**t), F.lit(t)).otherwise(tier)
+    tagged = distinct.withColumn("tier", tier)
+    found = None
+    for t in range(tiers):
+        width = w * long_factor**t
+        here = tagged.where(F.col("tier") == t)
+        below = tagged.where(F.col("tier") <= t)
+        keep = (F.col("b.tier") < F.col("a.tier")) | (F.col("a.txn_id") < F.col("b.txn_id"))
+        pairs = _pairs(here, below, keys, width, keep)
+        found = pairs if found is None else found.unionByName(pairs)
+    return found.groupBy("txn_a", "txn_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def typical_width(uses: DataFrame, quantile: float = 0.9) -> int:
