@@ -155,33 +155,54 @@ def account_bucket(buckets: int, key: str = "acct_key") -> Column:
 
 
 def write_per_account(
-    positions: DataFrame, path: str, buckets: int, files: int | None = None, mode: str = "errorifexists"
+    positions: DataFrame,
+    path: str,
+    buckets: int,
+    files: int | None = None,
+    mode: str = "errorifexists",
+    layout: str = "bucket",
 ) -> None:
     """Write all rows of each account into one load unit, in one pass.
 
-    Accounts are hashed into ``buckets`` folders (``bucket=<n>``), so every
-    account's rows sit in exactly one folder. The rows are range-partitioned
-    on ``(bucket, acct_key, line_no)`` into ``files`` balanced tasks (default:
-    from the data size), so a folder may hold several files, each sorted by
-    account and line, and an account with a large share of the rows is split
-    over several tasks instead of one.
+    ``layout="bucket"`` (the default, for any number of accounts) hashes
+    accounts into ``buckets`` folders (``bucket=<n>``), so every account's
+    rows sit in exactly one folder; ``layout="account"`` writes one folder
+    per account (``acct_key=<key>``), which suits a moderate number of
+    accounts. The rows are range-partitioned on the unit, account and line
+    into ``files`` balanced tasks (default: from the data size), so a unit
+    may hold several files, each sorted by account and line, and an account
+    with a large share of the rows is written by several tasks.
     """
     from ledgerwork.operators.sizing import partitions_for
 
     n = files or partitions_for(positions, minimum=buckets)
+    if layout == "bucket":
+        unit = "bucket"
+        data = positions.withColumn("bucket", account_bucket(buckets))
+        order = ["bucket", "acct_key", "line_no"]
+    elif layout == "account":
+        unit = "acct_key"
+        data = positions
+        order = ["acct_key", "line_no"]
+    else:
+        raise ValueError("layout must be 'bucket' or 'account'")
     (
-        positions.withColumn("bucket", account_bucket(buckets))
-        .repartitionByRange(n, "bucket", "acct_key", "line_no")
-        .sortWithinPartitions("bucket", "acct_key", "line_no")
+        data.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
-        .partitionBy("bucket")
+        .partitionBy(unit)
         .parquet(path)
     )
 
 
-def read_per_account(spark, path: str) -> DataFrame:
-    """Read a per-account export back with its declared schema."""
-    return spark.read.schema(POSITION_SCHEMA + ", bucket int").parquet(path).select(*POSITION_COLUMNS)
+def read_per_account(spark, path: str, layout: str = "bucket") -> DataFrame:
+    """Read a per-account export back with its declared schema.
+
+    The schema keeps account keys as text, so a folder named
+    ``acct_key=0000000007`` reads back as "0000000007", not 7.
+    """
+    extra = ", bucket int" if layout == "bucket" else ""
+    return spark.read.schema(POSITION_SCHEMA + extra).parquet(path).select(*POSITION_COLUMNS)
 
 
 def records_by_account_pages(positions: DataFrame, page_size: int) -> DataFrame:

@@ -116,3 +116,21 @@ def test_rows_to_cells_round_trip(spark):
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(None if v is None else str(v) for v in r) for r in rows)
     assert got == want and rejected.count() == 0
+
+
+def test_per_account_folders_keep_text_keys(spark, tmp_path):
+    from ledgerwork.operators.positions import read_per_account, write_per_account
+
+    # Made-up rows for two accounts whose keys look like numbers.
+    rows = [("007", "PP01", "1", "2", dt.date(2026, 1, 1), 1), ("0000000007", None, "3", None, dt.date(2026, 1, 2), 2),
+            ("007", "PP02", "5", "6", dt.date(2026, 1, 3), 3)]
+    df = spark.createDataFrame(rows, POSITION_SCHEMA)
+    path = str(tmp_path / "by_account")
+    write_per_account(df, path, 4, layout="account")
+    import os
+
+    assert sorted(n for n in os.listdir(path) if n.startswith("acct_key=")) == ["acct_key=0000000007", "acct_key=007"]
+    back = sorted(rows_of(read_per_account(spark, path, layout="account")), key=lambda r: r[5])
+    assert back == sorted(rows_of(df), key=lambda r: r[5])
+    with pytest.raises(ValueError):
+        write_per_account(df, str(tmp_path / "x"), 4, layout="file")
