@@ -86,3 +86,16 @@ def test_hot_paths_are_code_generated(spark, sf_dir, job):
     assert "isFinalPlan=true" in final
     assert "*(" in final, "no whole-stage code generation in the final plan"
     assert "Python" not in final
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ratings.rating_histogram, violations.word_count_file, positions.account_position_totals,
+        positions.position_upsert, cells.snapshot_scan, cells.cells_to_rows, cells.apply_committed_cells,
+        ledger.apply_transfers, ledger.conflict_audit, ledger.account_activity, recon.recon_txn_daily_totals,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_no_single_partition_exchange(spark, sf_dir, job):
+    assert "SinglePartition" not in plan_of(job(spark, sf_dir)), job.__name__
