@@ -224,6 +224,41 @@ def transfer_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_statement(spark: SparkSession, data_dir: str, acct: int = 7) -> DataFrame:
+    """One account's committed transfers in completion order, with the running balance.
+
+    Each committed transfer touching ``acct`` once (``end_seq`` order, ties by
+    ``txn_id``): the counterparty, the change to the account (a
+    self-transfer nets 0) and the balance after it, starting from the stored
+    opening balance (0 without a cell, NULL when the cell is unreadable).
+    The filter on the account reaches the scan; the running balance comes
+    from a distributed sort, so a clearing account with a large share of
+    the transfers is not summed in one task.
+    """
+    from ledgerwork.operators.ordering import with_running_sum_in_group
+
+    t = _transfers(spark, data_dir).where(
+        (F.col("status") == "committed") & ((F.col("from_acct") == acct) | (F.col("to_acct") == acct))
+    ).select("txn_id", "from_acct", "to_acct", "amount", "end_seq").distinct()
+    change = F.when(F.col("to_acct") == acct, F.col("amount")).otherwise(F.lit(0)) - F.when(
+        F.col("from_acct") == acct, F.col("amount")
+    ).otherwise(F.lit(0))
+    other = F.when(F.col("from_acct") == acct, F.col("to_acct")).otherwise(F.col("from_acct"))
+    moves = t.select(
+        F.lit(acct).cast("bigint").alias("acct"), "end_seq", "txn_id", other.alias("counterparty"),
+        change.cast("bigint").alias("change"),
+    )
+    running = with_running_sum_in_group(moves, ["acct"], ["end_seq", "txn_id"], "change", "moved")
+    # The account's stored balance: at most one row, so it is broadcast.
+    stored = stored_balances(read_table(spark, data_dir, "balance_cells")).where(F.col("acct") == acct)
+    opening = stored.select("acct", F.col("balance").alias("opening"), F.lit(True).alias("has_cell"))
+    with_open = running.join(F.broadcast(opening), "acct", "left")
+    start = F.when(F.coalesce(F.col("has_cell"), F.lit(False)), F.col("opening")).otherwise(F.lit(0).cast("bigint"))
+    return with_open.select(
+        "acct", "end_seq", "txn_id", "counterparty", "change", (start + F.col("moved")).cast("bigint").alias("balance")
+    )
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct other accounts each account exchanged committed transfers with."""
     t = _transfers(spark, data_dir).where(F.col("status") == "committed")
@@ -347,3 +382,15 @@ SELECT acct, max(opening) AS opening,
        CAST(min(bal) AS BIGINT) AS lowest_balance, count(*) FILTER (WHERE bal < 0) AS transfers_below_zero
 FROM k GROUP BY acct HAVING count(*) FILTER (WHERE bal < 0) > 0
 """
+ACCOUNT_STATEMENT_SQL = f"""
+WITH t AS (SELECT DISTINCT txn_id, from_acct, to_acct, amount, end_seq FROM transfers
+           WHERE status = 'committed' AND (from_acct = 7 OR to_acct = 7)),
+m AS (SELECT 7::BIGINT AS acct, end_seq, txn_id, CASE WHEN from_acct = 7 THEN to_acct ELSE from_acct END AS counterparty,
+             CAST((CASE WHEN to_acct = 7 THEN amount ELSE 0 END) - (CASE WHEN from_acct = 7 THEN amount ELSE 0 END) AS BIGINT) AS change
+      FROM t),
+s AS (SELECT * FROM ({_STORED}) WHERE acct = 7)
+SELECT m.acct, end_seq, txn_id, counterparty, change,
+       CAST(CASE WHEN s.acct IS NULL THEN 0 ELSE s.balance END
+            + sum(change) OVER (ORDER BY end_seq, txn_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS balance
+FROM m LEFT JOIN s ON m.acct = s.acct
+"""

@@ -18,6 +18,7 @@ CASES = [
     (cells.index_value_history, cells.INDEX_VALUE_HISTORY_SQL),
     (ledger.transfer_overdrafts, ledger.TRANSFER_OVERDRAFTS_SQL),
     (cells.cell_write_conflicts, cells.CELL_WRITE_CONFLICTS_SQL),
+    (ledger.account_statement, ledger.ACCOUNT_STATEMENT_SQL),
 ]
 
 
