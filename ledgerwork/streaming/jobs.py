@@ -4,6 +4,8 @@ been consumed that state equals the batch job's result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,16 @@ from ledgerwork.streaming.batches import read_folded, read_stream, run_to_table,
 COMPACT_AFTER = 64  # batches beyond the last compacted state before a new one is written
 
 
-def _run(spark, data_dir, table, job, reduce_batch, prepare=None, max_files=None):
-    """Stream ``table`` through ``prepare`` (stateful steps) and ``reduce_batch``."""
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: str,
+    reduce_batch: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    max_files: int | None = None,
+) -> str:
+    """Stream ``table`` through ``prepare`` (stateful steps) and ``reduce_batch``; return the table folder."""
     source = table_path(data_dir, table)
     stream = read_stream(spark, source, max_files)
     if prepare is not None:
@@ -29,7 +39,7 @@ def _run(spark, data_dir, table, job, reduce_batch, prepare=None, max_files=None
     return run_to_table(stream, reduce_batch, home, rocksdb_state=prepare is not None)
 
 
-def _sum_by(keys: list[str], values: list[str]):
+def _sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Fold rule of counting tables: per key, the 64-bit sum of each value (0 when empty)."""
 
     def fold(parts: DataFrame) -> DataFrame:

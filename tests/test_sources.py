@@ -57,3 +57,13 @@ def test_stream_source_for_file_and_folder(spark, tmp_path):
     part = fs.list_files(spark, folder, ".parquet")[0].replace("file:", "")
     path, options = fs.stream_source(spark, part)
     assert options == {"basePath": os.path.dirname(part)} and path.endswith("]")
+
+
+def test_workspace_paths(spark):
+    from ledgerwork.sources.workspace import job_path, run_path, workspace_root
+
+    root = workspace_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert job_path(spark, "a", "b") == job_path(spark, "a", "b") == f"{root}/ledgerwork/a/b"
+    first, second = run_path(spark, "job"), run_path(spark, "job")
+    assert first != second and first.startswith(f"{root}/ledgerwork/job/")
