@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.operators.cells import CELL_COLUMNS, CELL_SCHEMA, current_cells
+from ledgerwork.operators.cells import CELL_COLUMNS, CELL_SCHEMA, build_index, current_cells
 from ledgerwork.operators.ledger import legs
 from ledgerwork.operators.positions import position_cells
 from ledgerwork.operators.text import count_matching, line_field, word_counts
@@ -29,14 +29,19 @@ def _run(
     reduce_batch: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     max_files: int | None = None,
+    stateful: bool = False,
 ) -> str:
-    """Stream ``table`` through ``prepare`` (stateful steps) and ``reduce_batch``; return the table folder."""
+    """Stream ``table`` through ``prepare`` and ``reduce_batch``; return the table folder.
+
+    ``stateful`` marks a ``prepare`` that keeps streaming state (such as
+    de-duplication), which then lives in RocksDB.
+    """
     source = table_path(data_dir, table)
     stream = read_stream(spark, source, max_files)
     if prepare is not None:
         stream = prepare(stream)
     home = stream_home(spark, job, source)
-    return run_to_table(stream, reduce_batch, home, rocksdb_state=prepare is not None)
+    return run_to_table(stream, reduce_batch, home, rocksdb_state=stateful)
 
 
 def _sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -112,7 +117,7 @@ def recon_txn_stream_totals(spark: SparkSession, data_dir: str, max_files: int |
             F.count_if(F.col("amount").isNull()).alias("null_amounts"),
         )
 
-    table = _run(spark, data_dir, "recon_txns", "recon_txn_stream_totals", reduce, prepare, max_files)
+    table = _run(spark, data_dir, "recon_txns", "recon_txn_stream_totals", reduce, prepare, max_files, stateful=True)
     schema = "acct_id bigint, value_date date, txns bigint, total bigint, null_amounts bigint"
     fold = _sum_by(["acct_id", "value_date"], ["txns", "total", "null_amounts"])
     return read_folded(spark, table, schema, fold, COMPACT_AFTER)
@@ -129,5 +134,26 @@ def transfer_balance_stream(spark: SparkSession, data_dir: str, max_files: int |
         moves = legs(batch.where(F.col("status") == "committed"))
         return moves.groupBy("acct").agg(F.sum("change").cast("bigint").alias("delta"))
 
-    table = _run(spark, data_dir, "transfers", "transfer_balance_stream", reduce, prepare, max_files)
+    table = _run(spark, data_dir, "transfers", "transfer_balance_stream", reduce, prepare, max_files, stateful=True)
     return read_folded(spark, table, "acct bigint, delta bigint", _sum_by(["acct"], ["delta"]), COMPACT_AFTER)
+
+
+def index_stream(
+    spark: SparkSession, data_dir: str, q: str = "email", max_files: int | None = None
+) -> DataFrame:
+    """The secondary index of qualifier ``q`` kept current while the cell log streams in.
+
+    Each batch keeps the newest write of every ``q`` cell (the qualifier
+    filter is applied in the stream); batches fold newest-wins into the
+    current ``q`` cells, whose non-NULL values form the index. After the
+    whole log it equals the batch-built index.
+    """
+
+    def prepare(stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("qualifier") == q)
+
+    table = _run(
+        spark, data_dir, "cell_log", f"index_stream_{q.encode().hex()}",
+        lambda b: current_cells(b.select(*CELL_COLUMNS)), prepare, max_files,
+    )
+    return build_index(read_folded(spark, table, CELL_SCHEMA, current_cells, COMPACT_AFTER), q)

@@ -19,6 +19,7 @@ CASES = [
     (jobs.position_stream_upsert, positions.POSITION_BULK_LOAD_SQL),
     (jobs.recon_txn_stream_totals, recon.RECON_TXN_DAILY_TOTALS_SQL),
     (jobs.transfer_balance_stream, ledger.APPLY_TRANSFERS_SQL),
+    (jobs.index_stream, cells.BUILD_INDEX_SQL),
 ]
 
 
