@@ -90,6 +90,27 @@ def recon_break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recon_breaks_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation breaks per snapshot date, balance source and kind of break.
+
+    The source is that of the account's closing balance row (core, custody,
+    manual; NULL when the closing balance is missing). Counts and summed
+    differences per group show which feed disagrees with the transactions.
+    Breaks are few next to balances; they are matched to the balance rows
+    by a join that adaptive execution can broadcast.
+    """
+    balances, txns = _feeds(spark, data_dir)
+    failed = breaks(reconcile(balances, txns, snapshot_windows(balances)))
+    sources = balances.select("acct_id", "as_of", "source").distinct()
+    tagged = failed.join(sources, ["acct_id", "as_of"], "left").withColumn(
+        "source", F.when(F.col("closing").isNotNull(), F.col("source"))
+    )
+    return tagged.groupBy("as_of", "source", "kind").agg(
+        F.count(F.lit(1)).alias("breaks"),
+        F.coalesce(F.sum("diff"), F.lit(0)).cast("bigint").alias("total_diff"),
+    )
+
+
 def roll_forward(
     spark: SparkSession, data_dir: str, opening_date: str = "2026-03-02", as_of: str = "2026-03-03"
 ) -> DataFrame:
@@ -248,3 +269,11 @@ SELECT runs.acct_id, open_since, open_dates, total_diff, f.diff AS last_diff,
        CASE WHEN f.closing IS NULL THEN 'missing_closing' ELSE 'amount' END AS kind
 FROM runs, l, f WHERE runs.end_date = l.latest AND f.acct_id = runs.acct_id AND f.as_of = l.latest
 """
+RECON_BREAKS_BY_SOURCE_SQL = f"""
+WITH b AS ({RECON_BREAKS_SQL}),
+s AS (SELECT DISTINCT acct_id, as_of, source FROM recon_balances)
+SELECT b.as_of, CASE WHEN b.closing IS NOT NULL THEN s.source END AS source, b.kind,
+       count(*) AS breaks, CAST(coalesce(sum(b.diff), 0) AS BIGINT) AS total_diff
+FROM b LEFT JOIN s ON b.acct_id = s.acct_id AND b.as_of = s.as_of
+GROUP BY 1, 2, 3
+"""

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, rows_of
 CASES = [
     (recon.recon_break_streaks, recon.RECON_BREAK_STREAKS_SQL),
     (recon.recon_break_aging, recon.RECON_BREAK_AGING_SQL),
+    (recon.recon_breaks_by_source, recon.RECON_BREAKS_BY_SOURCE_SQL),
     (cells.cell_version_depth, cells.CELL_VERSION_DEPTH_SQL),
     (ledger.transfer_hot_accounts, ledger.TRANSFER_HOT_ACCOUNTS_SQL),
     (cells.index_value_history, cells.INDEX_VALUE_HISTORY_SQL),
