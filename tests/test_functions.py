@@ -13,7 +13,7 @@ from ledgerwork.functions.keys import composite_key
 from ledgerwork.functions.numbers import strict_int, strict_long
 from ledgerwork.functions.text import first_char, split_fields
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 LINE_CHARS = st.sampled_from(list("ab ,\t\r\"'xé7ß") + [" ", "\U0001F600"])
 LINES = st.lists(st.text(LINE_CHARS, max_size=12), min_size=20, max_size=80)
 
