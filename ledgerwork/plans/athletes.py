@@ -140,3 +140,42 @@ SELECT f[12] AS country, count_if(f[15] = 'Gold') AS gold, count_if(f[15] = 'Sil
        count_if(f[15] = 'Bronze') AS bronze, count(*) AS total
 FROM (SELECT {_F} AS f FROM athlete_lines) WHERE f[15] IN ('Gold', 'Silver', 'Bronze') GROUP BY 1
 """
+
+
+def country_height_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned heights per country, medal lines and the others apart.
+
+    Country is field 11 (NULL for shorter lines); a line is a medal line when
+    field 14 is exactly Gold, Silver or Bronze. Per (country, medal line):
+    the number of lines, how many have a non-zero height, and the truncated
+    mean of those heights (NULL when none). A partially aggregated grouping.
+    """
+    f = _fields(spark, data_dir)
+    rows = f.select(
+        field(F.col("f"), 11).alias("country"),
+        field(F.col("f"), 14).isin(MEDALS).alias("medal_line"),
+        int_or_zero(field(F.col("f"), 4)).alias("height"),
+    ).withColumn("medal_line", F.coalesce("medal_line", F.lit(False)))
+    g = rows.groupBy("country", "medal_line").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("height") != 0).alias("measured"),
+        F.sum(F.col("height").cast("bigint")).alias("_total"),
+    )
+    return g.select(
+        "country",
+        "medal_line",
+        "lines",
+        "measured",
+        F.when(F.col("measured") != 0, F.expr("_total div measured")).cast("bigint").alias("mean_height"),
+    )
+
+
+COUNTRY_HEIGHT_PROFILE_SQL = f"""
+SELECT country, medal_line, count(*) AS lines, count_if(height <> 0) AS measured,
+       CASE WHEN count_if(height <> 0) <> 0
+            THEN CAST(sign(sum(height)) * (abs(sum(height)) // count_if(height <> 0)) AS BIGINT) END AS mean_height
+FROM (SELECT f[12] AS country, coalesce(f[15] IN ('Gold', 'Silver', 'Bronze'), false) AS medal_line,
+             coalesce({_H}, 0) AS height
+      FROM (SELECT {_F} AS f FROM athlete_lines))
+GROUP BY country, medal_line
+"""

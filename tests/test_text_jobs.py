@@ -27,6 +27,7 @@ CASES = [
     (athletes.gold_medals_by_country, athletes.GOLD_MEDALS_BY_COUNTRY_SQL),
     (athletes.team_gold_count, athletes.TEAM_GOLD_COUNT_SQL),
     (athletes.medal_table_by_country, athletes.MEDAL_TABLE_BY_COUNTRY_SQL),
+    (athletes.country_height_profile, athletes.COUNTRY_HEIGHT_PROFILE_SQL),
 ]
 
 
