@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import language, mixing, packing, secret_scan, simhash
+from ledgerwork.llm import language, mixing, packing, repeats, secret_scan, sharding, simhash, vector_links, vector_search
 from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
@@ -64,3 +64,26 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """All documents as token sequences of 2048; ``tokenizer`` defaults to a file in ``TOKENIZER_DIR``."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(read_table(spark, data_dir, "documents"), path)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that several documents share, as word ranges of each document."""
+    return repeats.repeated_passages(read_table(spark, data_dir, "documents"), words=50)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, equal texts together."""
+    placed = sharding.balanced_shards(read_table(spark, data_dir, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine of 0.98 or more."""
+    return vector_links.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
