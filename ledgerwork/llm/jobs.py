@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import language, mixing, packing, repeats, secret_scan, sharding, simhash, vector_links, vector_search
+from ledgerwork.llm import language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, vector_links, vector_search
 from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
@@ -87,3 +87,9 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal data replaced by surrogates made with ``key``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key)
