@@ -6,7 +6,7 @@
 
 The job is named by its module path under ``ledgerwork`` and called as
 ``job(spark, data_dir, **params)``; ``--param name=value`` passes
-parameters (integers and floats are converted). The result is shown, or
+parameters (converted to the types the job declares). The result is shown, or
 written as Parquet to ``--output`` (which must not exist yet).
 """
 
@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 
-def _value(text: str):
-    for kind in (int, float):
-        try:
+def _value(job, name: str, text: str):
+    """``text`` as the type that the job's signature declares for parameter ``name``."""
+    declared = inspect.signature(job).parameters.get(name)
+    kinds = str(declared.annotation).split(" | ") if declared else []
+    for word, kind in (("int", int), ("float", float)):
+        if word in kinds:
             return kind(text)
-        except ValueError:
-            pass
     return text
 
 
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"ledgerwork {args.job}").getOrCreate()
-    result = job(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    result = job(spark, args.data_dir, **{k: _value(job, k, v) for k, v in params.items()})
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -102,17 +102,8 @@ def cells_of_rows(current: DataFrame, row_keys: DataFrame) -> DataFrame:
     return current.join(row_keys, "row_key", "left_semi")
 
 
-def pivot_cells(current: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
-    """One row per row key with a cell in ``family``; one column per qualifier."""
-    fam = current.where(F.col("family") == family)
-    cols: list[Column] = [
-        F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in qualifiers
-    ]
-    return fam.groupBy("row_key").agg(*cols)
-
-
 def pivot_latest_cells(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
-    """``pivot_cells`` of the current snapshot, computed in a single aggregation.
+    """One row per row key with a current cell in ``family``, one column per qualifier, in one aggregation.
 
     Each qualifier's winner is a max over ``struct(version, value)`` restricted
     to that qualifier, so the snapshot and the pivot share one shuffle by row

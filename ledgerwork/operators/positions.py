@@ -111,7 +111,7 @@ def records_by_account(positions: DataFrame) -> DataFrame:
     """One row per account with all its records, ordered by ``line_no``.
 
     The whole group is one output row by definition, so the largest account
-    bounds the row size; ``account_record_counts`` is the bounded form.
+    bounds the row size; ``paged_groups`` is the bounded form.
     """
     return positions.groupBy("acct_key").agg(
         F.count(F.lit(1)).alias("n"),
@@ -119,11 +119,6 @@ def records_by_account(positions: DataFrame) -> DataFrame:
     )
 
 
-def account_record_counts(positions: DataFrame) -> DataFrame:
-    """Records per account without gathering them."""
-    return positions.groupBy("acct_key").agg(F.count(F.lit(1)).alias("n"))
-
-
 def upsert_by_key(positions: DataFrame, sep: str) -> DataFrame:
     """Field-by-field upsert under ``acct_key + sep + posn``; newest non-NULL value wins.
 

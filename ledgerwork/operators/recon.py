@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwork.sources.workspace import ensure_checkpoint_dir
-
 RECON_COLUMNS = ["acct_id", "as_of", "opening", "txn_total", "expected", "closing", "diff", "matched"]
 
 
@@ -30,15 +28,13 @@ def distinct_txns(txns: DataFrame) -> DataFrame:
 def snapshot_windows(balances: DataFrame) -> DataFrame:
     """``(prev_date, as_of)`` for every snapshot date that has an earlier one.
 
-    The window function runs over the distinct snapshot dates only, a set
-    the size of a calendar. The result is checkpointed so its three uses
-    read it instead of re-scanning the balances.
+    The snapshot dates, a set the size of a calendar, are gathered in the one
+    row of a global aggregate. Spark knows that such a table is small and
+    broadcasts it, so neither balances nor transactions are shuffled by date.
     """
-    ensure_checkpoint_dir(balances.sparkSession)
-    dates = balances.select("as_of").distinct()
-    prev = F.lag("as_of").over(Window.orderBy("as_of"))
-    windows = dates.select(prev.alias("prev_date"), "as_of").where(F.col("prev_date").isNotNull())
-    return windows.checkpoint(eager=True)
+    dates = balances.agg(F.array_sort(F.collect_set("as_of")).alias("d"))
+    pairs = F.expr("if(size(d) > 1, arrays_zip(slice(d, 1, size(d) - 1), slice(d, 2, size(d) - 1)), array())")
+    return dates.select(F.explode(pairs).alias("p")).select(F.col("p.0").alias("prev_date"), F.col("p.1").alias("as_of"))
 
 
 def window_before(balances: DataFrame, as_of: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 _UNKNOWN = 2**62  # Catalyst reports an unknown size as Long.MaxValue
 
 
@@ -29,4 +28,4 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, minimum
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     else:
         n = -(-size // target_bytes)
-    return min(MAX_PARTITIONS, max(minimum, spark.sparkContext.defaultParallelism, n))
+    return max(minimum, spark.sparkContext.defaultParallelism, n)

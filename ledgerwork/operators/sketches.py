@@ -1,113 +1,45 @@
-"""Bounded-memory summaries.
+"""Bounded-memory summaries, each one built-in mergeable sketch aggregate.
 
-Frequent items use Misra-Gries summaries (Misra & Gries 1982), which are
-mergeable (Agarwal et al., "Mergeable Summaries", 2012): every partition
-keeps at most ``k`` counters while it streams its Arrow batches, and the
-partition summaries are merged by adding counters. Each estimate is an
-underestimate by at most ``N / (k + 1)`` for ``N`` items in total, however
-the items are spread over partitions, and a hot item simply keeps its
-counter - no group is gathered in one place.
-
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates, which are partially aggregated map-side.
+Every task reduces its rows to sketches before the shuffle, so a group or an
+item that holds a large share of the rows costs no more than any other, and
+the same method serves groups of every size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, count long, is_total boolean"
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch["item"]
-            total += len(items)
-            if items.empty:
-                continue
-            summary = summary.add(items.value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame(
-            {"item": summary.index.astype(object), "count": summary.values.astype("int64")}
-        )
-        out["is_total"] = False
-        yield pd.concat(
-            [out, pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})],
-            ignore_index=True,
-        )
-
-    return summarize
+# A frequent-items sketch of m tracked items overstates a count by at most 3.5 N / m.
+_SKETCH_ERROR = 3.5
 
 
-def frequent_items(
-    items: DataFrame, column: str, support: float, error: float
-) -> DataFrame:
-    """Items whose frequency may reach ``support`` with counts within ``error``.
+def frequent_items(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items whose frequency reaches ``support``, with counts within ``error``.
 
     ``support`` and ``error`` are fractions of the number of items ``N``.
-    Guarantees: every item with true count >= ``support * N`` is returned; no
-    item with true count < ``error * N`` is returned; every returned count is
-    within ``error * N / 2`` below the true count. Requires
-    ``error <= support``.
-
-    Output columns: ``item``, ``count``.
+    Every item with a true count of at least ``support * N`` is returned, none
+    with less than ``error * N``, and no count is further than ``error * N``
+    from the truth. NULLs are not items. Output columns: ``item``, ``count``.
     """
-    if not 0 < error <= support:
-        raise ValueError("need 0 < error <= support")
-    counters = math.ceil(2.0 / error)
-    summaries = (
-        items.select(F.col(column).cast("string").alias("item"))
-        .mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-        .groupBy("item", "is_total")
-        .agg(F.sum("count").alias("count"))
-    )
-    # The merged summary is small (at most counters * partitions rows); keep it
-    # so the total and the items come from one pass over the input.
-    summaries = summaries.checkpoint(eager=True)
-    n = summaries.where("is_total").agg(F.sum("count")).scalar()
-    return summaries.where(~F.col("is_total") & (F.col("count") >= F.lit(error) * n)).select(
-        "item", "count"
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    tracked = 2 ** math.ceil(math.log2(_SKETCH_ERROR / min(error, support - error)))
+    found = items.select(F.col(column).cast("string").alias("item")).agg(
+        F.expr(f"approx_top_k(item, {math.ceil(2 / support)}, {tracked})").alias("top"), F.count("item").alias("n")
     )
+    listed = found.select("n", F.explode("top").alias("t")).select("n", "t.item", "t.count")
+    return listed.where(F.col("count") >= F.lit(support) * F.col("n")).select("item", "count")
 
 
-def distinct_count_by(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 10000,
-) -> DataFrame:
-    """Distinct non-NULL ``value`` count per ``keys``: estimated for big groups, exact for small.
+def distinct_count_by(df: DataFrame, keys: list[str], value: str, precision: int = 14) -> DataFrame:
+    """Estimated number of distinct non-NULL ``value`` per ``keys``, as ``distinct``.
 
-    HyperLogLog++ is not exact at small cardinalities (two values can share a
-    register), and a precise sketch per group is wasteful when there are many
-    small groups. So a cheap low-precision sketch (512 registers) first sorts
-    groups into small and big ones. Small groups are counted exactly with a
-    two-level distinct aggregation; big groups - at most one per
-    ``exact_below`` distinct values - get a HyperLogLog++ estimate with
-    relative standard deviation ``rsd``, merged map-side. Returns ``keys``
-    plus ``distinct``.
+    A HyperLogLog sketch with ``2 ** precision`` registers has a relative
+    standard error of about ``0.8 / sqrt(2 ** precision)``, and small groups
+    are counted almost exactly by the same sketch.
     """
-    probe = df.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_probe"))
-    big = probe.where(F.col("_probe") >= exact_below).select(*keys)
-    exact = (
-        df.join(big, keys, "left_anti")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("distinct"))
-    )
-    estimated = (
-        df.join(big, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.approx_count_distinct(value, rsd).alias("distinct"))
-    )
-    return exact.unionByName(estimated)
+    sketch = F.hll_sketch_agg(value, F.lit(precision))
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("distinct"))

@@ -23,11 +23,10 @@ from ledgerwork.operators.cells import (
     pivot_latest_cells,
     visible_writes,
 )
-from ledgerwork.operators.sketches import distinct_count_by
 from ledgerwork.sources import versioned
 from ledgerwork.sources.cell_tables import table_name, write_current
 from ledgerwork.sources.tables import read_table
-from ledgerwork.sources.workspace import ensure_checkpoint_dir, job_path, run_path
+from ledgerwork.sources.workspace import job_path, run_path
 
 PERSONAL_QUALIFIERS = ["name", "city", "status", "tier", "birth_year"]  # columns of a person row
 CUTOFF = 1782864000000000  # 2026-07-01 00:00 UTC in epoch microseconds
@@ -308,17 +307,13 @@ BULK_LOAD_CELLS_SQL = CURRENT_SQL
 
 
 def approx_distinct_values_per_qualifier(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01
+    spark: SparkSession, data_dir: str, precision: int = 14
 ) -> DataFrame:
     """Per column (family, qualifier): current cells and estimated distinct values."""
-    ensure_checkpoint_dir(spark)
-    # The snapshot feeds several aggregations; it is materialised once in the
-    # reliable checkpoint folder instead of being recomputed for each.
-    cur = current_cells(_log(spark, data_dir)).checkpoint(eager=True)
-    cells = cur.groupBy("family", "qualifier").agg(F.count(F.lit(1)).alias("cells"))
-    values = distinct_count_by(cur, ["family", "qualifier"], "value", rsd)
-    return cells.join(values, ["family", "qualifier"]).select(
-        "family", "qualifier", "cells", F.col("distinct").alias("values")
+    sketch = F.hll_sketch_agg("value", F.lit(precision))
+    return current_cells(_log(spark, data_dir)).groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("values"),
     )
 
 

@@ -259,14 +259,14 @@ def account_statement(spark: SparkSession, data_dir: str, acct: int = 7) -> Data
     )
 
 
-def approx_distinct_counterparties(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counterparties(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Estimated number of distinct other accounts each account exchanged committed transfers with."""
     t = _transfers(spark, data_dir).where(F.col("status") == "committed")
     pairs = t.select(F.col("from_acct").alias("acct"), F.col("to_acct").alias("other")).unionByName(
         t.select(F.col("to_acct").alias("acct"), F.col("from_acct").alias("other"))
     )
     other = F.when(F.col("other") != F.col("acct"), F.col("other"))
-    counted = distinct_count_by(pairs.withColumn("other", other), ["acct"], "other", rsd)
+    counted = distinct_count_by(pairs.withColumn("other", other), ["acct"], "other", precision)
     return counted.withColumnRenamed("distinct", "counterparties")
 
 

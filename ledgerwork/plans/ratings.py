@@ -123,13 +123,18 @@ QUALIFY rank <= 20
 
 
 def rating_triples(lines: DataFrame) -> DataFrame:
-    """Valid ratings with integer user and movie ids (lines whose ids do not parse are left out)."""
-    from ledgerwork.functions.numbers import strict_int
+    """Valid ratings by user and movie id as written."""
+    return valid_ratings(lines).select(
+        F.col("user_id").alias("user"), F.col("movie_id").alias("movie"), F.col("rating").cast("float")
+    )
+
 
-    v = valid_ratings(lines)
-    return v.select(
-        strict_int("user_id").alias("user"), strict_int("movie_id").alias("movie"), F.col("rating").cast("float")
-    ).where(F.col("user").isNotNull() & F.col("movie").isNotNull())
+def _numbered(ratings_: DataFrame, column: str) -> DataFrame:
+    """The distinct ids of ``column`` with the integer that stands for each in the factorization."""
+    from ledgerwork.operators.ordering import with_row_number
+
+    ids = with_row_number(ratings_.select(column).distinct(), [F.col(column).asc()], f"{column}_no")
+    return ids.withColumn(f"{column}_no", F.col(f"{column}_no").cast("int"))
 
 
 def held_out(ratings_: DataFrame, test_share: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -145,6 +150,7 @@ def rating_factorization(
     max_iter: int = 10,
     reg: float = 1.0,
     seed: int = 42,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Learn user and movie factors (alternating least squares) and predict held-out ratings.
 
@@ -152,40 +158,39 @@ def rating_factorization(
     fitted on 80% and predicts the other 20%. Factors are learned on the
     ratings minus the training mean (so sparse users and movies fall back to
     the mean rather than to 0) and predictions are clipped to the 1..5 scale.
-    Returns ``user_id, movie_id, rating, prediction`` for held-out pairs whose
-    user and movie were seen in training. Spark's ALS partitions users and
-    items into blocks, so a very popular movie is spread over block updates.
+    Returns ``user_id, movie_id, rating, prediction`` for all held-out pairs;
+    without training ratings of the user or the movie the prediction is the
+    mean. Ids may be any text. ``blocks`` is the number of user and of item
+    blocks and defaults to the cluster's parallelism.
     """
     from pyspark.ml.recommendation import ALS
 
     from ledgerwork.sources.workspace import ensure_checkpoint_dir
 
-    from ledgerwork.operators.sizing import partitions_for
-
     ensure_checkpoint_dir(spark)
     triples = rating_triples(read_table(spark, data_dir, "rating_lines"))
+    triples = triples.join(_numbered(triples, "user"), "user").join(_numbered(triples, "movie"), "movie")
     train, test = held_out(triples)
     mean = train.agg(F.avg("rating")).collect()[0][0] or 0.0
-    # User and item factor blocks grow with the data (never below ALS's default of 10).
-    blocks = max(10, partitions_for(train))
+    blocks = blocks or spark.sparkContext.defaultParallelism
     als = ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
-        userCol="user",
-        itemCol="movie",
+        userCol="user_no",
+        itemCol="movie_no",
         ratingCol="residual",
-        coldStartStrategy="drop",
+        coldStartStrategy="nan",
         seed=seed,
         checkpointInterval=5,
     )
     model = als.fit(train.withColumn("residual", F.col("rating") - F.lit(mean)))
-    predicted = F.least(F.greatest(F.col("prediction") + F.lit(mean), F.lit(1.0)), F.lit(5.0))
+    predicted = F.least(F.greatest(F.nanvl("prediction", F.lit(0.0)) + F.lit(mean), F.lit(1.0)), F.lit(5.0))
     return model.transform(test).select(
-        F.col("user").cast("bigint").alias("user_id"),
-        F.col("movie").cast("bigint").alias("movie_id"),
+        F.col("user").alias("user_id"),
+        F.col("movie").alias("movie_id"),
         F.col("rating").cast("double").alias("rating"),
         predicted.cast("double").alias("prediction"),
     )

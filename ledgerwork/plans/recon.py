@@ -32,7 +32,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def store_results(recon: DataFrame, path: str) -> DataFrame:
     """Write reconciliation results as a table partitioned by date; return it read back."""
-    recon.write.mode("errorifexists").partitionBy("as_of").parquet(path)
+    recon.repartitionByRange("as_of", "acct_id").write.mode("errorifexists").partitionBy("as_of").parquet(path)
     return recon.sparkSession.read.schema(RECON_SCHEMA).parquet(path).select(*RECON_COLUMNS)
 
 
@@ -76,7 +76,8 @@ def recon_break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     over the run, and the latest difference and kind of break.
     """
     balances, txns = _feeds(spark, data_dir)
-    recon = reconcile(balances, txns, snapshot_windows(balances))
+    # Stored once; the dates, the runs and the latest breaks all read it.
+    recon = store_results(reconcile(balances, txns, snapshot_windows(balances)), run_path(spark, "reconciliation"))
     latest = recon.agg(F.max("as_of")).scalar()
     runs = break_streaks(recon, min_length=1).where(F.col("end_date") == latest)
     today = breaks(recon).where(F.col("as_of") == latest).select("acct_id", F.col("diff").alias("last_diff"), "kind")

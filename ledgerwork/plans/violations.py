@@ -24,7 +24,7 @@ from ledgerwork.operators.text import (
 from ledgerwork.plans.sqltext import fields_sql
 from ledgerwork.sources.tables import read_table
 from ledgerwork.sources.text import format_pair, read_lines, write_lines
-from ledgerwork.sources.workspace import ensure_checkpoint_dir, run_path
+from ledgerwork.sources.workspace import run_path
 
 _C = fields_sql("value", ",")
 _S = fields_sql("value", " ")
@@ -102,17 +102,17 @@ SELECT f[6] AS code, count(*) AS count FROM (SELECT {_C} AS f FROM violation_lin
 """
 
 
-def approx_distinct_plates(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_plates(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Estimated distinct plate ids per registration state.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (1% keeps large
-    states well inside a 5% band); small states are counted exactly.
+    One HyperLogLog sketch per state with ``2 ** precision`` registers (a
+    standard error below 1%).
     """
     f = split_fields(F.col("value"), ",", limit=4)
     rows = _lines(spark, data_dir).select(
         field(f, 2).alias("state"), field(f, 1).alias("plate")
     )
-    counted = distinct_count_by(rows.where(F.col("state").isNotNull()), ["state"], "plate", rsd)
+    counted = distinct_count_by(rows.where(F.col("state").isNotNull()), ["state"], "plate", precision)
     return counted.withColumnRenamed("distinct", "plates")
 
 
@@ -130,7 +130,6 @@ def approx_word_frequencies(
     Every token with at least ``support`` of all tokens is listed, none with
     less than ``error``, and every count is within ``error`` of the truth.
     """
-    ensure_checkpoint_dir(spark)
     found = frequent_items(tokens(_lines(spark, data_dir)), "word", support, error)
     return found.select(F.col("item").alias("word"), "count")
 

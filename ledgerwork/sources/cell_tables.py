@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwork.operators.cells import CELL_COLUMNS, CELL_SCHEMA, COORDINATE
-from ledgerwork.operators.sizing import partitions_for
 
 
 def table_name(prefix: str) -> str:
@@ -27,14 +26,15 @@ def table_name(prefix: str) -> str:
 def write_current(current: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
     """Write a current cell table bucketed and sorted by coordinate; return it as a table.
 
-    Spark reads a bucketed side without a shuffle only when it has at least
-    ``spark.sql.shuffle.partitions`` buckets, so the default bucket count is
-    the larger of that setting and one bucket per ~256 MB of data.
+    ``buckets`` belongs to the table, whatever its size, and defaults to
+    ``spark.sql.shuffle.partitions``: with fewer, Spark would shuffle a
+    bucketed side again. The rows are dealt out by bucket before the write, so
+    each bucket is one file.
     """
-    shuffle = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = buckets or max(partitions_for(current), shuffle)
+    n = buckets or int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         current.select(*CELL_COLUMNS)
+        .repartition(n, *COORDINATE)
         .write.bucketBy(n, *COORDINATE)
         .sortBy(*COORDINATE)
         .format("parquet")

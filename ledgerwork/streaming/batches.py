@@ -118,14 +118,6 @@ def latest_base(spark: SparkSession, table: str) -> tuple[int, str | None]:
     return best
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batch partials of an incremental table (empty before the first batch)."""
-    paths = [p for _, p in committed_attempts(spark, table)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def read_folded(
     spark: SparkSession,
     table: str,

@@ -102,9 +102,9 @@ def test_create_cell_table_is_idempotent(spark, sf_dir):
 def test_range_cells_golden(spark):
     from ledgerwork.operators.cells import range_cells
 
-    got = range_cells(spark, 1, 10, "cf", "c1", "value_xxx").orderBy("row_key").collect()
-    assert [bytes(r.row_key).hex().upper() for r in got] == [f"{i:08X}" for i in range(1, 11)]
-    assert {(r.family, r.qualifier, bytes(r.value)) for r in got} == {("cf", "c1", b"value_xxx")}
+    got = range_cells(spark, 3, 9, "fam", "col", "some text").orderBy("row_key").collect()
+    assert [bytes(r.row_key).hex().upper() for r in got] == [f"{i:08X}" for i in range(3, 10)]
+    assert {(r.family, r.qualifier, bytes(r.value)) for r in got} == {("fam", "col", b"some text")}
 
 
 def test_bucketed_merge_shuffles_only_changes(spark, data_dir, tmp_path):

@@ -100,8 +100,8 @@ def test_codec_round_trip(spark):
     assert hexes[1][0] == "000003e8"
     dec = enc.select(decode_int_be("k").alias("a"), decode_long_be("v").alias("b"))
     assert rows_of(dec) == rows_of(df)
-    maha = spark.createDataFrame([(b"Maha",)], "v binary").select(decode_long_be("v")).collect()[0][0]
-    assert maha is None
+    short = spark.createDataFrame([(b"four",)], "v binary").select(decode_long_be("v")).collect()[0][0]
+    assert short is None
 
 
 def test_counterparties_within_bound(spark, data_dir):

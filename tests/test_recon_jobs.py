@@ -73,3 +73,28 @@ def test_quality_rules_golden(spark):
     df = spark.createDataFrame([(x,) for x in [0, -5, 100, 101, None, 50]], "v long")
     got = [(r.not_zero, r.above) for r in quality_rules(df, "v", 100).collect()]
     assert got == [(False, False), (True, False), (True, False), (True, True), (False, False), (True, False)]
+
+
+def test_reconciliation_does_not_shuffle_by_date(spark, sf_dir):
+    from ledgerwork.operators.recon import reconcile, snapshot_windows
+    from ledgerwork.sources.tables import read_table
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")  # the feeds count as too large to broadcast
+    try:
+        balances, txns = (read_table(spark, sf_dir, f"recon_{t}") for t in ("balances", "txns"))
+        plan = reconcile(balances, txns, snapshot_windows(balances))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "hashpartitioning(value_date" not in plan and "hashpartitioning(_date" not in plan
+
+
+def test_bucketed_table_has_one_file_a_bucket(spark, tmp_path):
+    from ledgerwork.sources.cell_tables import table_name, write_current
+
+    cells = spark.range(5000).selectExpr(
+        "concat('row', id) as row_key", "'f' as family", "'q' as qualifier", "id as version", "'v' as value"
+    )
+    write_current(cells.repartition(8), table_name("files"), str(tmp_path / "table"), buckets=6)
+    assert len(list((tmp_path / "table").glob("part-*.parquet"))) == 6
