@@ -92,7 +92,7 @@ def index_of_cells(cells: DataFrame, qualifier: str) -> DataFrame:
     return build_index(current_cells(cells.where(F.col("qualifier") == qualifier)), qualifier)
 
 
-def rows_matching(index: DataFrame, value: str) -> DataFrame:
+def rows_matching(index: DataFrame, value: str | Column) -> DataFrame:
     """Row keys whose indexed value equals ``value`` exactly."""
     return index.where(F.col("value") == F.lit(value)).select("row_key").distinct()
 

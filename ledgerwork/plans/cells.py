@@ -21,12 +21,13 @@ from ledgerwork.operators.cells import (
     index_of_cells,
     merge_into_current,
     pivot_latest_cells,
+    rows_matching,
     visible_writes,
 )
-from ledgerwork.sources import versioned
-from ledgerwork.sources.cell_tables import table_name, write_current
-from ledgerwork.sources.tables import read_table
-from ledgerwork.sources.workspace import job_path, run_path
+from ledgerwork.sources import fs, versioned
+from ledgerwork.sources.cell_tables import bucket_count, open_current, write_current
+from ledgerwork.sources.tables import read_table, table_path
+from ledgerwork.sources.workspace import job_path, run_path, source_tag, table_root
 
 PERSONAL_QUALIFIERS = ["name", "city", "status", "tier", "birth_year"]  # columns of a person row
 CUTOFF = 1782864000000000  # 2026-07-01 00:00 UTC in epoch microseconds
@@ -81,14 +82,19 @@ def upsert_cells(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> Da
     """Merge the writes from ``cutoff`` on into the table built from earlier writes.
 
     The base table and the merged table are two versions, each stored
-    bucketed by coordinate, so the merge shuffles only the changes.
+    bucketed by coordinate, so the merge shuffles only the changes. The
+    catalog table ``upsert_cells_<source>`` shows the newest merged version.
     """
     log = _log(spark, data_dir).select(*CELL_COLUMNS)
-    root = run_path(spark, "upsert_cells")
-    name = table_name("upsert_cells")
-    base = write_current(current_cells(log.where(F.col("version") < cutoff)), f"{name}_v1", f"{root}/v1")
-    changes = log.where(F.col("version") >= cutoff)
-    return write_current(merge_into_current(base, changes), f"{name}_v2", f"{root}/v2")
+    root = table_root(spark, "upsert_cells", data_dir)
+    name = f"upsert_cells_{source_tag(data_dir)}"
+    buckets = bucket_count(spark, name)
+    earlier = current_cells(log.where(F.col("version") < cutoff))
+    base = write_current(earlier, versioned.claim_version(spark, root), buckets)
+    merged_path = versioned.claim_version(spark, root)
+    merged = write_current(merge_into_current(base, log.where(F.col("version") >= cutoff)), merged_path, buckets)
+    open_current(spark, name, merged_path, buckets)
+    return merged
 
 
 UPSERT_CELLS_SQL = CURRENT_SQL
@@ -98,7 +104,7 @@ def apply_committed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cells from committed transactions and non-transactional writes only."""
     log = _log(spark, data_dir)
     txns = read_table(spark, data_dir, "cell_txns")
-    root = run_path(spark, "apply_committed_cells")
+    root = table_root(spark, "apply_committed_cells", data_dir)
     return spark.read.parquet(versioned.write_version(current_cells(visible_writes(log, txns)), root))
 
 
@@ -111,9 +117,28 @@ QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
 
 
 def build_index_job(spark: SparkSession, data_dir: str, q: str = "email") -> DataFrame:
-    """Secondary index value -> row key for qualifier ``q``, written as its own table."""
-    root = run_path(spark, "build_index")
-    return spark.read.parquet(versioned.write_version(index_of_cells(_log(spark, data_dir), q), root))
+    """Secondary index value -> row key for qualifier ``q``, written as the next version of its table.
+
+    The state of the cell log is noted beside the version, so that lookups can
+    tell whether the index still answers for it.
+    """
+    state = fs.state(spark, table_path(data_dir, "cell_log"))
+    path = versioned.write_version(index_of_cells(_log(spark, data_dir), q), _index_root(spark, data_dir, q))
+    fs.write_text_file(spark, f"{path}/_source", state)
+    return spark.read.parquet(path)
+
+
+def _index_root(spark: SparkSession, data_dir: str, q: str) -> str:
+    return table_root(spark, f"index_{q.encode().hex()}", data_dir)
+
+
+def stored_index(spark: SparkSession, data_dir: str, q: str) -> DataFrame:
+    """The written index of ``q``; built first if there is none or the cell log has changed since."""
+    path = versioned.latest_path(spark, _index_root(spark, data_dir, q))
+    if path and fs.exists(spark, f"{path}/_source"):
+        if fs.read_text_file(spark, f"{path}/_source") == fs.state(spark, table_path(data_dir, "cell_log")):
+            return spark.read.parquet(path)
+    return build_index_job(spark, data_dir, q)
 
 
 def _index_sql(q: str) -> str:
@@ -131,16 +156,17 @@ def index_lookup(
 ) -> DataFrame:
     """Whole current rows whose current ``q`` cell equals ``v`` exactly.
 
-    Without ``v`` the smallest indexed value is sought. The matching keys
-    are found in the index first; only those rows' writes are snapshotted.
+    Without ``v`` the smallest indexed value is sought. The stored index gives
+    the matching row keys. They are written and read back, so Spark knows
+    their size and, where they are few, finds their cells without a shuffle
+    of the log.
     """
-    log = _log(spark, data_dir)
-    index = index_of_cells(log, q)
+    index = stored_index(spark, data_dir, q)
     if v is None:
         v = index.agg(F.min("value")).scalar()
-    value = v if isinstance(v, Column) else F.lit(v)
-    keys = index.where(F.col("value") == value).select("row_key").distinct()
-    return current_cells(cells_of_rows(log, keys))
+    path = run_path(spark, "index_lookup")
+    rows_matching(index, v).write.parquet(path)
+    return current_cells(cells_of_rows(_log(spark, data_dir), spark.read.parquet(path)))
 
 
 INDEX_LOOKUP_SQL = f"""
@@ -164,26 +190,26 @@ def indexed_upsert(
     published by one commit.
     """
     log = _log(spark, data_dir).select(*CELL_COLUMNS)
-    root = run_path(spark, "indexed_upsert")
-    table_root, index_root = f"{root}/table", f"{root}/index"
-    name = table_name("indexed_upsert")
+    root = table_root(spark, f"indexed_upsert_{q.encode().hex()}", data_dir)
+    table_versions, index_root = f"{root}/table", f"{root}/index"
+    name = f"indexed_upsert_{q.encode().hex()}_{source_tag(data_dir)}"
+    buckets = bucket_count(spark, name)
 
-    base_path = versioned.version_path(table_root, 1)
-    base = write_current(current_cells(log.where(F.col("version") < cutoff)), f"{name}_v1", base_path)
+    base_path = versioned.claim_version(spark, table_versions)
+    base = write_current(current_cells(log.where(F.col("version") < cutoff)), base_path, buckets)
     base_index_path = versioned.write_version(build_index(base, q), index_root)
     versioned.commit(spark, root, {"table": base_path, "index": base_index_path})
 
     changes = log.where(F.col("version") >= cutoff)
-    merged_path = versioned.version_path(table_root, 2)
-    merged = write_current(merge_into_current(base, changes), f"{name}_v2", merged_path)
+    merged_path = versioned.claim_version(spark, table_versions)
+    merged = write_current(merge_into_current(base, changes), merged_path, buckets)
     touched = changes.where(F.col("qualifier") == q).select("row_key").distinct()
     kept = spark.read.parquet(base_index_path).join(touched, "row_key", "left_anti")
     fresh = build_index(cells_of_rows(merged.where(F.col("qualifier") == q), touched), q)
     new_index_path = versioned.write_version(kept.unionByName(fresh.select(*kept.columns)), index_root)
     versioned.commit(spark, root, {"table": merged_path, "index": new_index_path})
-    return spark.read.parquet(versioned.latest_commit(spark, root)["index"]).select(
-        "qualifier", "value", "row_key"
-    )
+    open_current(spark, name, merged_path, buckets)
+    return spark.read.parquet(new_index_path).select("qualifier", "value", "row_key")
 
 
 INDEXED_UPSERT_SQL = BUILD_INDEX_SQL
@@ -259,19 +285,19 @@ WHERE a.version IS NULL OR a.version <> b.version
 """
 
 
-def stage_cells(cells: DataFrame, path: str, files: int | None = None) -> None:
-    """Write cells as load-ready files: disjoint, ordered row-key ranges, sorted inside.
+def stage_cells(cells: DataFrame, path: str, files: int | None = None, split_rows: bool = False) -> None:
+    """Write cells as load-ready files: disjoint, ordered key ranges, sorted inside.
 
     Range partitioning samples the keys to cut ``files`` balanced ranges
     (default: one per ~256 MB of input); each partition becomes one file
-    sorted by coordinate, newest version first. A row key is never split
-    over two files, so one very large row stays in one file.
+    sorted by coordinate, newest version first. A row key stays in one file,
+    unless ``split_rows`` lets a very large row span several.
     """
     from ledgerwork.operators.sizing import partitions_for
 
     n = files or partitions_for(cells)
     (
-        cells.repartitionByRange(n, "row_key")
+        cells.repartitionByRange(n, *([*COORDINATE, F.col("version").desc()] if split_rows else ["row_key"]))
         .sortWithinPartitions("row_key", "family", "qualifier", F.col("version").desc())
         .write.mode("errorifexists")
         .parquet(path)
@@ -280,8 +306,6 @@ def stage_cells(cells: DataFrame, path: str, files: int | None = None) -> None:
 
 def create_empty_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet table folder with ``schema`` unless one is already there."""
-    from ledgerwork.sources import fs
-
     if not fs.exists(spark, f"{path}/_SUCCESS"):
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
@@ -296,7 +320,7 @@ def bulk_load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the cell log, bulk-load it into an empty table twice, read current cells."""
     root = run_path(spark, "bulk_load_cells")
     staged, table = f"{root}/staged", f"{root}/table"
-    stage_cells(_log(spark, data_dir).select(*CELL_COLUMNS), staged)
+    stage_cells(_log(spark, data_dir).select(*CELL_COLUMNS), staged, split_rows=True)
     create_empty_table(spark, table, CELL_SCHEMA)
     bulk_load(spark, staged, table)
     bulk_load(spark, staged, table)
@@ -335,8 +359,6 @@ def create_cell_table(
     families = sorted(
         r[0] for r in _log(spark, data_dir).select("family").distinct().collect()
     )
-    from ledgerwork.sources import fs
-
     rows = []
     for table, kind, cols, part in [
         (name, "cells", CELL_SCHEMA, "family"),

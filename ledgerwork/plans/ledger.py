@@ -23,7 +23,7 @@ from ledgerwork.operators.ledger import (
 from ledgerwork.operators.sketches import distinct_count_by
 from ledgerwork.sources import fs, versioned
 from ledgerwork.sources.tables import read_table
-from ledgerwork.sources.workspace import job_path
+from ledgerwork.sources.workspace import table_root
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ def transfer_books_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     balances are written as its next version; the audit (deltas must total
     zero) is written beside that version and logged.
     """
-    root = job_path(spark, "tables", "balances")
+    root = table_root(spark, "balances", data_dir)
     if not versioned.versions(spark, root):
         versioned.write_version(spark.createDataFrame([], BALANCE_SCHEMA), root)
     result = books(_transfers(spark, data_dir), read_table(spark, data_dir, "balance_cells"))
@@ -184,8 +184,9 @@ def transfer_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
     self-transfer nets 0). One row per account that goes below zero: the
     opening, the sequence point and transfer after which it first does, the
     lowest balance, and how many of its transfers leave it below zero.
-    Running sums come from a distributed sort, so a clearing account in a
-    large share of the transfers is summed by many tasks.
+    The opening balance is the first row of an account's running sum, which
+    comes from a distributed sort: a clearing account in a large share of
+    the transfers is summed by many tasks, and no join gathers it after.
     """
     from ledgerwork.operators.ordering import with_running_sum_in_group
 
@@ -199,21 +200,22 @@ def transfer_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.col("to_acct").alias("acct"), F.col("amount").alias("change")),
         )),
     ).groupBy("acct", "end_seq", "txn_id").agg(F.sum("change").alias("change"))
-    running = with_running_sum_in_group(moves, ["acct"], ["end_seq", "txn_id"], "change", "moved")
-    stored = stored_balances(read_table(spark, data_dir, "balance_cells")).select(
-        "acct", F.col("balance").alias("stored"), F.lit(True).alias("has_cell")
+    null = F.lit(None).cast("bigint")
+    stored = stored_balances(read_table(spark, data_dir, "balance_cells")).where(F.col("acct").isNotNull())
+    # Null sequence and transfer sort first.
+    first = stored.select(
+        "acct", null.alias("end_seq"), null.alias("txn_id"), F.col("balance").alias("change"), F.lit(True).alias("opens")
     )
-    has_cell = F.coalesce(F.col("has_cell"), F.lit(False))
-    opening = F.when(has_cell, F.col("stored")).otherwise(F.lit(0).cast("bigint"))
-    legs_ = running.join(stored, "acct", "left").where(~has_cell | F.col("stored").isNotNull())
-    legs_ = legs_.withColumn("opening", opening).withColumn("balance", F.col("opening") + F.col("moved"))
-    below = F.col("balance") < 0
-    per_acct = legs_.groupBy("acct").agg(
-        F.max("opening").alias("opening"),
+    rows = first.unionByName(moves.withColumn("opens", F.lit(False)))
+    running = with_running_sum_in_group(rows, ["acct"], ["end_seq", "txn_id"], "change", "balance")
+    below = ~F.col("opens") & (F.col("balance") < 0)
+    per_acct = running.groupBy("acct").agg(
+        F.coalesce(F.max(F.when(F.col("opens"), F.col("change"))), F.lit(0)).cast("bigint").alias("opening"),
+        F.count_if(F.col("opens") & F.col("change").isNull()).alias("_unreadable"),
         F.min(F.when(below, F.struct("end_seq", "txn_id"))).alias("_first"),
-        F.min("balance").cast("bigint").alias("lowest_balance"),
+        F.min(F.when(~F.col("opens"), F.col("balance"))).cast("bigint").alias("lowest_balance"),
         F.count_if(below).alias("transfers_below_zero"),
-    )
+    ).where(F.col("_unreadable") == 0)
     return per_acct.where(F.col("transfers_below_zero") > 0).select(
         "acct",
         "opening",

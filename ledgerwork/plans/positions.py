@@ -30,7 +30,7 @@ from ledgerwork.plans.cells import stage_cells
 from ledgerwork.sources import fs, versioned
 from ledgerwork.sources.csv import read_csv
 from ledgerwork.sources.tables import read_table
-from ledgerwork.sources.workspace import job_path, run_path
+from ledgerwork.sources.workspace import run_path, table_root
 
 _INT64 = "regexp_full_match({c}, '[+-]?[0-9]+')"
 
@@ -263,7 +263,7 @@ WHERE prev_file_date IS NOT NULL
 
 def position_upsert(spark: SparkSession, data_dir: str, sep: str = "") -> DataFrame:
     """Upsert rows under ``acct_key + sep + posn`` field by field; written as a new version."""
-    root = run_path(spark, "position_upsert")
+    root = table_root(spark, "position_upsert", data_dir)
     return spark.read.parquet(versioned.write_version(upsert_by_key(_positions(spark, data_dir), sep), root))
 
 
@@ -289,8 +289,7 @@ def per_account_export(
     replaces the previous one for readers, without rewriting it in place.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    root = job_path(spark, "per_account_export", "positions")
-    path = versioned.version_path(root, versioned.next_version(spark, root))
+    path = versioned.claim_version(spark, table_root(spark, "per_account_export", data_dir))
     write_per_account(_positions(spark, data_dir), path, n)
     return read_per_account(spark, path)
 

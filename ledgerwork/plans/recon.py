@@ -17,8 +17,9 @@ from ledgerwork.operators.recon import (
     snapshot_windows,
     window_before,
 )
+from ledgerwork.sources import versioned
 from ledgerwork.sources.tables import read_table
-from ledgerwork.sources.workspace import run_path
+from ledgerwork.sources.workspace import run_path, table_root
 
 RECON_SCHEMA = (
     "acct_id bigint, opening bigint, txn_total bigint, expected bigint, closing bigint, "
@@ -40,14 +41,15 @@ def cash_reconciliation(spark: SparkSession, data_dir: str, as_of: str = "2026-0
     """Reconcile every account for one business date and store the results."""
     balances, txns = _feeds(spark, data_dir)
     recon = reconcile(balances, txns, window_before(balances, as_of))
-    return store_results(recon, run_path(spark, "reconciliation"))
+    root = table_root(spark, f"cash_reconciliation_{as_of}", data_dir)
+    return store_results(recon, versioned.claim_version(spark, root))
 
 
 def reconcile_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every snapshot date against the one before it, in one job, and store."""
     balances, txns = _feeds(spark, data_dir)
     recon = reconcile(balances, txns, snapshot_windows(balances))
-    return store_results(recon, run_path(spark, "reconciliation"))
+    return store_results(recon, versioned.claim_version(spark, table_root(spark, "reconciliation", data_dir)))
 
 
 def recon_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,51 +3,62 @@
 A current cell table (one row per coordinate) is written with
 ``bucketBy(n, row_key, family, qualifier)``. Joins and aggregations on the
 coordinate then read it without a shuffle, so merging a batch of changes
-into it moves only the changes. Tables are registered in the session
-catalog under a name and a location; a location written earlier is
-registered again with the same bucket layout.
+into it moves only the changes. A table has one name in the catalog, which
+always shows its newest version.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwork.operators.cells import CELL_COLUMNS, CELL_SCHEMA, COORDINATE
 
 
-def table_name(prefix: str) -> str:
-    """A fresh catalog name for one table version."""
-    return f"{re.sub(r'[^0-9a-zA-Z_]', '_', prefix)}_{uuid.uuid4().hex[:12]}"
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Buckets of the table ``name``; for a new one ``spark.sql.shuffle.partitions``.
+
+    With fewer buckets than that, Spark would shuffle a bucketed side again.
+    """
+    if spark.catalog.tableExists(name):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        return int(details.where(F.col("col_name") == "Num Buckets").first()["data_type"])
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_current(current: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
-    """Write a current cell table bucketed and sorted by coordinate; return it as a table.
+def write_current(current: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write a current cell table bucketed and sorted by coordinate; return it read back.
 
-    ``buckets`` belongs to the table, whatever its size, and defaults to
-    ``spark.sql.shuffle.partitions``: with fewer, Spark would shuffle a
-    bucketed side again. The rows are dealt out by bucket before the write, so
-    each bucket is one file.
+    The rows are dealt out by bucket before the write, so each bucket is one
+    file. Spark writes buckets only through its catalog: the entry made for
+    that is dropped again, which leaves the files in place.
     """
-    n = buckets or int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = current.sparkSession
+    entry = f"cells_{uuid.uuid4().hex}"
     (
         current.select(*CELL_COLUMNS)
-        .repartition(n, *COORDINATE)
-        .write.bucketBy(n, *COORDINATE)
+        .repartition(buckets, *COORDINATE)
+        .write.bucketBy(buckets, *COORDINATE)
         .sortBy(*COORDINATE)
         .format("parquet")
         .option("path", path)
         .mode("errorifexists")
-        .saveAsTable(name)
+        .saveAsTable(entry)
     )
-    return current.sparkSession.table(name)
+    written = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")
+    return written
 
 
 def open_current(spark: SparkSession, name: str, path: str, buckets: int) -> DataFrame:
-    """The bucketed table at ``path``, registering it under ``name`` if needed."""
-    if not spark.catalog.tableExists(name):
+    """Let the catalog table ``name`` show the bucketed cell table at ``path``; return it."""
+    if spark.catalog.tableExists(name):
+        if bucket_count(spark, name) != buckets:
+            raise ValueError(f"{name} has {bucket_count(spark, name)} buckets, not {buckets}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
         coord = ", ".join(COORDINATE)
         spark.sql(
             f"CREATE TABLE {name} ({CELL_SCHEMA}) USING parquet "

@@ -3,6 +3,7 @@ cluster storage Spark can reach (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +53,30 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"could not commit {path}")
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if there is one already."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p.getParent())
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
+def state(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of change of a file or table folder.
+
+    Any write by Spark changes the folder's time; object stores keep none, so
+    there a change shows by size and number of files.
+    """
+    fs, p = _fs_and_path(spark, path)
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)

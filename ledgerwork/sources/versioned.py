@@ -32,17 +32,22 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
-def next_version(spark: SparkSession, root: str) -> int:
-    taken = [
-        int(n[1:]) for n in fs.list_names(spark, root) if n.startswith(_PREFIX) and n[1:].isdigit()
-    ]
-    return (max(taken) + 1) if taken else 1
+def claim_version(spark: SparkSession, root: str) -> str:
+    """Reserve the next version of the table at ``root`` for one writer; return its path.
+
+    The reservation is a file that only one writer can create, so runs at the
+    same time write to different versions.
+    """
+    names = [n.removeprefix(_PREFIX) for n in fs.list_names(spark, root) + fs.list_names(spark, f"{root}/_claims")]
+    version = max((int(n) for n in names if n.isdigit()), default=0) + 1
+    while not fs.create_new(spark, f"{root}/_claims/{version:08d}"):
+        version += 1
+    return version_path(root, version)
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; return its path."""
-    spark = df.sparkSession
-    path = version_path(root, next_version(spark, root))
+    path = claim_version(df.sparkSession, root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,6 +10,7 @@ error, because a machine-local folder would lose data with its executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -47,6 +48,16 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace_root(spark), _SUBDIR, *parts])
 
 
+def source_tag(source: str) -> str:
+    """A short name for a source folder or table, the same in every run."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def table_root(spark: SparkSession, table: str, source: str) -> str:
+    """The lasting folder of the versions of ``table`` made from ``source``."""
+    return job_path(spark, "tables", table, source_tag(source))
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used folder for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

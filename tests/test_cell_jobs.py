@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ledgerwork.operators.cells import (
     merge_cells,
 )
 from ledgerwork.plans import cells
+from ledgerwork.sources.workspace import source_tag
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
 CASES = [
@@ -109,19 +112,63 @@ def test_range_cells_golden(spark):
 
 def test_bucketed_merge_shuffles_only_changes(spark, data_dir, tmp_path):
     from ledgerwork.operators.cells import merge_into_current
-    from ledgerwork.sources.cell_tables import open_current, table_name, write_current
+    from ledgerwork.sources.cell_tables import open_current, write_current
 
     log = spark.read.parquet(f"{data_dir}/cell_log.parquet").select("row_key", "family", "qualifier", "version", "value")
     base = current_cells(log.where(F.col("version") < cells.CUTOFF))
     changes = log.where(F.col("version") >= cells.CUTOFF)
-    name = table_name("merge_test")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = write_current(base, name, str(tmp_path / "base"), buckets=buckets)
+    table = write_current(base, str(tmp_path / "base"), buckets)
     merged = merge_into_current(table, changes)
     want = merge_cells(base, changes)
     assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
-    # Registering the same location again keeps the bucket layout.
-    again = open_current(spark, table_name("merge_again"), str(tmp_path / "base"), buckets)
+    # A name in the catalog shows the same rows, and keeps the bucket layout.
+    again = open_current(spark, f"merge_{uuid.uuid4().hex}", str(tmp_path / "base"), buckets)
     assert again.count() == table.count()
+    plan = merge_into_current(again, changes)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("job", [cells.upsert_cells, cells.indexed_upsert])
+def test_second_upsert_adds_versions_and_no_catalog_entry(spark, sf_dir, job):
+    first = job(spark, sf_dir)
+    before, rows = {t.name for t in spark.catalog.listTables()}, sorted(rows_of(first))
+    second = job(spark, sf_dir)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert sorted(rows_of(second)) == sorted(rows_of(first)) == rows
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
+def test_upsert_shows_under_one_name(spark, sf_dir):
+    merged = cells.upsert_cells(spark, sf_dir)
+    shown = spark.table(f"upsert_cells_{source_tag(sf_dir)}")
+    assert sorted(shown.inputFiles()) == sorted(merged.inputFiles())
+
+
+def test_lookup_follows_the_log_and_does_not_shuffle_it(spark, tmp_path):
+    path = str(tmp_path / "cell_log.parquet")
+
+    def write(mode: str, *rows: tuple) -> None:
+        schema = "row_key string, family string, qualifier string, version bigint, value string"
+        spark.createDataFrame(list(rows), schema).write.mode(mode).parquet(path)
+
+    write("error", ("r1", "f", "email", 1, "a"), ("r1", "f", "city", 1, "x"), ("r2", "f", "email", 1, "b"))
+    found = cells.index_lookup(spark, str(tmp_path), v="a")
+    assert {r.row_key for r in found.collect()} == {"r1"} and found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    write("append", ("r3", "f", "email", 1, "a"), ("r1", "f", "email", 2, "c"))
+    assert {r.row_key for r in cells.index_lookup(spark, str(tmp_path), v="a").collect()} == {"r3"}
+
+
+def test_staging_splits_a_very_large_row(spark, tmp_path):
+    log = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', concat('row', id)) as row_key", "'f' as family", "'q' as qualifier",
+        "id as version", "'v' as value",
+    )
+    cells.stage_cells(log, str(tmp_path / "staged"), files=9, split_rows=True)
+    staged = spark.read.parquet(str(tmp_path / "staged")).where("row_key = 'hot'")
+    per_file = staged.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in per_file) == 3000 and max(r["count"] for r in per_file) < 2000

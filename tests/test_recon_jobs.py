@@ -91,10 +91,10 @@ def test_reconciliation_does_not_shuffle_by_date(spark, sf_dir):
 
 
 def test_bucketed_table_has_one_file_a_bucket(spark, tmp_path):
-    from ledgerwork.sources.cell_tables import table_name, write_current
+    from ledgerwork.sources.cell_tables import write_current
 
     cells = spark.range(5000).selectExpr(
         "concat('row', id) as row_key", "'f' as family", "'q' as qualifier", "id as version", "'v' as value"
     )
-    write_current(cells.repartition(8), table_name("files"), str(tmp_path / "table"), buckets=6)
+    write_current(cells.repartition(8), str(tmp_path / "table"), buckets=6)
     assert len(list((tmp_path / "table").glob("part-*.parquet"))) == 6

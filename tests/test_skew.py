@@ -122,3 +122,11 @@ def test_distinct_counts_with_hot_group(spark):
             assert abs(got[g] - len(vs)) <= 0.05 * len(vs)
         else:
             assert got[g] == len(vs)
+
+
+def test_overdrafts_do_not_gather_an_account_after_its_running_sum(skew_conf, sf_dir):
+    from ledgerwork.plans.ledger import transfer_overdrafts
+
+    plan = transfer_overdrafts(skew_conf, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "partial_min" in plan
