@@ -2,38 +2,37 @@
 
 Each micro-batch is reduced to a small partial result (token counts, cell
 winners, per-account deltas) and written to a fresh attempt folder
-``<table>/batch_id=<n>/attempt=<id>``. Spark replays a batch with the same
+``batches/batch_id=<n>/attempt=<id>``. Spark replays a batch with the same
 id and the same input after a failure, so every complete attempt of a batch
 holds the same rows; readers take exactly one complete attempt per batch
 id, which makes replays harmless without deleting anything. The checkpoint
 folder records source progress, so a restart resumes after the last
-committed batch. Readers fold the batch partials with the same associative
-rule the batches used (sum, or max for newest-wins), which is the table's
-current state.
+committed batch. After each run the partials of the new batches are folded
+into the table's last state with the same associative rule the batches used
+(sum, or max for newest-wins), and the result is published as the table's
+next version: a plain Parquet folder that any reader can use.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwork.sources import fs
-from ledgerwork.sources.workspace import job_path
+from ledgerwork.sources import fs, versioned
+from ledgerwork.sources.workspace import job_path, source_tag
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Folder layout of incremental tables; a new layout starts new state.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one streaming job over one source (state survives restarts)."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return job_path(spark, "streams", LAYOUT, job, tag)
+    return job_path(spark, "streams", LAYOUT, job, source_tag(source))
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,25 +45,23 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def run_to_table(
+def run_batches(
     stream: DataFrame,
     reduce_batch: Callable[[DataFrame], DataFrame],
     home: str,
     name: str | None = None,
     rocksdb_state: bool = False,
-) -> str:
-    """Run ``stream`` until the available input is consumed; return the table folder.
+) -> None:
+    """Run ``stream`` until the available input is consumed.
 
     ``reduce_batch`` turns one micro-batch into its partial result.
     ``rocksdb_state`` keeps streaming state (such as de-duplication keys) in
     RocksDB, which spills to local disk and checkpoints incrementally,
     instead of executor memory; the setting is applied to this query only.
     """
-    table = f"{home}/table"
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        reduce_batch(batch).write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt={attempt}")
+        reduce_batch(batch).write.mode("errorifexists").parquet(f"{home}/batches/batch_id={batch_id}/attempt={attempt}")
 
     writer = stream.writeStream
     if name:
@@ -88,64 +85,43 @@ def run_to_table(
             else:
                 spark.conf.set(key, before)
     query.awaitTermination()
-    return table
 
 
-def committed_attempts(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """``(batch_id, folder)``: one complete attempt per batch id (the first in name order)."""
+def committed_attempts(spark: SparkSession, home: str, first: int = 0) -> list[tuple[int, str]]:
+    """``(batch_id, folder)`` from batch ``first`` on: one complete attempt per batch id (the first in name order)."""
     found = []
-    for batch in fs.list_names(spark, table):
-        if not batch.startswith("batch_id="):
+    for name in fs.list_names(spark, f"{home}/batches"):
+        batch = int(name.removeprefix("batch_id="))
+        if batch < first:
             continue
-        for attempt in fs.list_names(spark, f"{table}/{batch}"):
-            folder = f"{table}/{batch}/{attempt}"
-            if attempt.startswith("attempt=") and fs.exists(spark, f"{folder}/_SUCCESS"):
-                found.append((int(batch.split("=", 1)[1]), folder))
+        for attempt in fs.list_names(spark, f"{home}/batches/{name}"):
+            folder = f"{home}/batches/{name}/{attempt}"
+            if fs.exists(spark, f"{folder}/_SUCCESS"):
+                found.append((batch, folder))
                 break
     return sorted(found)
 
 
-def latest_base(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """The newest complete compacted state: ``(last batch it covers, folder)``."""
-    best: tuple[int, str | None] = (-1, None)
-    for name in fs.list_names(spark, f"{table}/_base"):
-        if not name.startswith("upto="):
-            continue
-        folder = f"{table}/_base/{name}"
-        upto = int(name.split("=", 1)[1].split("-", 1)[0])
-        if upto > best[0] and fs.exists(spark, f"{folder}/_SUCCESS"):
-            best = (upto, folder)
-    return best
-
-
-def read_folded(
-    spark: SparkSession,
-    table: str,
-    schema: str,
-    fold: Callable[[DataFrame], DataFrame],
-    compact_after: int = 64,
-) -> DataFrame:
-    """Current state of an incremental table: ``fold`` over its base and newer batches.
+def published(spark: SparkSession, home: str) -> tuple[str | None, int]:
+    """The folder of the table's newest version, and the first batch that is not in it."""
+    newest = versioned.latest_commit(spark, home)
+    return (newest["table"], int(newest["next_batch"])) if newest else (None, 0)
+
+
+def publish(spark: SparkSession, home: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold the batches since the newest version into it, publish the next version and return it.
 
     ``fold`` must map partials to partials of the same schema and be
-    associative (sums, newest-wins), so folding a folded base again changes
-    nothing. When ``compact_after`` or more batches lie beyond the base, the
-    folded state is written as a new base; older folders are left in place
-    and simply no longer read.
+    associative (sums, newest-wins). Without new batches the newest version
+    stands. Older versions and batches are left in place and no longer read.
     """
-    upto, base = latest_base(spark, table)
-    newer = [(b, p) for b, p in committed_attempts(spark, table) if b > upto]
-    parts = []
-    if base is not None:
-        parts.append(spark.read.schema(schema).parquet(base))
-    if newer:
-        parts.append(spark.read.schema(schema).parquet(*[p for _, p in newer]))
-    if not parts:
-        return fold(spark.createDataFrame([], schema))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    state = fold(rows)
-    if len(newer) >= compact_after:
-        folder = f"{table}/_base/upto={newer[-1][0]:012d}-{uuid.uuid4().hex[:8]}"
-        state.write.mode("errorifexists").parquet(folder)
-        return fold(spark.read.schema(schema).parquet(folder))
-    return state
+    table, first = published(spark, home)
+    newer = committed_attempts(spark, home, first)
+    if newer or table is None:
+        folders = [folder for _, folder in newer] + ([table] if table else [])
+        reader = spark.read.schema(schema)
+        parts = reader.parquet(*folders) if folders else spark.createDataFrame([], schema)
+        table = versioned.write_version(fold(parts), f"{home}/table")
+        following = newer[-1][0] + 1 if newer else first
+        versioned.commit(spark, home, {"table": table, "next_batch": str(following)})
+    return spark.read.schema(schema).parquet(table)

@@ -1,5 +1,5 @@
 """Streaming jobs. Each consumes its source table as a file stream and
-returns the incremental table's current state; once the whole source has
+publishes the table's current state as its next version; once the whole source has
 been consumed that state equals the batch job's result."""
 
 from __future__ import annotations
@@ -15,10 +15,7 @@ from ledgerwork.operators.positions import position_cells
 from ledgerwork.operators.text import count_matching, line_field, word_counts
 from ledgerwork.plans.positions import DATED_CELL_SCHEMA, current_position_cells
 from ledgerwork.sources.tables import table_path
-from ledgerwork.streaming.batches import read_folded, read_stream, run_to_table, stream_home
-
-
-COMPACT_AFTER = 64  # batches beyond the last compacted state before a new one is written
+from ledgerwork.streaming.batches import publish, read_stream, run_batches, stream_home
 
 
 def _run(
@@ -27,11 +24,13 @@ def _run(
     table: str,
     job: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
+    schema: str,
+    fold: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     max_files: int | None = None,
     stateful: bool = False,
-) -> str:
-    """Stream ``table`` through ``prepare`` and ``reduce_batch``; return the table folder.
+) -> DataFrame:
+    """Stream ``table`` through ``prepare`` and ``reduce_batch``, and publish the folded state.
 
     ``stateful`` marks a ``prepare`` that keeps streaming state (such as
     de-duplication), which then lives in RocksDB.
@@ -41,7 +40,8 @@ def _run(
     if prepare is not None:
         stream = prepare(stream)
     home = stream_home(spark, job, source)
-    return run_to_table(stream, reduce_batch, home, rocksdb_state=stateful)
+    run_batches(stream, reduce_batch, home, rocksdb_state=stateful)
+    return publish(spark, home, schema, fold)
 
 
 def _sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -56,8 +56,10 @@ def _sum_by(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFra
 
 def word_count_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running token counts over the violation lines stream."""
-    table = _run(spark, data_dir, "violation_lines", "word_count_stream", word_counts, max_files=max_files)
-    return read_folded(spark, table, "word string, count bigint", _sum_by(["word"], ["count"]), COMPACT_AFTER)
+    return _run(
+        spark, data_dir, "violation_lines", "word_count_stream", word_counts,
+        "word string, count bigint", _sum_by(["word"], ["count"]), max_files=max_files,
+    )
 
 
 def rating_histogram_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -66,28 +68,29 @@ def rating_histogram_stream(spark: SparkSession, data_dir: str, max_files: int |
     def reduce(batch: DataFrame) -> DataFrame:
         return line_field(batch, "\t", 2, "rating").groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
 
-    table = _run(spark, data_dir, "rating_lines", "rating_histogram_stream", reduce, max_files=max_files)
-    return read_folded(spark, table, "rating string, count bigint", _sum_by(["rating"], ["count"]), COMPACT_AFTER)
+    return _run(
+        spark, data_dir, "rating_lines", "rating_histogram_stream", reduce,
+        "rating string, count bigint", _sum_by(["rating"], ["count"]), max_files=max_files,
+    )
 
 
 def line_match_stream(
     spark: SparkSession, data_dir: str, needle: str = "some", max_files: int | None = None
 ) -> DataFrame:
     """Running count of violation lines containing ``needle`` and of all lines."""
-    table = _run(
+    return _run(
         spark, data_dir, "violation_lines", f"line_match_stream_{needle.encode().hex()}",
-        lambda b: count_matching(b, needle), max_files=max_files,
+        lambda b: count_matching(b, needle),
+        "matches bigint, lines bigint", _sum_by([], ["matches", "lines"]), max_files=max_files,
     )
-    return read_folded(spark, table, "matches bigint, lines bigint", _sum_by([], ["matches", "lines"]), COMPACT_AFTER)
 
 
 def cell_snapshot_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Current cell table maintained from the cell log stream (newest write wins)."""
-    table = _run(
+    return _run(
         spark, data_dir, "cell_log", "cell_snapshot_stream",
-        lambda b: current_cells(b.select(*CELL_COLUMNS)), max_files=max_files,
+        lambda b: current_cells(b.select(*CELL_COLUMNS)), CELL_SCHEMA, current_cells, max_files=max_files,
     )
-    return read_folded(spark, table, CELL_SCHEMA, current_cells, COMPACT_AFTER)
 
 
 def position_stream_upsert(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -96,8 +99,10 @@ def position_stream_upsert(spark: SparkSession, data_dir: str, max_files: int |
     def reduce(batch: DataFrame) -> DataFrame:
         return current_position_cells(position_cells(batch, ["file_date", "line_no"]))
 
-    table = _run(spark, data_dir, "positions", "position_stream_upsert", reduce, max_files=max_files)
-    return read_folded(spark, table, DATED_CELL_SCHEMA, current_position_cells, COMPACT_AFTER)
+    return _run(
+        spark, data_dir, "positions", "position_stream_upsert", reduce,
+        DATED_CELL_SCHEMA, current_position_cells, max_files=max_files,
+    )
 
 
 def recon_txn_stream_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -117,10 +122,11 @@ def recon_txn_stream_totals(spark: SparkSession, data_dir: str, max_files: int |
             F.count_if(F.col("amount").isNull()).alias("null_amounts"),
         )
 
-    table = _run(spark, data_dir, "recon_txns", "recon_txn_stream_totals", reduce, prepare, max_files, stateful=True)
     schema = "acct_id bigint, value_date date, txns bigint, total bigint, null_amounts bigint"
     fold = _sum_by(["acct_id", "value_date"], ["txns", "total", "null_amounts"])
-    return read_folded(spark, table, schema, fold, COMPACT_AFTER)
+    return _run(
+        spark, data_dir, "recon_txns", "recon_txn_stream_totals", reduce, schema, fold, prepare, max_files, stateful=True
+    )
 
 
 def transfer_balance_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -134,8 +140,10 @@ def transfer_balance_stream(spark: SparkSession, data_dir: str, max_files: int |
         moves = legs(batch.where(F.col("status") == "committed"))
         return moves.groupBy("acct").agg(F.sum("change").cast("bigint").alias("delta"))
 
-    table = _run(spark, data_dir, "transfers", "transfer_balance_stream", reduce, prepare, max_files, stateful=True)
-    return read_folded(spark, table, "acct bigint, delta bigint", _sum_by(["acct"], ["delta"]), COMPACT_AFTER)
+    return _run(
+        spark, data_dir, "transfers", "transfer_balance_stream", reduce,
+        "acct bigint, delta bigint", _sum_by(["acct"], ["delta"]), prepare, max_files, stateful=True,
+    )
 
 
 def index_stream(
@@ -152,8 +160,8 @@ def index_stream(
     def prepare(stream: DataFrame) -> DataFrame:
         return stream.where(F.col("qualifier") == q)
 
-    table = _run(
+    cells = _run(
         spark, data_dir, "cell_log", f"index_stream_{q.encode().hex()}",
-        lambda b: current_cells(b.select(*CELL_COLUMNS)), prepare, max_files,
+        lambda b: current_cells(b.select(*CELL_COLUMNS)), CELL_SCHEMA, current_cells, prepare, max_files,
     )
-    return build_index(read_folded(spark, table, CELL_SCHEMA, current_cells, COMPACT_AFTER), q)
+    return build_index(cells, q)

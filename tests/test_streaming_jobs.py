@@ -33,10 +33,15 @@ TABLES = {
     "recon_txn_stream_totals": "recon_txns",
     "cell_snapshot_stream": "cell_log",
     "word_count_stream": "violation_lines",
+    "rating_histogram_stream": "rating_lines",
+    "line_match_stream": "violation_lines",
+    "position_stream_upsert": "positions",
+    "index_stream": "cell_log",
 }
+NAMES = {"line_match_stream": f"line_match_stream_{b'some'.hex()}", "index_stream": f"index_stream_{b'email'.hex()}"}
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in TABLES], ids=lambda c: getattr(c, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_restart_and_replay(spark, sf_dir, tmp_path, job, sql):
     table = TABLES[job.__name__]
     src = spark.read.parquet(f"{sf_dir}/{table}.parquet")
@@ -51,7 +56,7 @@ def test_stream_restart_and_replay(spark, sf_dir, tmp_path, job, sql):
     from ledgerwork.streaming.batches import stream_home
     from ledgerwork.sources.tables import table_path
 
-    home = stream_home(spark, job.__name__, table_path(str(tmp_path), table)).replace("file:", "")
+    home = stream_home(spark, NAMES.get(job.__name__, job.__name__), table_path(str(tmp_path), table)).replace("file:", "")
     commits = sorted(int(n) for n in os.listdir(f"{home}/checkpoint/commits") if n.isdigit())
     assert len(commits) >= 4
     os.remove(f"{home}/checkpoint/commits/{commits[-1]}")
@@ -62,13 +67,13 @@ def test_stream_restart_and_replay(spark, sf_dir, tmp_path, job, sql):
     assert_same_rows(result, sf_dir, sql)
 
 
-def test_compaction_keeps_state(spark, sf_dir, tmp_path):
+def test_each_run_publishes_the_whole_state(spark, sf_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    from ledgerwork.streaming.batches import latest_base, read_folded, read_stream, run_to_table
+    from ledgerwork.streaming.batches import publish, published, read_stream, run_batches
 
     src = spark.read.parquet(f"{sf_dir}/transfers.parquet")
-    folder = str(tmp_path / "in")
+    folder, home = str(tmp_path / "in"), str(tmp_path / "home")
     src.repartition(6).write.parquet(folder)
 
     def reduce(batch):
@@ -77,14 +82,17 @@ def test_compaction_keeps_state(spark, sf_dir, tmp_path):
     def fold(parts):
         return parts.groupBy("from_acct").agg(F.sum("n").cast("bigint").alias("n"))
 
-    home = str(tmp_path / "home")
-    table = run_to_table(read_stream(spark, folder, 1), reduce, home)
-    want = sorted(rows_of(fold(src.groupBy("from_acct").agg(F.count(F.lit(1)).alias("n")))))
-    first = sorted(rows_of(read_folded(spark, table, "from_acct bigint, n bigint", fold, compact_after=3)))
-    assert first == want and latest_base(spark, table)[0] >= 0
+    def run():
+        run_batches(read_stream(spark, folder, 1), reduce, home)
+        publish(spark, home, "from_acct bigint, n bigint", fold)
+        return published(spark, home)
+
+    first, batches = run()
+    assert batches == 6
+    assert sorted(rows_of(spark.read.parquet(first))) == sorted(rows_of(reduce(src)))
+    assert run() == (first, batches)  # nothing new: the version stands
     extra = src.where("txn_id <= 100")
-    extra.write.mode("append").parquet(folder)
-    run_to_table(read_stream(spark, folder, 1), reduce, home)
-    more = src.unionByName(extra)
-    want2 = sorted(rows_of(fold(more.groupBy("from_acct").agg(F.count(F.lit(1)).alias("n")))))
-    assert sorted(rows_of(read_folded(spark, table, "from_acct bigint, n bigint", fold, compact_after=3))) == want2
+    extra.coalesce(1).write.mode("append").parquet(folder)
+    second, _ = run()
+    assert second != first
+    assert sorted(rows_of(spark.read.parquet(second))) == sorted(rows_of(reduce(src.unionByName(extra))))
