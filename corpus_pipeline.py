@@ -19,15 +19,24 @@ from ledgerwork.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents with text in a recognised language; those without a letter go."""
-    found = language.identify(docs, language.reference_excerpts(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    # Columns go by their place, so that none clashes with the prediction's.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    text = plain.columns[docs.columns.index("text")]
+    found = language.identify(plain, language.reference_excerpts(docs), keep=tuple(plain.columns), text=text)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id and its text become one; those without an id stay.
+    """
     groups = simhash.near_duplicates(docs, words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "pipeline_kept")
+    found = docs.join(kept, "doc_id", "left_semi")
+    if not kept.where("count > 1").isEmpty():
+        found = found.dropDuplicates(["doc_id", "text"])
+    return found.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +48,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the calibrated mix of sources, languages and topics samples."""
+    """Keep the documents that the calibrated mix of sources, languages and topics samples.
+
+    The draw goes by the id, so documents without one all stay.
+    """
     sampled = mixing.mix(docs, jobs.mix_columns(), jobs.MIX_POWERS).where("sampled").select("doc_id").distinct()
-    return docs.join(sampled, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(sampled, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,15 +73,16 @@ def _replacement() -> str:
             )
     card = _same_format("substring(_value, 2, length(_value) - 2)")
     tail = f"""concat(substring(_value, 1, 1), {card})"""
+    longer = "repeat('0', attempt div 8)"
     last = f"pmod({_check_sum('_value')} - ({_check_sum(f'concat({tail}, 0)')}), 10)"
     return f"""case
-        when _value like '%@%' then concat({_same_format("regexp_extract(_value, '^[^@]+', 0)")}, '@',
+        when _value like '%@%' then concat({_same_format("concat(regexp_extract(_value, '^[^@]+', 0), repeat('a', attempt div 2))")}, '@',
             {_same_format("regexp_extract(_value, '@(.*)[.][^.]+$', 1)")}, regexp_extract(_value, '[.][^.]+$', 0))
         {' '.join(names)}
         when _value rlike '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then
             concat_ws('.', transform(sequence(0, 3), (x, i) -> cast({_digit('i')} % 254 + 1 as string)))
-        when _value rlike '^[+]' then concat(regexp_extract(_value, '^[+][0-9]', 0), {_same_format('substring(_value, 3)')})
-        when _value rlike '^[(]|^[0-9]{{3}}-[0-9]{{2}}-' then {_same_format('_value')}
+        when _value rlike '^[+]' then concat(regexp_extract(_value, '^[+][0-9]', 0), {_same_format(f'concat(substring(_value, 3), {longer})')})
+        when _value rlike '^[(]|^[0-9]{{3}}-[0-9]{{2}}-' then {_same_format(f'concat(_value, {longer})')}
         else concat({tail}, cast({last} as string)) end"""
 
 
@@ -93,7 +94,11 @@ def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` of every distinct ``value``; no two share one, and none is a real value."""
+    """``value, surrogate`` of every distinct ``value``; no two share one, and none is a real value.
+
+    Where a format has hardly a free value left, such as one-letter mail
+    addresses, repeated draws make the surrogate longer.
+    """
     drawn = stored(_with_surrogates(entities.withColumn("attempt", F.lit(0)), key), "surrogates")
     while True:
         shared = drawn.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("keeper"))

@@ -70,14 +70,14 @@ def _spanning(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
 def _compare(axes: np.ndarray, cosine: float, eps: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row].as_py()  # noqa: B023
-                ids = [np.frombuffer(get(f"ids_{s}"), "<i8") for s in "ab"]
-                weights = [np.frombuffer(get(f"weights_{s}"), "<i8") for s in "ab"]
-                units = [np.frombuffer(get(f"vectors_{s}"), "<f8").reshape(len(i), -1) for s, i in zip("ab", ids, strict=True)]
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
+                ids = [np.frombuffer(row[f"ids_{s}"], "<i8") for s in "ab"]
+                weights = [np.frombuffer(row[f"weights_{s}"], "<i8") for s in "ab"]
+                units = [np.frombuffer(row[f"vectors_{s}"], "<f8").reshape(len(i), -1) for s, i in zip("ab", ids, strict=True)]
                 places = [u @ axes for u in units]
                 found: list = []
-                same = get("a") == get("b")
+                same = row["a"] == row["b"]
                 _links(tuple(units), tuple(places), tuple(slice(0, len(i)) for i in ids), same, eps, cosine, found)
                 if not found:
                     continue
@@ -106,12 +106,13 @@ def linked_vectors(
     (smallest id reachable) and ``kept`` (the row is that smallest one).
     Equal vectors are compared once and counted as often as they occur.
     Vectors that are null, zero, or hold null or non-finite components, and
-    rows without a label, have no links; nor have vectors of different
+    rows without a label or an id, have no links; nor have vectors of different
     lengths. ``sample`` bounds the vectors that choose the ``axes``; they
     decide what is compared in vain, never the result.
     """
     rows = vectors.select(F.col(id).alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
-    good = rows.where(usable("v") & F.col("label").isNotNull())
+    compared = usable("v") & F.col("label").isNotNull() & F.col("id").isNotNull()
+    good = rows.where(compared)
     classes = stored(
         good.groupBy("label", "v").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "links_classes"
     )
@@ -170,7 +171,7 @@ def linked_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
     linked = good.join(named, (F.col("label") == F.col("_label")) & (F.col("v") == F.col("_v"))).select("id", "links", "component")
-    rest = rows.where(~(usable("v") & F.col("label").isNotNull())).select(
+    rest = rows.where(~compared).select(
         "id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component")
     )
     return linked.unionByName(rest).select(

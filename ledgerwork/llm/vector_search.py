@@ -100,12 +100,17 @@ class Router:
         hidden = np.maximum(x / self.scale @ self.weights[0] + self.weights[1], 0)
         return self._softmax(hidden @ self.weights[2] + self.weights[3])
 
-    def routes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``row, partition`` for every partition a query must visit."""
+    def routes(self, x: np.ndarray, held: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``row, partition`` for every partition a query must visit.
+
+        ``held`` counts the vectors of each partition; visits go on until they
+        have met ``k`` vectors besides the query.
+        """
         chance = self.probabilities(x)
         order = np.argsort(-chance, axis=1)
-        sorted_chance = np.take_along_axis(chance, order, 1)
-        row, place = np.nonzero(np.cumsum(sorted_chance, 1) - sorted_chance <= self.reach)
+        sorted_chance, met = np.take_along_axis(chance, order, 1), held[order]
+        likely = np.cumsum(sorted_chance, 1) - sorted_chance <= self.reach
+        row, place = np.nonzero(likely | (np.cumsum(met, 1) - met <= k))
         return row, order[row, place]
 
 
@@ -147,38 +152,49 @@ def nearest(
     id; fewer rows than ``k`` where there are fewer. The partitions are learned
     from at most ``sample`` vectors; every vector is indexed. ``recall`` is the
     share of the sample's neighbours that the visited partitions must hold.
-    Vectors that are null, zero, or hold null or non-finite components take no
-    part; shorter vectors count as filled up with zeros.
+    Vectors that are null, zero, or hold null or non-finite components, and rows
+    without an id, take no part; repeated rows count once; shorter vectors
+    count as filled up with zeros.
     """
-    rows = vectors.where(usable(vector)).select(F.col(id).alias("id"), F.col(vector).alias("v"), queries.alias("asks"))
+    rows = vectors.where(usable(vector) & F.col(id).isNotNull()).select(
+        F.col(id).cast("long").alias("id"), F.col(vector).alias("v"), F.coalesce(queries, F.lit(False)).alias("asks")
+    ).distinct()
     width = rows.agg(F.max(F.size("v"))).first()[0] or 1
     router = Router(bounded_sample(rows, "v", "id", sample, width), parts, k, recall)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(parts: np.ndarray, ids: pa.Array, x: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts.astype("int32")), ids, pa.array(list(x), pa.list_(pa.float64()))], ["part", "id", "vector"]
+        )
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             x = matrix(batch.column("v"), width)
-            asks = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False).astype(bool))
-            query, part = router.routes(x[asks]) if len(asks) else (asks, asks)
-            row = np.concatenate([np.arange(len(x)), asks[query]])
-            parts = np.concatenate([router.probabilities(x).argmax(1), part]).astype("int32")
-            is_query = np.arange(len(row)) >= len(x)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(is_query), pa.array(parts), batch.column("id").take(pa.array(row)), pa.array(list(x[row]), pa.list_(pa.float64()))],
-                ["is_query", "part", "id", "vector"],
-            )
-
-    routed = stored(
-        rows.select("id", "v", F.coalesce("asks", F.lit(False)).alias("asks")).mapInArrow(
-            route, "is_query boolean, part int, id long, vector array<double>"
-        ),
-        "search_routes",
+            yield packed(router.probabilities(x).argmax(1), batch.column("id"), x)
+
+    schema = "part int, id long, vector array<double>"
+    placed = rows.select("id", "v").mapInArrow(place, schema)
+    index = stored(in_blocks(placed, ["part"], [], width, block), "search_index").select(
+        "part", F.shiftright("block", 32).alias("task"), "ids", "vectors"
     )
-    index = in_blocks(routed.where("not is_query").drop("is_query"), ["part"], [], width, block)
-    asked = in_blocks(routed.where("is_query").drop("is_query"), ["part"], [], width, block // 8)
-    pairs = index.select("part", "ids", "vectors").join(
-        asked.select("part", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")), "part"
+    # One row for each partition, with the tasks that its blocks came from.
+    contents = index.groupBy("part").agg(F.sum(F.octet_length("ids") / 8).alias("n"), F.collect_set("task").alias("tasks"))
+    held = np.zeros(router.parts)
+    for row in contents.select("part", "n").collect():
+        held[row["part"]] = row["n"]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            x = matrix(batch.column("v"), width)
+            query, part = router.routes(x, held, k)
+            yield packed(part, batch.column("id").take(pa.array(query)), x[query])
+
+    asked = in_blocks(rows.where("asks").select("id", "v").mapInArrow(route, schema), ["part"], [], width, block // 8)
+    # Queries go to each task's share of a partition, so one partition is searched by many tasks.
+    sent = asked.join(F.broadcast(contents), "part").select(
+        "part", F.explode("tasks").alias("task"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")
     )
-    found = pairs.mapInArrow(_best(k), "query_id long, id long, score double")
+    found = index.join(sent, ["part", "task"]).mapInArrow(_best(k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id), "score"

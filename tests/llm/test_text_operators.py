@@ -202,6 +202,13 @@ def test_surrogates_keep_kind_and_identity(spark, docs, nothing):
     assert surrogates.with_surrogates(nothing, "k").collect() == []
 
 
+def test_surrogates_grow_where_their_format_is_used_up(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    every = spark.createDataFrame([(f"{a}@{b}.example",) for a in letters for b in letters], "value string")
+    found = surrogates.distinct_surrogates(every, "k").toPandas()
+    assert len(found) == found.surrogate.nunique() == 26 * 26 and not set(found.surrogate) & set(found.value)
+
+
 def test_surrogates_never_collide(spark):
     values = spark.range(400).select(F.format_string("%03d-%02d-%04d", F.col("id") % 4, F.col("id") % 10, F.col("id")).alias("value"))
     few = values.unionByName(spark.range(3000).select(F.format_string("Mr. A%s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value")))

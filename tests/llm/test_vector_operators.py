@@ -25,6 +25,7 @@ ODD = [
     (9003, [1.0] * 15 + [float("nan")], 1, None, None),
     (9004, [1.0] * 15 + [None], 1, None, None),
     (9005, [1.0, 2.0], 1, None, None),
+    (None, [1.0] * 16, 1, None, None),
 ]
 
 
@@ -47,6 +48,7 @@ def test_links_equal_brute_force(vectors):
             break
         component = new
     found = {r.vec_id: r for r in vector_links.linked_vectors(vectors, block=100).collect()}
+    assert found[None].component_id is None
     assert len(found) == len(rows) + len(ODD)
     for i in range(len(rows)):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links[i].sum(), component[i], component[i] == i)
@@ -73,4 +75,16 @@ def test_search_finds_nearly_all_neighbours(vectors):
         assert order == sorted(order)
         hits.append(len(set(best) & set(got.vec_id)) / 10)
     assert len(hits) == len(range(0, len(rows), 20)) and np.mean(hits) >= 0.9
+    assert not found.vec_id.isna().any()
     assert vector_search.nearest(vectors.limit(0), F.lit(True)).collect() == []
+
+
+def test_every_query_gets_all_it_can(spark):
+    random = np.random.default_rng(5)
+    x = np.concatenate([random.normal(size=(400, 8)) * 0.1 + 3, random.normal(size=(6, 8)) * 0.1 - 3])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.lit(True), k=20, parts=4, recall=0.5).toPandas()
+    assert (found.groupby("query_id").vec_id.nunique() == 20).all() and len(found) == 20 * len(rows)
+    few = vector_search.nearest(table.where("vec_id < 5"), F.lit(True), k=20).toPandas()
+    assert len(few) == 5 * 4
