@@ -115,43 +115,60 @@ class Router:
 
 
 def _best(k: int):
-    """The ``k`` best of a block of vectors for each of a block of queries."""
+    """The ``k`` best vectors for each of a block of queries; blocks of vectors that follow each other add up."""
+
+    def compare(queries: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        scores = np.where(queries[:, None] == ids, -np.inf, q @ x.T)
+        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(q), -np.inf)
+        # Matrix products round by position; what may tie is computed again, alike for equal vectors.
+        margin = 1e-9 * np.maximum(np.abs(np.where(np.isfinite(least), least, 0)), 1e-3)
+        i, j = np.nonzero((scores >= (least - margin)[:, None]) & (scores > -np.inf))
+        parts = len(i) // 65536 + 1
+        exact = [(q[a] * x[b]).sum(1) for a, b in zip(np.array_split(i, parts), np.array_split(j, parts), strict=True)]
+        return i, ids[j], np.concatenate(exact)
+
+    def first(i: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((ids, -score, i))
+        place = np.arange(len(i)) - np.searchsorted(i[order], i[order])
+        order = order[place < k]
+        return i[order], ids[order], score[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, best = np.zeros(0, "<i8"), (np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0))
+
+        def result() -> pa.RecordBatch:
+            i, ids, score = best
+            return pa.RecordBatch.from_arrays([pa.array(queries[i]), pa.array(ids), pa.array(score)], ["query_id", "id", "score"])
+
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, queries = (np.frombuffer(batch.column(c)[row].as_py(), "<i8") for c in ("ids", "q_ids"))
+                ids, asked = (np.frombuffer(batch.column(c)[row].as_py(), "<i8") for c in ("ids", "q_ids"))
                 x, q = (
                     np.frombuffer(batch.column(c)[row].as_py(), "<f8").reshape(len(i), -1)
-                    for c, i in (("vectors", ids), ("q_vectors", queries))
-                )
-                scores = np.where(queries[:, None] == ids, -np.inf, q @ x.T)
-                least = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(q), -np.inf)
-                # Matrix products round by position; what may tie is computed again, alike for equal vectors.
-                margin = 1e-9 * np.maximum(np.abs(np.where(np.isfinite(least), least, 0)), 1e-3)
-                i, j = np.nonzero((scores >= (least - margin)[:, None]) & (scores > -np.inf))
-                exact = np.concatenate([(q[a] * x[b]).sum(1) for a, b in zip(
-                    np.array_split(i, len(i) // 65536 + 1), np.array_split(j, len(i) // 65536 + 1), strict=True)])
-                order = np.lexsort((ids[j], -exact, i))
-                i, j, exact = i[order], j[order], exact[order]
-                keep = np.arange(len(i)) - np.searchsorted(i, i) < k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(queries[i[keep]]), pa.array(ids[j[keep]]), pa.array(exact[keep])], ["query_id", "id", "score"]
+                    for c, i in (("vectors", ids), ("q_vectors", asked))
                 )
+                found = compare(asked, q, ids, x)
+                if np.array_equal(asked, queries):
+                    found = tuple(np.concatenate(pair) for pair in zip(best, found, strict=True))
+                else:
+                    yield result()
+                queries, best = asked, first(*found)
+        yield result()
 
     return run
 
 
 def nearest(
     vectors: DataFrame, queries: Column, k: int = 20, parts: int = 16, recall: float = 0.97, sample: int = 4096,
-    block: int = 4096, id: str = "vec_id", vector: str = "embedding",
+    block: int = 4096, share: int = 32768, id: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of largest inner product for every row that ``queries`` selects, itself excluded.
 
     Returns ``query_id, rank, id, score``, nearest first, ties to the smaller
     id; fewer rows than ``k`` where there are fewer. The partitions are learned
     from at most ``sample`` vectors; every vector is indexed. ``recall`` is the
-    share of the sample's neighbours that the visited partitions must hold.
+    share of the sample's neighbours that the visited partitions must hold. A
+    partition is searched in shares of about ``share`` vectors, each by a task.
     Vectors that are null, zero, or hold null or non-finite components, and rows
     without an id, take no part; repeated rows count once; shorter vectors
     count as filled up with zeros.
@@ -174,14 +191,12 @@ def nearest(
 
     schema = "part int, id long, vector array<double>"
     placed = rows.select("id", "v").mapInArrow(place, schema)
-    index = stored(in_blocks(placed, ["part"], [], width, block), "search_index").select(
-        "part", F.shiftright("block", 32).alias("task"), "ids", "vectors"
-    )
-    # One row for each partition, with the tasks that its blocks came from.
-    contents = index.groupBy("part").agg(F.sum(F.octet_length("ids") / 8).alias("n"), F.collect_set("task").alias("tasks"))
-    held = np.zeros(router.parts)
-    for row in contents.select("part", "n").collect():
-        held[row["part"]] = row["n"]
+    index = stored(in_blocks(placed, ["part"], [], width, block), "search_index")
+    held = np.zeros(router.parts, "int64")
+    # One row for each partition.
+    for row in index.groupBy("part").agg(F.sum(F.octet_length("ids")).alias("bytes")).collect():
+        held[row["part"]] = row["bytes"] // 8
+    shares = F.element_at(F.lit([int(n) // share + 1 for n in held]), F.col("part") + 1)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -190,11 +205,12 @@ def nearest(
             yield packed(part, batch.column("id").take(pa.array(query)), x[query])
 
     asked = in_blocks(rows.where("asks").select("id", "v").mapInArrow(route, schema), ["part"], [], width, block // 8)
-    # Queries go to each task's share of a partition, so one partition is searched by many tasks.
-    sent = asked.join(F.broadcast(contents), "part").select(
-        "part", F.explode("tasks").alias("task"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")
+    sent = asked.select(
+        "part", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")
     )
-    found = index.join(sent, ["part", "task"]).mapInArrow(_best(k), "query_id long, id long, score double")
+    shared = index.select("part", F.pmod(F.hash("block"), shares).alias("share"), "ids", "vectors")
+    # A merge join brings all of a share's vectors to one block of queries after the other.
+    found = sent.join(shared.hint("merge"), ["part", "share"]).mapInArrow(_best(k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id), "score"
