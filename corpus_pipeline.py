@@ -52,7 +52,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The draw goes by the id, so documents without one all stay.
     """
-    sampled = mixing.mix(docs, jobs.mix_columns(), jobs.MIX_POWERS).where("sampled").select("doc_id").distinct()
+    found = mixing.mix(docs, jobs.mix_columns(), jobs.MIX_POWERS, share=jobs.MIX_SHARE)
+    sampled = found.where("sampled").select("doc_id").distinct()
     return docs.join(sampled, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

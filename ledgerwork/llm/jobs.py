@@ -12,6 +12,8 @@ from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
 MIX_POWERS = {"source": 0.9, "lang": 0.9, "topic": 0.95}
+# The mix keeps at least this share of all tokens, however scarce some source, language or topic is.
+MIX_SHARE = 0.8
 
 
 def _in_test_fold(id: str = "doc_id") -> Column:
@@ -57,7 +59,7 @@ def mix_columns() -> dict[str, Column]:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated sampling of the documents towards more even sources, languages and topics."""
-    return mixing.mix(read_table(spark, data_dir, "documents"), mix_columns(), MIX_POWERS)
+    return mixing.mix(read_table(spark, data_dir, "documents"), mix_columns(), MIX_POWERS, share=MIX_SHARE)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

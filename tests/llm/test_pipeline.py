@@ -65,6 +65,12 @@ def test_mix_keeps_whole_rows(spark, docs):
     assert {4, 5, None} <= set(ids(found))
 
 
+def test_a_scarce_source_leaves_the_mix_of_the_others(spark):
+    rows = [(i, "word " * 2000, "en", f"s{i % 2}") for i in range(3000)] + [(3000, "one small text", "en", "new")]
+    found = ids(pipeline.mixed(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ""))
+    assert found[3000] == 1 and abs(len(found) / len(rows) - 0.8) < 0.04
+
+
 def test_packing_stage_takes_every_row(spark, docs):
     starts = pipeline.packed(spark, docs, "").where("start = 0")
     assert ids(starts) == ids(docs)
