@@ -82,7 +82,7 @@ def _shared(rows: DataFrame, name: str) -> DataFrame:
     order = ["key", "id", "at"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), "i8")
+        held = least = most = np.zeros((3, 0), "i8")  # least, most: rows with the known key's first and last id
         known, first = None, True  # known: a key already seen with two ids; first: no key has ended yet
 
         def out(columns: np.ndarray, state: int) -> pa.RecordBatch:
@@ -100,20 +100,22 @@ def _shared(rows: DataFrame, name: str) -> DataFrame:
             ends = np.append(starts[1:], len(key))
             several = (id[starts] != id[ends - 1]) | (key[starts] == known if known is not None else False)
             if first and several[0]:
-                yield out(held[:, :1], 2)  # shows the partition before that this key is shared
+                yield out(held[:, [0, ends[0] - 1]], 2)  # two ids show the partition before that this key is shared
             if first and not several[0] and len(starts) > 1:
                 yield out(held[:, : ends[0]], 1)
             if len(starts) > 1 or several[0]:
                 first = False
             if several.any():
                 yield out(held[:, np.repeat(several, ends - starts)], 0)
+            if several[-1]:
+                least = least if key[-1] == known else held[:, starts[-1] : starts[-1] + 1]
+                most = held[:, -1:]
             known = key[-1] if several[-1] else None
-            last = held[:, -1:]
             held = held[:, len(key) :] if several[-1] else held[:, starts[-1] :]
         if held.shape[1]:
             yield out(held, 1)
         elif known is not None:
-            yield out(last, 2)
+            yield out(np.concatenate([least, most], axis=1), 2)
 
     dealt = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(*order)
     found = stored(dealt.mapInArrow(compare, "key long, id long, at long, state int"), name)

@@ -168,6 +168,14 @@ def test_repeated_passages_equal_brute_force(docs, nothing):
     assert repeats.repeated_passages(nothing).collect() == []
 
 
+@pytest.mark.parametrize("often", [1, 2])
+def test_repeats_of_one_document_may_fill_several_partitions(spark, often):
+    # Key 5 occurs 4000 times in document `often` and once in the other one.
+    rows = [(5, often, at) for at in range(4000)] + [(5, 3 - often, 0), (6, 1, 1), (6, 1, 2)]
+    found = repeats._shared(spark.createDataFrame(rows, "key long, id long, at long"), "test_repeats").collect()
+    assert sorted(map(tuple, found)) == sorted((id, at) for key, id, at in rows if key == 5)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs, nothing):
     rows = [(i, f"text {i}" if i % 3 else f"copy {i % 60}") for i in range(3000)] + [(i, "hot") for i in range(3000, 4500)]
     found = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 16).toPandas()
