@@ -18,11 +18,17 @@ from ledgerwork.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents with text in a recognised language; those without a letter go."""
+    """Keep the documents with text in a recognised language; those without a letter go.
+
+    Where no document has a label to learn from, every text with a letter stays.
+    """
+    sample = language.reference_excerpts(docs)
+    if not sample:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Columns go by their place, so that none clashes with the prediction's.
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     text = plain.columns[docs.columns.index("text")]
-    found = language.identify(plain, language.reference_excerpts(docs), keep=tuple(plain.columns), text=text)
+    found = language.identify(plain, sample, keep=tuple(plain.columns), text=text)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(plain.columns).toDF(*docs.columns)
 
 

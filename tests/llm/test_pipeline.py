@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -45,6 +46,12 @@ def test_language_stage_drops_texts_without_letters(spark, docs):
     assert {r.lang_pred for r in found.collect()} == {"und"}
 
 
+def test_language_stage_keeps_texts_where_nothing_is_labelled(spark, docs):
+    found = pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert found.columns == docs.columns
+    assert ids(found) == Counter([1, 2, 3, 3, 7, 8, None])
+
+
 def test_one_of_each_group_stays(spark, docs):
     found = pipeline.one_of_each(spark, docs, "")
     assert found.columns == docs.columns
