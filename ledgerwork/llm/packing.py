@@ -38,16 +38,16 @@ def _byte_symbols() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoder(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON text; special tokens are ordinary text."""
+    """The byte-level BPE of a ``tokenizers`` JSON text, with its added tokens."""
     spec = json.loads(vocabulary)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     symbols = _byte_symbols()
     ranks = {
         bytes(symbols[c] for c in token): rank
         for token, rank in spec["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _tokenise(path: str, end_id: int):
@@ -57,7 +57,7 @@ def _tokenise(path: str, end_id: int):
         part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [
-                np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+                np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                 for text in batch.column(1).to_pylist()
             ]
             sizes = np.array([len(x) for x in ids], "int64")
@@ -109,7 +109,7 @@ def pack(
 
     ``tokenizer`` is the path of a byte-level BPE in the ``tokenizers`` JSON
     format, readable on every worker. A document's ids are those of its text,
-    followed by ``end_id``; a null text counts as empty. Repeated rows are
+    in which an added token written out is that token, followed by ``end_id``; a null text counts as empty. Repeated rows are
     packed as often as they occur, a null id stays null, other columns are
     ignored, and an empty table gives an empty result. Returns ``id, start,
     length, ids_crc32, doc_tokens, sequence_id, offset``: the piece is ids

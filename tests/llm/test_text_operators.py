@@ -55,7 +55,6 @@ def tokenizer():
 
 def test_packing_is_an_exact_round_trip(docs, nothing, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     want = {i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t in TEXTS.items()}
     pieces = packing.pack(docs, tokenizer, window=64).collect()
     seen = {i: 0 for i in TEXTS}
