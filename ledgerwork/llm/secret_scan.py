@@ -3,8 +3,8 @@
 Besides the assignment, access-key and hexadecimal patterns, long mixed
 strings that follow a sensitive word are candidates. A zstandard compressor
 primed with common identifiers measures how many bytes a candidate adds to
-its surrounding text. Identifiers and repeated values add little; random key
-material cannot be compressed and is reported.
+its surrounding text, other copies of it left out. Identifiers add little;
+random key material cannot be compressed and is reported.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# A sensitive word, then on the same line a long run of key characters.
+# A long run of key characters, and what stands before it: a sensitive word on the same line.
+_LONG = re.compile(r"[A-Za-z0-9+/_-]{14,}={0,2}")
 _SENSITIVE = re.compile(
-    r"(?:auth|bearer|cred|private|session|signature|salt|pwd|[_-]key|key[\x20\"':=])"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})",
+    r"(?:auth|bearer|cred|private|session|signature|salt|pwd|password|passwd|secret|token|api_?key|[_-]key|key[\x20\"':=])"
+    r"[^\n]{0,24}\Z",
     re.IGNORECASE | re.ASCII,
 )
 # Words and identifiers that occur in configuration and code of every kind.
@@ -51,7 +52,12 @@ class _Novelty:
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
 
     def __call__(self, text: str, start: int, end: int, around: int) -> float:
-        context = (text[max(0, start - around) : start] + text[end : end + around]).encode("utf-8", "replace")
+        # Copies are blanked before the surroundings are cut, so that no part of one stays at the edge.
+        core = text[start:end].strip("+/_=-") or text[start:end]
+        size, blank = end - start, " " * len(core)
+        before = text[max(0, start - around - size) : start].replace(core, blank)[-around:]
+        after = text[end : end + around + size].replace(core, blank)[:around]
+        context = (before + after).encode("utf-8", "replace")
         value = text[start:end].encode("utf-8", "replace")
         added = len(self.compressor.compress(context + value)) - len(self.compressor.compress(context))
         return added / len(value)
@@ -63,10 +69,12 @@ def _spans(text: str, novelty: _Novelty, threshold: float, around: int) -> list[
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted((s, e) for s, _, e in spans)
-    for m in _SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        mixed = any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1])
-        if mixed and not any(s < end and start < e for s, e in known):
+    for m in _LONG.finditer(text):
+        start, end = m.span()
+        mixed = end - start >= 16 and any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+        if not mixed or not _SENSITIVE.search(text, max(0, start - 40), start):
+            continue
+        if not any(s < end and start < e for s, e in known):
             if novelty(text, start, end, around) >= threshold:
                 spans.append((start, 3, end))
     return sorted(spans)

@@ -138,6 +138,23 @@ def test_secrets_and_their_surroundings(spark, docs, nothing):
     assert secret_scan.find_secrets(docs).count() == len(TEXTS) and secret_scan.find_secrets(nothing).collect() == []
 
 
+def test_secrets_in_other_notations_and_printed_twice(spark):
+    # Invented credentials.
+    random, other = "q8Zk3vX0pLw7Ty5RbN2m", "Hd4sW9cJx1Ge6UoKf8Va"
+    texts = [
+        f"<password>{random}</password>",
+        f"'secret' => '{random}'",
+        f"token {random}",
+        f"secret session_identifier_1 {random}",
+        f"private_key={random}",
+        f"session {random}, again session {random}",
+        f"token {other} {'and so on ' * 24}token {other}",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact(table).collect()}
+    assert clean == {i: t.replace(random, "[secret]").replace(other, "[secret]") for i, t in enumerate(texts)}
+
+
 def test_mix_meets_its_targets(spark, docs, nothing):
     rows = [(i, "w " * (1 + i % 7), "ab"[i % 5 == 0], "xyz"[i % 3]) for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
