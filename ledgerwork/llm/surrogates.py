@@ -1,15 +1,19 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
 Every entity found (mail and network addresses, phone, card and social
-security numbers, names after a title) is replaced by one made from a keyed
-hash of itself, so it reads the same wherever it occurs. The distinct entities
-of all texts are then compared: where two would get the same surrogate, or one
-would get what is another's real value, the hash is drawn again.
+security numbers, names after a title) is taken apart into parts in a normal
+form: digits only for numbers, given and family names apart. Each part is
+replaced by one made from a keyed hash of itself and put back into the format
+found, so it reads the same wherever and however it is written. The distinct
+parts of all texts are then compared: where two would get the same surrogate,
+or one would get what is another's real value, the hash is drawn again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.llm.common import stored
@@ -35,6 +39,8 @@ SYLLABLES = {
     "latin": "bar cor del fen gar hol jan ker lin mor nel pol ras sel tor vin",
     "cyrillic": "бар вел гор дан зин кал лом мир нор пет рад сав тих фом шел яр",
 }
+# Capitals that stand for each other as initials.
+ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÄÅÇÈÉÊËÍÎÑÓÔÖØÚÜŠŽ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ")
 
 
 def _digit(at: str) -> str:
@@ -58,57 +64,118 @@ def _check_sum(text: str) -> str:
         cast(c as int) * 2 div 10 + cast(c as int) * 2 % 10)), 0L, (s, x) -> s + x)"""
 
 
+def _parts() -> str:
+    """SQL of the parts ``kind, norm, piece`` of an entity ``value``; its pieces joined are the value."""
+    digits = "regexp_replace(value, '[^0-9]', '')"
+    script = r"if(x rlike '\\p{IsCyrillic}', 'cyrillic', 'latin')"
+    words = r"regexp_extract_all(regexp_replace(value, '^[^ ]+', ''), ' ?(?:(?:\\p{Lu}[.])+|[^ .]+)', 0)"
+    initials = r"x rlike '^ ?(\\p{Lu}[.]|\\p{Lu}$)'"
+    last = f"array_max(transform({words}, (x, i) -> if({initials}, -1, i)))"
+    return f"""case
+        when value like '%@%' then array(struct('mail' as kind, lower(value) as norm, value as piece))
+        when value rlike '^({MALE_TITLES}|{FEMALE_TITLES})[. ]' then concat(
+            array(struct('kept' as kind, '' as norm, regexp_extract(value, '^[^ ]+', 0) as piece)),
+            transform({words}, (x, i) -> struct(case
+                when {initials} then 'initials'
+                when x rlike '^ ?\\\\p{{Ll}}' then 'kept'
+                when i = {last} then concat('family ', {script})
+                else concat('given ', if(value rlike '^({MALE_TITLES})[. ]', 'male ', 'female '), {script}) end as kind,
+                lower(trim(x)) as norm, x as piece)))
+        when value rlike '^[0-9]+([.][0-9]+){{3}}$' then array(struct('network' as kind, value as norm, value as piece))
+        when value rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then array(struct('social' as kind, {digits} as norm, value as piece))
+        when value rlike '^[+(]' or length({digits}) < 13 then array(struct('phone' as kind, case
+            when {digits} rlike '^1[0-9]{{10}}$' then substring({digits}, 2)
+            when value like '+%' then concat('+', {digits}) else {digits} end as norm, value as piece))
+        else array(struct('card' as kind, {digits} as norm, value as piece)) end"""
+
+
 def _replacement() -> str:
-    """SQL of an entity's surrogate, by its kind, from its ``_value``, ``_hash`` and ``attempt``."""
+    """SQL of a part's surrogate in normal form, by its ``kind``, from its ``norm``, ``_hash`` and ``attempt``."""
     names = []
-    for kind in ("cyrillic", "latin"):
-        for gender, titles in (("male", MALE_TITLES), ("female", FEMALE_TITLES)):
-            given = "array('" + "', '".join(GIVEN[gender, kind].split()) + "')"
-            parts = "array('" + "', '".join(SYLLABLES[kind].split()) + "')"
-            family = f"initcap(array_join(transform(sequence(0, 2 + attempt div 4), (x, i) -> {parts}[{_digit('i + 3')} % 16]), ''))"
-            test = f"_value rlike '^({titles})[. ]'" + (" and _value rlike '\\\\p{IsCyrillic}$'" if kind == "cyrillic" else "")
-            names.append(
-                f"when {test} then concat(regexp_extract(_value, '^[^ ]+ ', 0), "
-                f"if(_value rlike ' .* ', concat({given}[{_digit('1')} % 16], ' '), ''), {family})"
-            )
-    card = _same_format("substring(_value, 2, length(_value) - 2)")
-    tail = f"""concat(substring(_value, 1, 1), {card})"""
+    for script in ("cyrillic", "latin"):
+        parts = "array('" + "', '".join(SYLLABLES[script].split()) + "')"
+
+        def made(last: str, parts: str = parts) -> str:
+            return f"array_join(transform(sequence(1, {last}), (x, i) -> {parts}[{_digit('i + 3')} % 16]), '')"
+
+        names.append(f"when kind = 'family {script}' then {made('3 + attempt')}")
+        for gender in ("male", "female"):
+            given = "array('" + "', '".join(GIVEN[gender, script].lower().split()) + "')"
+            more = f"if(attempt = 0, '', {made('greatest(attempt, 1)')})"
+            names.append(f"when kind = 'given {gender} {script}' then concat({given}[{_digit('1')} % 16], {more})")
+    tail = f"concat(substring(norm, 1, 1), {_same_format('substring(norm, 2, length(norm) - 2)')})"
     longer = "repeat('0', attempt div 8)"
-    last = f"pmod({_check_sum('_value')} - ({_check_sum(f'concat({tail}, 0)')}), 10)"
+    last = f"pmod({_check_sum('norm')} - ({_check_sum(f'concat({tail}, 0)')}), 10)"
     return f"""case
-        when _value like '%@%' then concat({_same_format("concat(regexp_extract(_value, '^[^@]+', 0), repeat('a', attempt div 2))")}, '@',
-            {_same_format("regexp_extract(_value, '@(.*)[.][^.]+$', 1)")}, regexp_extract(_value, '[.][^.]+$', 0))
+        when kind = 'mail' then concat({_same_format("concat(regexp_extract(norm, '^[^@]+', 0), repeat('a', attempt div 2))")}, '@',
+            {_same_format("regexp_extract(norm, '@(.*)[.][^.]+$', 1)")}, regexp_extract(norm, '[.][^.]+$', 0))
         {' '.join(names)}
-        when _value rlike '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then
+        when kind = 'network' then
             concat_ws('.', transform(sequence(0, 3), (x, i) -> cast({_digit('i')} % 254 + 1 as string)))
-        when _value rlike '^[+]' then concat(regexp_extract(_value, '^[+][0-9]', 0), {_same_format(f'concat(substring(_value, 3), {longer})')})
-        when _value rlike '^[(]|^[0-9]{{3}}-[0-9]{{2}}-' then {_same_format(f'concat(_value, {longer})')}
-        else concat({tail}, cast({last} as string)) end"""
+        when norm like '+%' then concat(substring(norm, 1, 2), {_same_format(f'concat(substring(norm, 3), {longer})')})
+        when kind = 'card' then concat({tail}, cast({last} as string))
+        else {_same_format(f'concat(norm, {longer})')} end"""
+
+
+def _formatted() -> str:
+    """SQL of ``surrogate`` written as ``piece`` is: its letter case, or its separators and a leading 1 outside ``norm``."""
+    digits, size = "regexp_replace(surrogate, '[^0-9]', '')", "length(regexp_replace(norm, '[^0-9]', ''))"
+    extra = f"(length(regexp_replace(piece, '[^0-9]', '')) - {size})"
+    place = f"(length(regexp_replace(substring(piece, 1, i + 1), '[^0-9]', '')) - {extra})"
+    return f"""case
+        when kind = 'mail' then array_join(transform(regexp_extract_all(surrogate, '(?s).', 0),
+            (c, i) -> if(substring(piece, i + 1, 1) between 'A' and 'Z', upper(c), c)), '')
+        when kind = 'network' then surrogate
+        when kind like 'given%' or kind like 'family%' then concat(if(piece like ' %', ' ', ''),
+            if(piece = upper(piece), upper(surrogate), initcap(surrogate)))
+        else concat(array_join(transform(regexp_extract_all(piece, '(?s).', 0), (c, i) ->
+            if(c between '0' and '9' and {place} > 0, substring({digits}, {place}, 1), c)), ''), substring({digits}, {size} + 1)) end"""
+
+
+def _other_initials(piece: str, key: str) -> Column:
+    """``piece`` with each capital moved on in its alphabet by a step that ``key`` sets; different ones stay different."""
+    step = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    moved = [a[n:] + a[:n] for a in ALPHABETS for n in [1 + step % (len(a) - 1)]]
+    return F.translate(piece, "".join(ALPHABETS), "".join(moved))
 
 
-def _with_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    mixed = F.concat_ws("|", F.lit(key), F.lower("value"), F.col("attempt").cast("string"))
+def _with_surrogates(parts: DataFrame, key: str) -> DataFrame:
+    mixed = F.concat_ws("|", F.lit(key), "kind", "norm", F.col("attempt").cast("string"))
     hashed = F.concat(F.sha2(mixed, 256), F.sha2(F.reverse(mixed), 256))
-    ready = entities.select("value", "attempt", F.col("value").alias("_value"), hashed.alias("_hash"))
-    return ready.select("value", "attempt", F.expr(_replacement()).alias("surrogate"))
+    ready = parts.select("kind", "norm", "attempt", hashed.alias("_hash"))
+    return ready.select("kind", "norm", "attempt", F.expr(_replacement()).alias("surrogate"))
+
+
+def _drawn(parts: DataFrame, key: str) -> DataFrame:
+    """``kind, norm, surrogate`` of every distinct part; within a kind no two share one, and none is a real part."""
+    drawn = stored(_with_surrogates(parts.withColumn("attempt", F.lit(0)), key), "surrogates")
+    while True:
+        shared = drawn.groupBy("kind", "surrogate").agg(F.count(F.lit(1)).alias("n"), F.min("norm").alias("keeper"))
+        real = drawn.select("kind", F.col("norm").alias("surrogate"), F.lit(True).alias("real"))
+        clash = shared.join(real, ["kind", "surrogate"], "left").where("n > 1 or real")
+        again = drawn.join(clash, ["kind", "surrogate"]).where("real or norm != keeper").select("kind", "norm", "attempt")
+        again = stored(again.withColumn("attempt", F.col("attempt") + 1), "surrogates_again")
+        if again.isEmpty():
+            return drawn.select("kind", "norm", "surrogate")
+        kept = drawn.join(again, ["kind", "norm"], "left_anti")
+        drawn = stored(kept.unionByName(_with_surrogates(again, key)), "surrogates")
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` of every distinct ``value``; no two share one, and none is a real value.
+    """``value, surrogate`` of every distinct ``value``; only spellings of one entity share parts, and none is a real value.
 
     Where a format has hardly a free value left, such as one-letter mail
     addresses, repeated draws make the surrogate longer.
     """
-    drawn = stored(_with_surrogates(entities.withColumn("attempt", F.lit(0)), key), "surrogates")
-    while True:
-        shared = drawn.groupBy("surrogate").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("keeper"))
-        real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        clash = shared.join(real, "surrogate", "left").where("n > 1 or real").select("surrogate", "keeper", "real")
-        again = drawn.join(clash, "surrogate").where("real or value != keeper").select("value", "attempt")
-        again = stored(again.withColumn("attempt", F.col("attempt") + 1), "surrogates_again")
-        if again.isEmpty():
-            return drawn.select("value", "surrogate")
-        drawn = stored(drawn.join(again, "value", "left_anti").unionByName(_with_surrogates(again, key)), "surrogates")
+    parts = stored(entities.select("value", F.posexplode(F.expr(_parts())).alias("at", "part")).select("value", "at", "part.*"), "surrogates_parts")
+    hidden = parts.where("kind not in ('kept', 'initials')")
+    chosen = _drawn(hidden.select("kind", "norm").distinct(), key)
+    rest = parts.where("kind in ('kept', 'initials')").select(
+        "value", "at", F.when(F.col("kind") == "kept", F.col("piece")).otherwise(_other_initials("piece", key)).alias("new")
+    )
+    new = hidden.join(chosen, ["kind", "norm"]).select("value", "at", F.expr(_formatted()).alias("new")).unionByName(rest)
+    ordered = F.array_sort(F.collect_list(F.struct("at", "new")))
+    return new.groupBy("value").agg(ordered.alias("_new")).select("value", F.array_join("_new.new", "").alias("surrogate"))
 
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -116,8 +183,9 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Surrogates keep an entity's kind and format: separators, length and letter
     case, a card's check sum, a mail address's last domain part, a phone
-    number's leading digit, and a name's title, gender and script. Equal
-    entities get equal surrogates in all texts, different ones different
+    number's leading digit after a plus sign, and a name's title, gender and
+    script. A number in other separators, and a given or family name alone or
+    with others, get equal surrogates in all texts, different ones different
     surrogates. Whoever lacks ``key`` cannot recompute them. Texts without
     personal data, null and empty ones stay as they are; an existing column
     ``n_replaced`` is overwritten.

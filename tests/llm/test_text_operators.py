@@ -226,6 +226,19 @@ def test_surrogates_keep_kind_and_identity(spark, docs, nothing):
     assert surrogates.with_surrogates(nothing, "k").collect() == []
 
 
+def test_surrogates_are_equal_for_other_spellings(spark):
+    # Invented people and numbers.
+    values = ["Mr. John Smith", "Mr. Smith", "Mr Smith", "Mr Jack Smith", "(555) 123-4567", "(555)1234567", "+1 (555) 123 4567"]
+    found = surrogates.distinct_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
+    new = {r.value: r.surrogate for r in found}
+    family = new["Mr Smith"].split()[-1]
+    assert family != "Smith" and new["Mr. Smith"] == f"Mr. {family}"
+    assert new["Mr. John Smith"].endswith(f" {family}") and new["Mr Jack Smith"].endswith(f" {family}")
+    assert new["Mr. John Smith"].split()[1] != new["Mr Jack Smith"].split()[1]
+    digits = {"".join(c for c in new[v] if c.isdigit())[-10:] for v in values[4:]}
+    assert len(digits) == 1 and "5551234567" not in digits and new["+1 (555) 123 4567"].startswith("+1 (")
+
+
 def test_surrogates_grow_where_their_format_is_used_up(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     every = spark.createDataFrame([(f"{a}@{b}.example",) for a in letters for b in letters], "value string")
