@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerwork.llm.common import slices
 
 UNDETERMINED = "und"
-_WIDTH = 64  # symbols of the transition tables: end, unknown letter, gap, and the commonest letters
+_WIDTH = 64  # symbols of the transition tables: end, unknown letter, gap, and letters
+_DIGITS = 16  # where the letters are more than the symbols, so many symbols spell the rarer ones
 _END, _UNKNOWN, _GAP = 0, 1, 2
 _STRETCH = 512
 _SHORT, _OFFSETS = 128, 8  # texts of so many symbols are parsed from so many starting points, to part close languages
@@ -92,24 +93,41 @@ def _automaton(symbols: np.ndarray) -> np.ndarray:
 class _Model:
     def __init__(self, sample: tuple[tuple[str, tuple[str, ...]], ...]):
         letters = Counter(c for _, texts in sample for t in texts for c in t.lower() if c.isalpha())
-        alpha = np.array([chr(i).isalpha() for i in range(1 << 16)])
+        alpha = np.array([chr(i).isalpha() for i in range(0x110000)])
         self.codes = np.where(alpha, _UNKNOWN, _GAP).astype("int32")
-        common = sorted((c for c in letters if ord(c) < 1 << 16), key=lambda c: (-letters[c], c))
-        for code, c in enumerate(common[: _WIDTH - 3], 3):
+        common = sorted(letters, key=lambda c: (-letters[c], c))
+        single = _WIDTH - 3 if len(common) <= _WIDTH - 3 else _WIDTH - 3 - _DIGITS
+        for code, c in enumerate(common[:single], 3):
             self.codes[ord(c)] = code
+        rare = common[single:]
+        for code, c in enumerate(rare, _WIDTH):
+            self.codes[ord(c)] = code
+        places = 1
+        while _DIGITS**places < len(rare):
+            places += 1
+        powers = _DIGITS ** np.arange(places)
+        self.spelt = (np.arange(len(rare))[:, None] // powers % _DIGITS + _WIDTH - _DIGITS).astype("int32")
         self.names = [name for name, _ in sample]
         references = [np.concatenate([x for t in texts for x in (self.symbols(t), [_END])]) for _, texts in sample]
         self.tables = [_automaton(x) for x in references]
         self.weights = np.array([math.log2(len(x) + 1) for x in references])
 
     def symbols(self, text: str) -> np.ndarray:
-        """Letters as codes, in lower case; everything between two letters is one gap."""
-        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-        codes = self.codes[np.minimum(points, 0xFFFF)]
-        for i in np.flatnonzero(points > 0xFFFF):
-            codes[i] = _UNKNOWN if chr(points[i]).isalpha() else _GAP
+        """Letters as codes, in lower case, rare ones as several; everything between two letters is one gap."""
+        codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
+        if not len(codes):
+            return codes
         gap = codes == _GAP
-        return codes[~(gap & np.concatenate([[True], gap[:-1]]))] if len(codes) else codes
+        codes = codes[~(gap & np.concatenate([[True], gap[:-1]]))]
+        rare = codes >= _WIDTH
+        if not rare.any():
+            return codes
+        places = self.spelt.shape[1]
+        sizes = np.where(rare, places, 1)
+        starts = np.cumsum(sizes) - sizes
+        out = np.repeat(codes, sizes)
+        out[starts[rare][:, None] + np.arange(places)] = self.spelt[codes[rare] - _WIDTH]
+        return out
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases each text needs in each language, parsed in stretches of equal length."""

@@ -118,6 +118,19 @@ def test_languages_of_held_out_sentences(spark, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}
 
 
+def test_languages_with_many_letters_stay_apart(spark):
+    # Made-up languages: each draws its words from 400 letters of its own.
+    random = np.random.default_rng(3)
+
+    def text(first: int, size: int) -> str:
+        return "".join(map(chr, random.integers(first, first + 400, size)))
+
+    sample = {"one": (text(0x4E00, 4000),), "two": (text(0x6E00, 4000),)}
+    rows = [(i, text((0x4E00, 0x6E00)[i % 2], 6)) for i in range(60)]
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string"), sample).collect()
+    assert all(r.lang_pred == ("one", "two")[r.doc_id % 2] for r in found)
+
+
 def test_secrets_and_their_surroundings(spark, docs, nothing):
     # Invented credentials.
     key, random = "AKIA" + "Q7" * 8, "q8Zk3vX0pLw7Ty5RbN2m"
