@@ -22,11 +22,26 @@ MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _NETWORK = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
-_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d)?(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+# Without bracket or plus sign: groups of 3, 3 and 4 digits, or a leading 0 and groups that no date has.
+_GROUPED = (
+    r"(?<![\w+-])(?<!\d\.)(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})"
+    r"(?![\w-]|\.\d)"
+)
 _SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 _CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
-_NAME = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-PATTERN = "|".join([_MAIL, _NETWORK, _PHONE, _SOCIAL, _CARD, _NAME])
+_INITIALS = r"(?:(?:\p{Lu}\.)+|\p{Lu}(?= \p{Lu}))"
+_WORD = (
+    rf"(?!(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )\p{{Lu}}(?:[\p{{L}}\p{{M}}]+|(?=['’]\p{{Lu}}))"
+    r"(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+)
+_PARTICLES = r"(?: (?:van|von|der|den|zu|bin|ibn|di|da)(?= ))*"
+# The bound keeps a page of capitalised words from being one name.
+_NAME = (
+    rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.?{_PARTICLES} (?:{_INITIALS} ?){{0,9}}{_WORD}"
+    rf"(?:{_PARTICLES} (?:{_WORD}|{_INITIALS})){{0,9}}"
+)
+PATTERN = "|".join([_MAIL, _NETWORK, _PHONE, _SOCIAL, _CARD, _GROUPED, _NAME])
 
 # Given names by gender and script, and the syllables of made-up family names.
 GIVEN = {
@@ -81,7 +96,7 @@ def _parts() -> str:
                 when i = {last} then concat('family ', {script})
                 else concat('given ', if(value rlike '^({MALE_TITLES})[. ]', 'male ', 'female '), {script}) end as kind,
                 lower(trim(x)) as norm, x as piece)))
-        when value rlike '^[0-9]+([.][0-9]+){{3}}$' then array(struct('network' as kind, value as norm, value as piece))
+        when value rlike '^[0-9]{{1,3}}([.][0-9]{{1,3}}){{3}}$' then array(struct('network' as kind, value as norm, value as piece))
         when value rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then array(struct('social' as kind, {digits} as norm, value as piece))
         when value rlike '^[+(]' or length({digits}) < 13 then array(struct('phone' as kind, case
             when {digits} rlike '^1[0-9]{{10}}$' then substring({digits}, 2)

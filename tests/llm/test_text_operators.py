@@ -252,6 +252,23 @@ def test_surrogates_are_equal_for_other_spellings(spark):
     assert len(digits) == 1 and "5551234567" not in digits and new["+1 (555) 123 4567"].startswith("+1 (")
 
 
+def test_whole_names_and_plain_phone_numbers_are_replaced(spark):
+    # Invented people and numbers.
+    texts = {
+        "Call 555-123-4567 or 1.555.123.4568, not on 01.02.2024.": ("Call ", ", not on 01.02.2024.", 2),
+        "Then Mr John F. Kennedy spoke.": ("Then Mr ", " spoke.", 1),
+        "Then Mrs Ann Mary Brown spoke.": ("Then Mrs ", " spoke.", 1),
+        "Then Ms Smith-Jones, Mr. O'Brien and Herr Ludwig van Beethoven spoke.": ("Then Ms ", " spoke.", 3),
+    }
+    found = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    for r in found:
+        start, end, count = list(texts.values())[r.doc_id]
+        assert r.text.startswith(start) and r.text.endswith(end) and r.n_replaced == count
+    text = " ".join(r.text for r in found)
+    hidden = "123 4567 4568 John F. Kennedy Ann Mary Brown Smith Jones Brien Ludwig Beethoven".split()
+    assert not [x for x in hidden if x in text]
+
+
 def test_surrogates_grow_where_their_format_is_used_up(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     every = spark.createDataFrame([(f"{a}@{b}.example",) for a in letters for b in letters], "value string")
