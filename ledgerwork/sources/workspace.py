@@ -31,9 +31,8 @@ def workspace_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) that all executors can reach"
             )
-        root = tempfile.mkdtemp(prefix="ledgerwork-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwork-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
