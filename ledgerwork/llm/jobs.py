@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, vector_links, vector_search
+from ledgerwork.llm import collocations, language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, vector_links, vector_search
 from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
@@ -95,3 +95,8 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "co
     """All documents with personal data replaced by surrogates made with ``key``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of 2 to 5 words in every language of the documents."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), minimum=100, longest=5, first=2000)
