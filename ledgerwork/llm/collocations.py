@@ -49,7 +49,7 @@ def _stretches(text: bytes) -> Iterator[bytes]:
 
 def _transform(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The symbol before each suffix, suffixes sorted by their first ``depth`` symbols."""
-    rank, span, order = symbols.astype("int64"), 1, np.argsort(symbols)
+    rank, span, order = symbols.astype("int64"), 1, np.argsort(symbols) if depth == 1 else symbols
     while span < depth:
         step = min(span, depth - span)
         later = np.concatenate([rank[step:], np.zeros(step, "int64")])
@@ -72,6 +72,7 @@ def _build(longest: int, size: int):
             nonlocal made
             for lang, (numbers, parts) in waiting.items():
                 symbols = np.concatenate(parts)
+                symbols = symbols[(symbols > 0) | (np.concatenate([[1], symbols[:-1]]) > 0)]
                 row = [made, lang, int((symbols > 0).sum()), b" ".join(numbers), _transform(symbols, longest).tobytes()]
                 kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
@@ -118,7 +119,7 @@ class _Phrases:
             group = np.where(alive, np.cumsum(new) - 1, -1)
             heads, tails = first[new], rest[new]
             self.levels.append((heads, tails, np.bincount(group[alive], minlength=len(heads))))
-            before = hashes[-1][tails] if hashes else np.uint64(len(lang))
+            before = hashes[-1][tails] if hashes else np.zeros(1, "uint64")
             mixed = before * _MIX + names[heads]
             hashes.append((mixed ^ (mixed >> np.uint64(29))) * _MIX)
         self.hashes, self.counts = np.concatenate(hashes), np.concatenate([c for _, _, c in self.levels])
