@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -130,17 +131,17 @@ class _Phrases:
         found, place = np.unique(cell, return_inverse=True)
         return found, np.searchsorted(found, np.arange(bins + 1, dtype="uint64") << np.uint64(_CELL_BITS)), place
 
-    def texts(self, chosen: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
-        """Length, texts and counts of the ``chosen`` phrases, one length after another."""
-        words, start = np.array([w.decode("utf-8", "replace") for w in self.words], object), 0
-        for length, (heads, _, counts) in enumerate(self.levels, 1):
-            at = np.flatnonzero(chosen[start : start + len(heads)])
-            columns, place = [], at
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The texts of the ``chosen`` phrases, in the order of ``hashes``."""
+        words, start, out = np.array([w.decode("utf-8", "replace") for w in self.words], object), 0, []
+        for length, (heads, _, _) in enumerate(self.levels, 1):
+            columns, place = [], np.flatnonzero(chosen[start : start + len(heads)])
             for heads_, tails_, _ in self.levels[length - 1 :: -1]:
                 columns.append(words[heads_[place]])
                 place = tails_[place]
-            yield length, list(map(" ".join, zip(*columns, strict=True))), counts[at]
+            out += map(" ".join, zip(*columns, strict=True))
             start += len(heads)
+        return out
 
 
 def _packed(cells: np.ndarray) -> bytes:
@@ -204,7 +205,7 @@ def _answers(minimum: int):
 
 
 def _frequent(longest: int, bins: int):
-    """``lang, phrase, words, count`` of the phrases that the answers leave in the running."""
+    """``part, lang, phrases, counts`` of the phrases that the answers leave in the running, 16 bins to a part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,12 +217,42 @@ def _frequent(longest: int, bins: int):
                 for a in answers:
                     span = slice(starts[a["bin"]], starts[a["bin"] + 1])
                     alive[span] = np.unpackbits(np.frombuffer(a["frequent"], "u1"), count=span.stop - span.start)
-                for length, texts, counts in phrases.texts(alive[place]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(texts), pa.string()), pa.array(texts, pa.string()),
-                         pa.array(np.full(len(texts), length)), pa.array(counts.astype("int64"))],
-                        ["lang", "phrase", "words", "count"],
-                    )
+                chosen = alive[place]
+                part = (cells[place[chosen]] >> np.uint64(_CELL_BITS + 4)).astype("int64")
+                order = np.argsort(part, kind="stable")
+                found, first = np.unique(part[order], return_index=True)
+                offsets = pa.array([*first, len(order)], pa.int32())
+                texts = pa.array(phrases.texts(chosen), pa.string()).take(pa.array(order))
+                counts = pa.array(phrases.counts[chosen][order].astype("int64"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.array([lang] * len(found), pa.string()), *(pa.ListArray.from_arrays(offsets, v) for v in (texts, counts))],
+                    ["part", "lang", "phrases", "counts"],
+                )
+
+    return run
+
+
+def _summed(minimum: int):
+    """``lang, phrase, count`` over all shards, for the phrases that reach ``minimum``; rows come in the order of their parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, waiting = None, []
+
+        def total() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                sums = pa.concat_tables(waiting).group_by(["lang", "phrase"]).aggregate([("count", "sum")])
+                sums = sums.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"])
+                yield from sums.filter(pc.greater_equal(sums["count"], minimum)).combine_chunks().to_batches()
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch.column(0)[i].as_py() != current:
+                    yield from total()
+                    current, waiting = batch.column(0)[i].as_py(), []
+                phrases, counts = (batch.column(c)[i].values for c in ("phrases", "counts"))
+                langs = pa.repeat(batch.column("lang")[i], len(phrases))
+                waiting.append(pa.table([langs, phrases, counts], ["lang", "phrase", "count"]))
+        yield from total()
 
     return run
 
@@ -231,7 +262,7 @@ def phrase_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases of 1 to ``longest`` words that occur ``minimum`` times in a language, and all its words.
 
-    Returns ``lang, phrase, words, count`` and ``lang, n``. A shard holds about
+    Returns ``lang, phrase, count, words`` and ``lang, n``. A shard holds about
     ``shard`` words; a longer stretch of text without any break is kept whole.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
@@ -248,10 +279,13 @@ def phrase_counts(
     )
     asked = answers.groupBy("shard").agg(F.collect_list(F.struct("bin", "frequent")).alias("answers"))
     found = index.select("shard", "lang", "words", "bwt").join(asked, "shard").mapInArrow(
-        _frequent(longest, bins), "lang string, phrase string, words long, count long"
+        _frequent(longest, bins), "part long, lang string, phrases array<string>, counts array<long>"
+    )
+    summed = found.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
+        _summed(minimum), "lang string, phrase string, count long"
     )
-    summed = found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= minimum)
-    return stored(summed, "phrase_counts"), totals
+    words = F.char_length("phrase") - F.char_length(F.replace("phrase", F.lit(" "))) + 1
+    return stored(summed.withColumn("words", words), "phrase_counts"), totals
 
 
 def collocations(
@@ -275,7 +309,7 @@ def collocations(
     counts, totals = phrase_counts(docs, minimum, longest, shard, text, lang)
     whole = counts.where("words > 1").withColumnRenamed("count", "a")
     cuts = whole.withColumn("k", F.explode(F.expr("sequence(1, words - 1)"))).withColumn(
-        "left", F.expr("substring_index(phrase, ' ', cast(k as int))")
+        "left", F.expr("substring_index(phrase, ' ', k)")
     ).withColumn("right", F.expr("substring(phrase, char_length(left) + 2)"))
     for side, name in (("left", "l"), ("right", "r")):
         parts = counts.select("lang", F.col("phrase").alias(side), F.col("count").alias(name))
@@ -285,7 +319,7 @@ def collocations(
     exact = "cast(cast(1000 as decimal(38, 0)) * a * n div (cast(l as decimal(38, 0)) * r) as long)"
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(F.expr(exact).alias("score"), "k", "l", "r")).alias("cut"))
     # Every phrase is the right extension of its beginning and the left extension of its end.
-    beginning, end = "substring_index(phrase, ' ', cast(words - 1 as int))", "substring(phrase, instr(phrase, ' ') + 1)"
+    beginning, end = "substring_index(phrase, ' ', words - 1)", "substring(phrase, instr(phrase, ' ') + 1)"
     longer = whole.where("words > 2").select("lang", F.explode(F.expr(f"array({beginning}, {end})")).alias("phrase"), "a")
     longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("extended"))
     kept = weakest.join(longer, ["lang", "phrase"], "left").where(

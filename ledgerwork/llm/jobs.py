@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import collocations, language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, vector_links, vector_search
+from ledgerwork.llm import collocations, language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, topics, vector_links, vector_search
 from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
@@ -53,13 +53,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mix_columns() -> dict[str, Column]:
-    return {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.text_form()}
-
-
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated sampling of the documents towards more even sources, languages and topics."""
-    return mixing.mix(read_table(spark, data_dir, "documents"), mix_columns(), MIX_POWERS, share=MIX_SHARE)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
+    named = topics.with_topics(docs, topics.learn_topics(docs), "topic", "words")
+    columns = {name: F.col(name) for name in MIX_POWERS}
+    return mixing.mix(named, columns, MIX_POWERS, F.col("words"), share=MIX_SHARE)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ _WIDTH = 64  # symbols of the transition tables: end, unknown letter, gap, and l
 _DIGITS = 16  # where the letters are more than the symbols, so many symbols spell the rarer ones
 _END, _UNKNOWN, _GAP = 0, 1, 2
 _STRETCH = 512
-_SHORT, _OFFSETS = 128, 8  # texts of so many symbols are parsed from so many starting points, to part close languages
+_OFFSETS = 8  # every text is parsed from so many starting points, to part close languages
 
 
 def reference_excerpts(
@@ -131,8 +131,8 @@ class _Model:
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases each text needs in each language, parsed in stretches of equal length."""
-        owners = [i for i, x in enumerate(texts) for _ in range(_OFFSETS if len(x) <= _SHORT else 1)]
-        texts = [x[k:] for x in texts for k in range(_OFFSETS if len(x) <= _SHORT else 1)]
+        owners = [i for i in range(len(texts)) for _ in range(_OFFSETS)]
+        texts = [x[k:] for x in texts for k in range(_OFFSETS)]
         counts = [-(-len(x) // _STRETCH) for x in texts]
         owner = np.repeat(np.array(owners, int), counts)
         lanes = np.zeros((len(owner), _STRETCH), "int32")

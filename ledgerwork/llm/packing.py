@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerwork.llm.common import slices, stored
 
@@ -50,14 +51,28 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    """The same vocabulary in the slower library, which no run of white space is too long for."""
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(vocabulary: str, text: str) -> list[int]:
+    """The ids of ``text``. A run of about a million blanks or more is beyond the fast encoder's stack."""
+    try:
+        return load_encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def _tokenise(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(path, encoding="utf-8") as file:
-            encoder = load_encoder(file.read())
+            vocabulary = file.read()
         part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [
-                np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                np.array([*token_ids(vocabulary, text or ""), end_id], "<u4")
                 for text in batch.column(1).to_pylist()
             ]
             sizes = np.array([len(x) for x in ids], "int64")

@@ -4,9 +4,9 @@ A 64-bit fingerprint is cut into two halves. Of two fingerprints that differ
 in at most three bits, one half differs in at most one. Each half is
 therefore indexed as it is and once per bit with that bit left out, and an
 equality join on these variants brings every such pair together; the full
-distance is then checked. Halves shared by very many fingerprints would make
-the join quadratic, so their fingerprints look up all fingerprints within
-reach instead: a fixed number of exact lookups each.
+distance is then checked. Variants shared by very many fingerprints would make
+the join quadratic, so these are told apart by deletion variants of the other
+half's two quarters as well, of which again one differs in at most one bit.
 """
 
 from __future__ import annotations
@@ -57,12 +57,14 @@ def fingerprints(docs: DataFrame, words: int = 3, id: str = "doc_id", text: str
     return rows.mapInArrow(run, f"id {kind}, fingerprint long").withColumnRenamed("id", id)
 
 
-def _variants(prints: DataFrame) -> DataFrame:
-    """Every half as it is (side 2) and with each bit left out (side: that bit's value)."""
+def _halves(prints: DataFrame) -> DataFrame:
     halves = prints.select("f", F.explode(F.expr("sequence(0, 1)")).alias("half"))
-    bits = halves.withColumn("v", F.expr("shiftrightunsigned(f, half * 32) & 4294967295L")).withColumn(
-        "bit", F.explode(F.expr("sequence(-1, 31)"))
-    )
+    return halves.withColumn("v", F.expr("shiftrightunsigned(f, half * 32) & 4294967295L"))
+
+
+def _variants(halves: DataFrame) -> DataFrame:
+    """Every half as it is (side 2) and with each bit left out (side: that bit's value)."""
+    bits = halves.withColumn("bit", F.explode(F.expr("sequence(-1, 31)")))
     return bits.select(
         "f",
         F.expr("if(bit < 0, 2, cast(shiftright(v, bit) & 1 as int))").alias("side"),
@@ -73,35 +75,36 @@ def _variants(prints: DataFrame) -> DataFrame:
     )
 
 
+def _divided(rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """``rows`` with ``part``: 0, or for ``busy`` keys each deletion variant of the other half's quarters."""
+    other = F.expr("shiftrightunsigned(f, if(shiftright(key, 40) = 0, 32, 0)) & 4294967295L")
+    marked = rows.join(busy.withColumn("full", F.lit(True)), "key", "left").withColumn("other", other)
+    places = F.expr("if(full, sequence(0, 31), array(0))")
+    quarter = "shiftright(other, if(at < 16, 0, 16)) & 65535L"
+    part = F.expr(f"if(full, ({quarter}) & ~shiftleft(1L, at % 16) | shiftleft(cast(at + 1 as long), 16), 0L)")
+    return marked.withColumn("at", F.explode(places)).withColumn("part", F.coalesce(part, F.lit(0).cast("long"))).select(
+        "f", "side", "key", "part"
+    )
+
+
 def close_pairs(prints: DataFrame, max_bits: int = 2, crowd: int = 4096) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints (column ``f``) at most ``max_bits`` (up to 3) apart.
 
     A pair may come more than once. ``crowd`` is the number of fingerprints
-    in one half's bucket from which its members use exact lookups of every
-    fingerprint in reach; it decides the cost, never the result.
+    with one half from which its variants are divided further; it decides the
+    cost, never the result.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    halves = prints.select("f", F.explode(F.expr("sequence(0, 1)")).alias("half")).withColumn(
-        "v", F.expr("shiftrightunsigned(f, half * 32) & 4294967295L")
-    )
-    busy = halves.groupBy("half", "v").count().where(F.col("count") > crowd).select("half", "v")
-    crowded = stored(halves.join(busy, ["half", "v"], "left_semi").select("f").distinct(), "simhash_crowded")
-    calm = prints.join(crowded, "f", "left_anti")
-    left = _variants(calm).where("side != 1").withColumnRenamed("f", "a")
-    right = _variants(calm).where("side != 0").select(F.col("f").alias("b"), "key")
-    pairs = left.join(right, "key").where(
+    halves = _halves(prints)
+    full = halves.groupBy("half", "v").agg(F.count(F.lit(1)).alias("n"), F.min("f").alias("f")).where(F.col("n") > crowd)
+    variants = _divided(_variants(halves), stored(_variants(full).select("key").distinct(), "simhash_busy"))
+    left = variants.where("side != 1").withColumnRenamed("f", "a")
+    right = variants.where("side != 0").select(F.col("f").alias("b"), "key", "part")
+    return left.join(right, ["key", "part"]).where(
         (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
         & ((F.col("side") == 0) | (F.col("a") < F.col("b")))
-    )
-    reach = crowded.select("f", F.lit(0).alias("i"), F.lit(0).cast("long").alias("mask"))
-    for _ in range(max_bits):
-        reach = reach.withColumn("i", F.explode(F.expr("sequence(i, 63)"))).withColumn(
-            "mask", F.expr("mask | shiftleft(1L, i)")
-        )
-    probes = reach.select(F.col("f").alias("a"), F.expr("f ^ mask").alias("b")).where("a != b")
-    found = probes.join(prints.select(F.col("f").alias("b")), "b", "left_semi")
-    return pairs.select("a", "b").unionByName(found.select("a", "b"))
+    ).select("a", "b")
 
 
 def near_duplicates(
@@ -112,7 +115,7 @@ def near_duplicates(
     Returns ``id, fingerprint (long), component_id``: the smallest id
     reachable over links, the row's own included. Equal fingerprints always
     link, also those of texts without words or null texts (fingerprint 0).
-    Rows repeating an id are kept; a null id takes the component of its
+    Rows repeating an id are kept, and link whatever their texts link; a null id takes the component of its
     fingerprint; other columns are ignored; an empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, words, id, text), "simhash")
@@ -124,7 +127,7 @@ def near_duplicates(
     edges = pairs.join(names.select(F.col("f").alias("a"), F.col("node").alias("src")), "a").join(
         names.select(F.col("f").alias("b"), F.col("node").alias("dst")), "b"
     )
-    groups = connected_components(names.select("node"), edges, "src", "dst")
+    groups = connected_components(names.select("node").distinct(), edges, "src", "dst")
     labels = distinct.join(groups, "node", "left").select(
         F.col("f").alias("fingerprint"), F.col("component").alias("component_id")
     )

@@ -20,7 +20,7 @@ from ledgerwork.llm.common import stored
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 _NETWORK = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 _PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d)?(?:[ .-]?\d{2,4}){3,4}(?!\w)"
 # Without bracket or plus sign: groups of 3, 3 and 4 digits, or a leading 0 and groups that no date has.
@@ -33,7 +33,7 @@ _CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 _INITIALS = r"(?:(?:\p{Lu}\.)+|\p{Lu}(?= \p{Lu}))"
 _WORD = (
     rf"(?!(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )\p{{Lu}}(?:[\p{{L}}\p{{M}}]+|(?=['’]\p{{Lu}}))"
-    r"(?:['’-]\p{Lu}[\p{L}\p{M}]+)*"
+    r"(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
 )
 _PARTICLES = r"(?: (?:van|von|der|den|zu|bin|ibn|di|da)(?= ))*"
 # The bound keeps a page of capitalised words from being one name.
@@ -138,8 +138,8 @@ def _formatted() -> str:
     extra = f"(length(regexp_replace(piece, '[^0-9]', '')) - {size})"
     place = f"(length(regexp_replace(substring(piece, 1, i + 1), '[^0-9]', '')) - {extra})"
     return f"""case
-        when kind = 'mail' then array_join(transform(regexp_extract_all(surrogate, '(?s).', 0),
-            (c, i) -> if(substring(piece, i + 1, 1) between 'A' and 'Z', upper(c), c)), '')
+        when kind = 'mail' then array_join(zip_with(regexp_extract_all(surrogate, '(?s).', 0),
+            regexp_extract_all(piece, '(?s).', 0), (c, p) -> if(p between 'A' and 'Z', upper(c), c)), '')
         when kind = 'network' then surrogate
         when kind like 'given%' or kind like 'family%' then concat(if(piece like ' %', ' ', ''),
             if(piece = upper(piece), upper(surrogate), initcap(surrogate)))
@@ -201,27 +201,30 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     number's leading digit after a plus sign, and a name's title, gender and
     script. A number in other separators, and a given or family name alone or
     with others, get equal surrogates in all texts, different ones different
-    surrogates. Whoever lacks ``key`` cannot recompute them. Texts without
+    surrogates. A name ends after nine initials and ten further words; the rest
+    of a longer run of capitalised words stays. Whoever lacks ``key`` cannot
+    recompute the surrogates. Texts without
     personal data, null and empty ones stay as they are; an existing column
     ``n_replaced`` is overwritten.
     """
-    pattern, columns = F.lit(PATTERN), [c for c in docs.columns if c != "n_replaced"]
-    has = F.coalesce(F.col(text).rlike(PATTERN), F.lit(False))
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    # Columns go by their place, so that none clashes with those made here.
+    plain = docs.select(*columns).toDF(*(f"c{i}" for i in range(len(columns))))
+    names, body = plain.columns, f"c{columns.index(text)}"
+    has = F.coalesce(F.col(body).rlike(PATTERN), F.lit(False))
     found = stored(
-        docs.where(has).select(*columns).withColumn("_row", F.monotonically_increasing_id()).withColumn(
-            "_found", F.regexp_extract_all(text, pattern, F.lit(0))
+        plain.where(has).withColumn("row", F.monotonically_increasing_id()).withColumn(
+            "found", F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))
         ),
         "surrogates_texts",
     )
-    uses = found.select("_row", F.posexplode("_found").alias("_at", "value"))
-    chosen = distinct_surrogates(uses.select("value").distinct(), key)
-    new = uses.join(chosen, "value").groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("_at", "surrogate"))).alias("_new")
-    )
+    uses = found.select("row", F.posexplode("found").alias("at", "value"))
+    # Written first, so that Spark can split the join where one value is in very many texts.
+    chosen = stored(distinct_surrogates(uses.select("value").distinct(), key), "surrogates_chosen")
+    new = uses.join(chosen, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
     pieces = F.zip_with(
-        F.split(text, PATTERN, -1), F.col("_new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
-    )
-    replaced = found.join(new, "_row").withColumn(text, F.array_join(pieces, "")).select(
-        *columns, F.size("_found").cast("long").alias("n_replaced")
+        F.split(body, PATTERN, -1), F.col("new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))
     )
-    return replaced.unionByName(docs.where(~has).select(*columns, F.lit(0).cast("long").alias("n_replaced")))
+    replaced = found.join(new, "row").withColumn(body, F.array_join(pieces, "")).select(*names, F.size("found").cast("long"))
+    rest = plain.where(~has).select(*names, F.lit(0).cast("long"))
+    return replaced.toDF(*columns, "n_replaced").unionByName(rest.toDF(*columns, "n_replaced"))

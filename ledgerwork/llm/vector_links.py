@@ -104,7 +104,8 @@ def linked_vectors(
 
     Returns ``id, n_links`` (other rows linked directly), ``component_id``
     (smallest id reachable) and ``kept`` (the row is that smallest one).
-    Equal vectors are compared once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur; rows
+    that repeat the smallest id of several vectors share these vectors' links.
     Vectors that are null, zero, or hold null or non-finite components, and
     rows without a label or an id, have no links; nor have vectors of different
     lengths. ``sample`` bounds the vectors that choose the ``axes``; they
@@ -164,7 +165,7 @@ def linked_vectors(
         payload = blocks.select(F.col("block").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("ids", "weights", "vectors")))
         pairs = pairs.join(payload, s)
     found = stored(pairs.mapInArrow(_compare(basis, cosine, eps), "node long, root long, links long"), "links_found")
-    groups = connected_components(classes.select("node"), found.where("node != root"), "node", "root")
+    groups = connected_components(classes.select("node").distinct(), found.where("node != root"), "node", "root")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = classes.join(groups, "node").join(counts, "node", "left").select(
         F.col("label").alias("_label"), F.col("v").alias("_v"), "component",

@@ -64,7 +64,8 @@ class Router:
             return
         scores = x @ x.T
         np.fill_diagonal(scores, -np.inf)
-        near = np.argpartition(-scores, k, axis=1)[:, :k]
+        k = min(k, n - 1)
+        near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
         label = np.zeros(n, int)
         _halves(x, np.arange(n), self.parts, 0, label)
         label = _balanced(near[:, : min(k, 10)], label, self.parts)

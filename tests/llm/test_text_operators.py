@@ -6,7 +6,9 @@ All names, addresses, numbers and credentials below are invented for these tests
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -15,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerwork.llm import language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates
+from ledgerwork.llm import collocations, language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, topics
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, shard string, fingerprint string"
 WORDS = [f"w{i}" for i in range(4000)]
@@ -177,7 +179,7 @@ def test_mix_meets_its_targets(spark, docs, nothing):
     assert abs(expected["a"] / expected.sum() - 0.5) < 0.002 and found.probability.max() == pytest.approx(1)
     drawn = found[found.sampled].groupby("source").tokens.sum()
     assert abs(drawn["a"] / drawn.sum() - 0.5) < 0.05
-    odd = mixing.mix(docs, columns | {"topic": mixing.text_form()}, {"source": 1.0, "lang": 1.0, "topic": 1.0}).collect()
+    odd = mixing.mix(docs, columns | {"topic": F.length("text")}, {"source": 1.0, "lang": 1.0, "topic": 1.0}).collect()
     assert len(odd) == len(TEXTS) and all(r.sampled for r in odd if r.doc_id < 3)
     assert mixing.mix(nothing, columns, {"source": 1.0, "lang": 1.0}).collect() == []
 
@@ -281,3 +283,66 @@ def test_surrogates_never_collide(spark):
     few = values.unionByName(spark.range(3000).select(F.format_string("Mr. A%s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value")))
     found = surrogates.distinct_surrogates(few, "k").toPandas()
     assert len(found) == 3400 and found.surrogate.nunique() == 3400 and not set(found.surrogate) & set(found.value)
+
+
+def test_topics_follow_the_words(spark, docs, nothing):
+    # Made-up texts about two things.
+    random, words = np.random.default_rng(2), {0: "ship harbour sail captain wind".split(), 1: "oven flour dough baker yeast".split()}
+    rows = [(i, " ".join(random.choice(words[i % 2], 12)) + " and the") for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = topics.with_topics(table, topics.learn_topics(table, topics=2), "topic", "words").collect()
+    assert {r.words for r in found} == {14}
+    assert len({(r.doc_id % 2, r.topic) for r in found}) == 2 == len({r.topic for r in found})
+    model = topics.learn_topics(docs)
+    odd = {r.doc_id: r for r in topics.with_topics(docs, model, "topic", "words").collect()}
+    assert all((odd[i].topic, odd[i].words) == ("none", 0) for i in (0, 1, 2)) and odd[5].words == 4000
+    assert topics.with_topics(nothing, topics.learn_topics(nothing), "topic", "words").collect() == []
+
+
+def test_packing_takes_very_long_white_space(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = file.read()
+    for text in ("a" + " " * 1_100_000 + "b", "\n" * 1_100_000):
+        assert packing.token_ids(vocabulary, text) == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+
+
+def test_surrogates_of_very_long_names_and_addresses(spark):
+    # Made-up entities with very many parts, and columns named like those that the operator makes.
+    texts = ["a@" + "bc." * 100_000 + "org", "Mr. " + "-".join(["Abel"] * 100_000), "Mr. Abel Brown"]
+    rows = [(i, t, i, "x", "y") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row long, found string, c1 string")
+    found = {r.doc_id: r for r in surrogates.with_surrogates(table, "key").collect()}
+    assert all(found[i].n_replaced == 1 and found[i].text != texts[i] and found[i].row == i for i in range(3))
+    assert found[0].text.endswith(".org") and (found[2].found, found[2].c1) == ("x", "y")
+
+
+def test_documents_that_share_an_id_stay_apart(spark):
+    rows = [(1, "one text of some words"), (1, "quite another text than that"), (2, "quite another text than that"), (3, None)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
+def test_collocations_equal_brute_force(spark, docs, nothing):
+    random = np.random.default_rng(4)
+    rows = [("en" if i % 3 else None, " ".join(random.choice(list("abcdeF,.;"), 40)).replace(" ,", ",")) for i in range(60)]
+    rows += [("en", None), ("en", ""), ("en", " \t . \n"), ("en", "ä é " * 50), ("de", "x\x0by z" * 9)]
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    counts, sizes = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").lower()):
+            words = re.findall("[^ \t]+", piece)
+            sizes[lang or "und"] += len(words)
+            for k in range(1, 5):
+                counts[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+    want = []
+    for lang, of in counts.items():
+        whole = {p: a for p, a in of.items() if a >= 8 and len(p) > 1}
+        inside = {p[i:j] for p, a in whole.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1) if j - i < len(p) and a >= of[p[i:j]]}
+        scored = []
+        for p in set(whole) - inside:
+            score, k = min((1000 * of[p] * sizes[lang] // (of[p[:k]] * of[p[k:]]), k) for k in range(1, len(p)))
+            scored.append((-score, -of[p], " ".join(p).encode(), of[p[:k]], of[p[k:]]))
+        want += [(lang, i, p.decode(), -a, left, right, sizes[lang], -s) for i, (s, a, p, left, right) in enumerate(sorted(scored)[:30], 1)]
+    found = collocations.collocations(table, minimum=8, longest=4, first=30, shard=200).collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+    assert collocations.collocations(docs, minimum=2).count() > 0 and collocations.collocations(nothing).collect() == []
