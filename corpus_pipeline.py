@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.llm import jobs, language, mixing, packing, secret_scan, simhash
+from ledgerwork.llm import jobs, language, mixing, packing, secret_scan, simhash, topics
 from ledgerwork.llm.common import stored
 from ledgerwork.sources.tables import read_table
 
@@ -36,10 +36,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Rows that repeat an id and its text become one; those without an id stay.
+    The ids kept grow with the corpus, so the join never counts on a broadcast.
     """
     groups = simhash.near_duplicates(docs, words=3, max_bits=2)
     kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "pipeline_kept")
-    found = docs.join(kept, "doc_id", "left_semi")
+    found = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
     if not kept.where("count > 1").isEmpty():
         found = found.dropDuplicates(["doc_id", "text"])
     return found.select(docs.columns).unionByName(docs.where("doc_id is null"))
@@ -58,9 +59,15 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The draw goes by the id, so documents without one all stay.
     """
-    found = mixing.mix(docs, jobs.mix_columns(), jobs.MIX_POWERS, share=jobs.MIX_SHARE)
-    sampled = found.where("sampled").select("doc_id").distinct()
-    return docs.join(sampled, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    # Columns go by their place, so that none clashes with those of the mix.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    at = dict(zip(docs.columns, plain.columns, strict=True))
+    named = topics.with_topics(plain, topics.learn_topics(plain, text=at["text"]), "topic", "words", at["text"])
+    columns = {"source": F.col(at["source"]), "lang": F.col(at["lang"]), "topic": F.col("topic")}
+    found = mixing.mix(
+        named, columns, jobs.MIX_POWERS, F.col("words"), id=at["doc_id"], share=jobs.MIX_SHARE, keep=plain.columns
+    )
+    return found.where("sampled").select(plain.columns).toDF(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

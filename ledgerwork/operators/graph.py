@@ -8,7 +8,9 @@ to the smallest of them. Alternating the two converges, in O(log^2 n)
 rounds, to one star per component centred on its smallest node. Each round
 is a few aggregations and joins over the edge list - no group is gathered
 anywhere - and the edge list is checkpointed between rounds to keep the
-lineage short.
+lineage short. The minima are checkpointed before they are joined: adaptive
+execution cannot split a join whose input is an aggregate on the same key, and
+the centre of a large component has very many edges.
 """
 
 from __future__ import annotations
@@ -31,13 +33,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u").select("v", "m")
     return _normalize(linked, "v", "m")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    smallest = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = e.join(smallest, "hi")
     linked = joined.select(F.col("lo").alias("x"), "m").unionByName(
         joined.select(F.col("hi").alias("x"), "m")
