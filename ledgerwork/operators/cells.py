@@ -156,6 +156,18 @@ def lookup_rows(current: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def lookup_values(index: DataFrame, current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each requested value (``sought``) with all current cells of the rows it points to.
+
+    A value without a row gets one row with NULL cell columns. Such misses are
+    added at the end: in an outer join their empty keys would all meet in one task.
+    """
+    entries = index.select(F.col("value").alias("sought"), "row_key").distinct()
+    hits = requests.join(entries, "sought").join(current, "row_key").select("sought", *CELL_COLUMNS)
+    misses = requests.join(entries, "sought", "left_anti")
+    return hits.unionByName(misses, allowMissingColumns=True)
+
+
 def range_cells(spark, lo: int, hi: int, family: str, qualifier: str, value: str) -> DataFrame:
     """One constant cell for every integer key of ``[lo, hi]``.
 

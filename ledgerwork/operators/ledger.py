@@ -110,9 +110,14 @@ def decode_cells(cells: DataFrame) -> DataFrame:
 
 
 def encode_cells(balances: DataFrame, acct: str = "acct", balance: str = "delta") -> DataFrame:
-    """Binary balance cells: 4-byte big-endian key, family ``f``, qualifier ``b``, 8-byte value."""
+    """Binary balance cells: 4-byte big-endian key, family ``f``, qualifier ``b``, 8-byte value.
+
+    An account outside 32 bits has no such key and is an error.
+    """
+    key = encode_int_be(acct)
+    too_long = F.concat(F.lit("account does not fit into 32 bits: "), F.col(acct).cast("string"))
     return balances.select(
-        encode_int_be(acct).alias("row_key"),
+        F.when(key.isNull() & F.col(acct).isNotNull(), F.raise_error(too_long)).otherwise(key).alias("row_key"),
         F.lit("f").alias("family"),
         F.lit("b").alias("qualifier"),
         encode_long_be(balance).alias("value"),

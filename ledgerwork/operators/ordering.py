@@ -136,3 +136,22 @@ def with_running_sum_in_group(
     return joined.withColumn(
         name, F.coalesce(F.col("_carry"), F.lit(0)) + F.sum(value).over(inside)
     ).drop("_pid", "_carry")
+
+
+def with_running_max_in_group(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the group's rows before this one (NULL for the first).
+
+    ``(keys, order)`` must be unique. As in ``with_running_sum_in_group``, the
+    rows are sorted over all partitions, and a group that reaches into a
+    partition brings its maximum so far: at most one row per partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    maxima = tagged.groupBy("_pid", *keys).agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_pid", *keys, F.max("_pmax").over(earlier).alias("_carry")).where(F.col("_carry").isNotNull())
+    inside = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = tagged.join(F.broadcast(carried), ["_pid", *keys], "left").withColumn(
+        name, F.greatest("_carry", F.max(value).over(inside))
+    )
+    return joined.select(*df.columns, name)

@@ -140,16 +140,17 @@ def quality_rules(values: DataFrame, column: str, threshold: int) -> DataFrame:
     )
 
 
-def break_streaks(recon: DataFrame, min_length: int = 2) -> DataFrame:
+def break_streaks(recon: DataFrame, min_length: int = 2, dates: DataFrame | None = None) -> DataFrame:
     """Runs of consecutive snapshot dates on which an account fails to reconcile.
 
     Snapshot dates are numbered in order (a calendar-sized table); a run is
     an island of consecutive numbers among an account's failing dates
     (number minus the account's own row number is constant within a run).
-    Each account's window holds at most one row per snapshot date.
+    Each account's window holds at most one row per snapshot date. The snapshot
+    dates are those of ``recon`` unless ``dates`` gives them.
     """
-    dates = recon.select("as_of").distinct()
-    ordinal = dates.select("as_of", F.row_number().over(Window.orderBy("as_of")).alias("_n"))
+    ordinal = (recon if dates is None else dates).select("as_of").distinct()
+    ordinal = ordinal.select("as_of", F.row_number().over(Window.orderBy("as_of")).alias("_n"))
     failed = recon.where(~F.col("matched")).join(ordinal, "as_of")
     per_acct = Window.partitionBy("acct_id").orderBy("_n")
     islands = failed.withColumn("_island", F.col("_n") - F.row_number().over(per_acct))

@@ -243,7 +243,10 @@ def shared_index_values_pages(
     from ledgerwork.operators.ordering import paged_groups
 
     index = index_of_cells(_log(spark, data_dir), q).select("value", "row_key")
-    counts = index.groupBy("value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    # Written first, so that Spark can split the joins where one value is in very many rows.
+    path = run_path(spark, "shared_index_values")
+    index.groupBy("value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2).write.parquet(path)
+    counts = spark.read.parquet(path)
     shared = index.join(counts.select("value"), "value", "left_semi")
     pages = paged_groups(shared, "value", [F.col("row_key").asc()], ["row_key"], page_size)
     return pages.join(counts, "value").select(

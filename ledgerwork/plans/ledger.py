@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.operators.graph import connected_components
@@ -261,6 +261,35 @@ def account_statement(spark: SparkSession, data_dir: str, acct: int = 7) -> Data
     )
 
 
+def ledger_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's opening balance, money in and out and closing balance for every day it moved.
+
+    A transfer belongs to the UTC day on which it completed. Transfers are
+    summed by account and day first, so that what is carried from day to day
+    is at most one row a day, however busy the account. Balances are NULL where
+    the stored opening balance cannot be read.
+    """
+    t = _transfers(spark, data_dir).where(F.col("status") == "committed").select(
+        "txn_id", "from_acct", "to_acct", "amount", F.expr("date_from_unix_date(cast(end_seq div 86400000000 as int))").alias("day")
+    ).distinct()
+    none = F.lit(0).cast("bigint")
+    once = F.when(F.col("from_acct") == F.col("to_acct"), 0).otherwise(1)
+    sides = F.array(
+        F.struct(F.col("from_acct").alias("acct"), F.lit(1).alias("n"), none.alias("received"), F.col("amount").alias("sent")),
+        F.struct(F.col("to_acct").alias("acct"), once.alias("n"), F.col("amount").alias("received"), none.alias("sent")),
+    )
+    daily = t.select("day", F.inline(sides)).groupBy("acct", "day").agg(
+        F.sum("n").alias("transfers"), F.sum("received").alias("received"), F.sum("sent").alias("sent")
+    )
+    before = Window.partitionBy("acct").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.coalesce(F.sum(F.col("received") - F.col("sent")).over(before), none)
+    stored = stored_balances(read_table(spark, data_dir, "balance_cells")).withColumn("has_cell", F.lit(True))
+    start = F.when(F.col("has_cell"), F.col("balance")).otherwise(none)
+    opened = daily.withColumn("moved", moved).join(stored, "acct", "left").withColumn("opening", start + F.col("moved"))
+    closing = F.col("opening") + F.col("received") - F.col("sent")
+    return opened.select("acct", "day", "transfers", "opening", "received", "sent", closing.alias("closing"))
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Estimated number of distinct other accounts each account exchanged committed transfers with."""
     t = _transfers(spark, data_dir).where(F.col("status") == "committed")
@@ -396,3 +425,15 @@ SELECT m.acct, end_seq, txn_id, counterparty, change,
             + sum(change) OVER (ORDER BY end_seq, txn_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS balance
 FROM m LEFT JOIN s ON m.acct = s.acct
 """
+LEDGER_DAILY_BALANCES_SQL = f"""
+WITH t AS (SELECT DISTINCT txn_id, from_acct, to_acct, amount, CAST(make_timestamp(end_seq) AS DATE) AS day
+           FROM transfers WHERE status = 'committed'),
+d AS (SELECT acct, day, count(DISTINCT txn_id) AS transfers, CAST(sum(received) AS BIGINT) AS received, CAST(sum(sent) AS BIGINT) AS sent
+      FROM (SELECT txn_id, day, from_acct AS acct, 0 AS received, amount AS sent FROM t
+            UNION ALL SELECT txn_id, day, to_acct, amount, 0 FROM t) GROUP BY 1, 2),
+s AS (SELECT * FROM ({_STORED}) WHERE acct IS NOT NULL),
+c AS (SELECT d.*, CASE WHEN s.acct IS NULL THEN 0 ELSE s.balance END
+                  + sum(received - sent) OVER (PARTITION BY d.acct ORDER BY day ROWS UNBOUNDED PRECEDING) AS closing
+      FROM d LEFT JOIN s ON d.acct = s.acct)
+SELECT acct, day, transfers, CAST(closing - received + sent AS BIGINT) AS opening, received, sent, CAST(closing AS BIGINT) AS closing FROM c
+"""

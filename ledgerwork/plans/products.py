@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from ledgerwork.functions.text import first_char
 from ledgerwork.operators.ordering import paged_groups, with_row_number
 from ledgerwork.sources.tables import read_table
+from ledgerwork.sources.workspace import run_path
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,25 @@ def products_by_initial_pages(spark: SparkSession, data_dir: str, page_size: int
     return paged_groups(p, "initial", [F.col("id").asc()], ["id", "name"], page_size)
 
 
+def product_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the merged product list that several ids share, as written and after trimming and upper-casing.
+
+    The ids of a name are numbered by one sort over all names, so that a very
+    common name is numbered by many tasks. Counts are written first, so that
+    Spark can split the join on such a name.
+    """
+    named = read_table(spark, data_dir, "merged_products").where(F.col("name").isNotNull())
+    forms = F.array(
+        F.struct(F.lit("exact").alias("kind"), F.col("name")), F.struct(F.lit("folded").alias("kind"), F.upper(F.trim("name")).alias("name"))
+    )
+    numbered = with_row_number(named.select("id", F.inline(forms)), [F.col(c).asc() for c in ("kind", "name", "id")], "number")
+    path = run_path(spark, "product_name_collisions")
+    groups = numbered.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("ids"), F.min("number").alias("first"))
+    groups.where(F.col("ids") >= 2).write.parquet(path)
+    shared = numbered.join(spark.read.parquet(path), ["kind", "name"])
+    return shared.select("kind", "name", "id", "ids", (F.col("number") - F.col("first") + 1).alias("place"))
+
+
 def set_column(df: DataFrame, field: str, value) -> DataFrame:
     """Overwrite an existing column with ``value`` on every row, keeping its type.
 
@@ -83,3 +103,12 @@ FROM (SELECT substring(name, 1, 1) AS initial, id, name,
       FROM products)
 GROUP BY initial, pos // 1000
 """
+PRODUCT_NAME_COLLISIONS_SQL = """
+SELECT * FROM (
+  SELECT kind, name, id, count(*) OVER (PARTITION BY kind, name) AS ids,
+         row_number() OVER (PARTITION BY kind, name ORDER BY id) AS place
+  FROM (SELECT 'exact' AS kind, name, id FROM merged_products
+        UNION ALL SELECT 'folded', replace(upper(replace(trim(name, ' '), 'ß', 'SS')), 'ẞ', 'SS'), id FROM merged_products)
+  WHERE name IS NOT NULL)
+WHERE ids >= 2
+"""

@@ -16,6 +16,7 @@ from ledgerwork.operators.recon import (
     reconcile,
     snapshot_windows,
     window_before,
+    window_calendar,
 )
 from ledgerwork.sources import versioned
 from ledgerwork.sources.tables import read_table
@@ -67,7 +68,8 @@ def recon_break_streaks(spark: SparkSession, data_dir: str, min_length: int = 2)
     one-day timing difference.
     """
     balances, txns = _feeds(spark, data_dir)
-    return break_streaks(reconcile(balances, txns, snapshot_windows(balances)), min_length)
+    windows = snapshot_windows(balances)
+    return break_streaks(reconcile(balances, txns, windows), min_length, windows)
 
 
 def recon_break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,34 @@ def recon_breaks_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recon_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that late bookings changed: as first known on the snapshot date, beside the final one.
+
+    A transaction of a window is late when it was booked on a day after the
+    window's end. One row per account and date with a late transaction.
+    """
+    balances, txns = _feeds(spark, data_dir)
+    windows = snapshot_windows(balances)
+    booked = txns.select("txn_id", "acct_id", "value_date", "amount", F.to_date("booked_at").alias("booked"))
+    late = booked.where(F.col("amount").isNotNull()).join(window_calendar(windows), "value_date").where(
+        F.col("booked") > F.col("as_of")
+    )
+    totals = late.distinct().groupBy("acct_id", "as_of").agg(
+        F.count(F.lit(1)).alias("late_txns"), F.sum("amount").cast("bigint").alias("late_total")
+    )
+    first = (F.col("diff") + F.col("late_total")).cast("bigint")
+    return reconcile(balances, txns, windows).join(totals, ["acct_id", "as_of"]).select(
+        "as_of",
+        "acct_id",
+        "late_txns",
+        "late_total",
+        first.alias("first_diff"),
+        F.coalesce(first == 0, F.lit(False)).alias("first_matched"),
+        F.col("diff").alias("final_diff"),
+        F.col("matched").alias("final_matched"),
+    )
+
+
 def roll_forward(
     spark: SparkSession, data_dir: str, opening_date: str = "2026-03-02", as_of: str = "2026-03-03"
 ) -> DataFrame:
@@ -280,3 +310,12 @@ SELECT b.as_of, CASE WHEN b.closing IS NOT NULL THEN s.source END AS source, b.k
 FROM b LEFT JOIN s ON b.acct_id = s.acct_id AND b.as_of = s.as_of
 GROUP BY 1, 2, 3
 """
+RECON_RESTATEMENT_SQL = f"""
+WITH r AS ({RECONCILE_ALL_DATES_SQL}), w AS ({_ALL_WINDOWS}),
+l AS (SELECT acct_id, w.as_of, count(*) AS late_txns, CAST(sum(amount) AS BIGINT) AS late_total
+      FROM (SELECT DISTINCT txn_id, acct_id, value_date, amount, booked_at FROM recon_txns WHERE amount IS NOT NULL) t
+      JOIN w ON t.value_date > w.prev_date AND t.value_date <= w.as_of AND CAST(t.booked_at AS DATE) > w.as_of GROUP BY 1, 2)
+SELECT r.as_of, r.acct_id, late_txns, late_total, diff + late_total AS first_diff,
+       coalesce(diff + late_total = 0, false) AS first_matched, diff AS final_diff, matched AS final_matched
+FROM r JOIN l ON r.acct_id = l.acct_id AND r.as_of = l.as_of
+"""

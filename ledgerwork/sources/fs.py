@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -67,14 +68,15 @@ def create_new(spark: SparkSession, path: str) -> bool:
 
 
 def state(spark: SparkSession, path: str) -> str:
-    """Size, number of files and time of change of a file or table folder.
+    """A digest of the path, size and time of change of every file of a table.
 
-    Any write by Spark changes the folder's time; object stores keep none, so
-    there a change shows by size and number of files.
+    It changes with any file, also on object stores, which keep no time for
+    folders. Spark lists the files and never opens them.
     """
-    fs, p = _fs_and_path(spark, path)
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
+    return " ".join(map(str, row))
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -60,6 +60,12 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, vs[-1]) if vs else None
 
 
+def show_as(spark: SparkSession, name: str, schema: str, path: str) -> None:
+    """Let the catalog table ``name``, created if there is none, show the version at ``path``."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+
+
 def commit(spark: SparkSession, root: str, tables: dict[str, str]) -> int:
     """Publish a set of table versions together; returns the commit number."""
     log = f"{root.rstrip('/')}/_commits"
