@@ -289,7 +289,7 @@ def test_topics_follow_the_words(spark, docs, nothing):
     # Made-up texts about two things.
     random, words = np.random.default_rng(2), {0: "ship harbour sail captain wind".split(), 1: "oven flour dough baker yeast".split()}
     rows = [(i, " ".join(random.choice(words[i % 2], 12)) + " and the") for i in range(200)]
-    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
     found = topics.with_topics(table, topics.learn_topics(table, topics=2), "topic", "words").collect()
     assert {r.words for r in found} == {14}
     assert len({(r.doc_id % 2, r.topic) for r in found}) == 2 == len({r.topic for r in found})
