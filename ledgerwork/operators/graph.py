@@ -51,8 +51,8 @@ def _fingerprint(e: DataFrame) -> tuple:
     row = e.agg(
         F.count(F.lit(1)),
         F.bit_xor(F.xxhash64("lo", "hi")),
-        F.sum(F.col("lo").cast("decimal(38,0)")),
-        F.sum(F.col("hi").cast("decimal(38,0)")),
+        F.sum(F.xxhash64("lo").cast("decimal(38,0)")),
+        F.sum(F.xxhash64("hi").cast("decimal(38,0)")),
     ).collect()[0]
     return tuple(row)
 
