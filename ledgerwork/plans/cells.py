@@ -24,6 +24,7 @@ from ledgerwork.operators.cells import (
     rows_matching,
     visible_writes,
 )
+from ledgerwork.operators.regions import plan_regions, stage_regions
 from ledgerwork.sources import fs, versioned
 from ledgerwork.sources.cell_tables import bucket_count, open_current, write_current
 from ledgerwork.sources.tables import read_table, table_path
@@ -333,6 +334,14 @@ def bulk_load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 BULK_LOAD_CELLS_SQL = CURRENT_SQL
 
 
+def presplit_cell_load(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
+    """Plan at most ``n`` regions of nearly equal size for the cell log and stage it as load files that each fit one."""
+    log = _log(spark, data_dir).select(*CELL_COLUMNS)
+    regions = plan_regions(log, n)
+    stage_regions(log, regions, run_path(spark, "presplit_cell_load"))
+    return regions
+
+
 def approx_distinct_values_per_qualifier(
     spark: SparkSession, data_dir: str, precision: int = 14
 ) -> DataFrame:

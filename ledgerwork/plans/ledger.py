@@ -20,6 +20,7 @@ from ledgerwork.operators.ledger import (
     overlap_pairs,
     stored_balances,
 )
+from ledgerwork.operators.overwrites import account_uses, lost_updates
 from ledgerwork.operators.sketches import distinct_count_by
 from ledgerwork.sources import fs, versioned
 from ledgerwork.sources.tables import read_table
@@ -143,6 +144,29 @@ def conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_pairs(t, typical_width(t))
 
 
+def lost_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account would have lost if overlapping transfers had overwritten each other's balances.
+
+    Committed transfers only. An account whose transfers never overlap has lost 0.
+    """
+    return lost_updates(account_uses(_transfers(spark, data_dir)))
+
+
+LOST_UPDATE_AUDIT_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT txn_id, from_acct, to_acct, amount, start_seq, end_seq
+                     FROM transfers WHERE status = 'committed'),
+u AS (SELECT txn_id, start_seq, end_seq, from_acct AS acct, CASE WHEN from_acct = to_acct THEN 0 ELSE -amount END AS change FROM t
+      UNION ALL SELECT txn_id, start_seq, end_seq, to_acct, amount FROM t WHERE from_acct <> to_acct),
+n AS (SELECT *, row_number() OVER (PARTITION BY acct ORDER BY end_seq, txn_id) AS i FROM u),
+p AS (SELECT a.acct, a.i, a.change, coalesce(max(b.i), 0) AS parent
+      FROM n a LEFT JOIN n b ON a.acct = b.acct AND b.i < a.i AND b.end_seq <= a.start_seq GROUP BY ALL),
+r AS (SELECT acct, max(i) AS i, 0::HUGEINT AS stored FROM n GROUP BY acct
+      UNION ALL SELECT r.acct, p.parent, r.stored + p.change FROM r JOIN p ON r.acct = p.acct AND r.i = p.i)
+SELECT acct, delta::BIGINT, stored::BIGINT, (delta - stored)::BIGINT AS lost
+FROM r JOIN (SELECT acct, sum(change) AS delta FROM u GROUP BY acct) USING (acct) WHERE i = 0
+"""
+
+
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into clusters linked by committed transfers, labelled by their smallest account."""
     t = committed(_transfers(spark, data_dir))

@@ -20,6 +20,7 @@ CASES = [
     (loads.violation_cube, loads.VIOLATION_CUBE_SQL),
     (recon.recon_restatement, recon.RECON_RESTATEMENT_SQL),
     (ledger.ledger_daily_balances, ledger.LEDGER_DAILY_BALANCES_SQL),
+    (ledger.lost_update_audit, ledger.LOST_UPDATE_AUDIT_SQL),
     (products.product_name_collisions, products.PRODUCT_NAME_COLLISIONS_SQL),
 ]
 
