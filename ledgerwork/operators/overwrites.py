@@ -14,9 +14,11 @@ with themselves, so that each round doubles the distance.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,27 +53,45 @@ def _follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     begun earlier and only the last can go on later; of those in between, their
     last row is enough, and its ``change`` is that of the whole account.
     """
-    out: list[tuple] = []
-    rows: list[tuple] = []
-    ends: list[int] = []
+    between: list[tuple] = []
+    ends, txns, reads, totals, changes = held = _no_rows()
     acct, first = None, True
     for batch in batches:
         for txn, start, end, owner, change in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if rows and owner != acct:
-                out += rows if first else [(*rows[-1][:5], sum(r[5] for r in rows))]
-                rows, ends, first = [], [], False
-                if len(out) >= _FLUSH:
-                    yield _batch(out)
-                    out = []
+            if ends and owner != acct:
+                if first:
+                    yield _whole_account(acct, held, first)
+                else:
+                    between.append((acct, ends[-1], txns[-1], None, totals[-1], sum(changes)))
+                ends, txns, reads, totals, changes = held = _no_rows()
+                first = False
+                if len(between) >= _FLUSH:
+                    yield _last_rows(between)
+                    between = []
             acct = owner
             seen = bisect_right(ends, start)
-            read_at, before = rows[seen - 1][3:5] if seen else (start if first else None, 0)
-            rows.append((acct, end, txn, read_at, before + change, change))
+            reads.append(reads[seen - 1] if seen else start)
+            totals.append((totals[seen - 1] if seen else 0) + change)
             ends.append(end)
-    yield _batch(out + rows)
+            txns.append(txn)
+            changes.append(change)
+    yield _last_rows(between)
+    if ends:
+        yield _whole_account(acct, held, first)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
+def _no_rows() -> tuple[array, ...]:
+    return tuple(array("q") for _ in range(5))
+
+
+def _whole_account(acct: int, held: tuple[array, ...], first: bool) -> pa.RecordBatch:
+    ends, txns, reads, totals, changes = (pa.array(np.asarray(column)) for column in held)
+    if not first:
+        reads = pa.nulls(len(ends), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(ends), acct)), ends, txns, reads, totals, changes], _NAMES)
+
+
+def _last_rows(rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[]] * len(_NAMES)
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _NAMES)
 
