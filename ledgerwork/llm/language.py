@@ -27,7 +27,7 @@ _WIDTH = 64  # symbols of the transition tables: end, unknown letter, gap, and l
 _DIGITS = 16  # where the letters are more than the symbols, so many symbols spell the rarer ones
 _END, _UNKNOWN, _GAP = 0, 1, 2
 _STRETCH = 512
-_OFFSETS = 8  # every text is parsed from so many starting points, to part close languages
+_OFFSETS = 4  # every text is parsed from so many starting points, to part close languages
 
 
 def reference_excerpts(
