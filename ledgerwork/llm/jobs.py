@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwork.llm import collocations, language, mixing, packing, repeats, secret_scan, sharding, simhash, surrogates, topics, vector_links, vector_search
+from ledgerwork.llm.common import stored
 from ledgerwork.sources.tables import read_table
 
 # How far the mix moves from the observed shares towards equal ones: 1 keeps them, 0 makes them equal.
@@ -56,7 +57,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated sampling of the documents towards more even sources, languages and topics."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
-    named = topics.with_topics(docs, topics.learn_topics(docs), "topic", "words")
+    # Written without the texts, so that each text is read for its topic once.
+    named = stored(topics.with_topics(docs, topics.learn_topics(docs), "topic", "words").drop("text"), "topics")
     columns = {name: F.col(name) for name in MIX_POWERS}
     return mixing.mix(named, columns, MIX_POWERS, F.col("words"), share=MIX_SHARE)
 
