@@ -101,7 +101,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 2, crowd: int = 4096) -> Data
     variants = _divided(_variants(halves), stored(_variants(full).select("key").distinct(), "simhash_busy"))
     left = variants.where("side != 1").withColumnRenamed("f", "a")
     right = variants.where("side != 0").select(F.col("f").alias("b"), "key", "part")
-    return left.join(right, ["key", "part"]).where(
+    # Size estimates leave out that each fingerprint became many rows, so a broadcast must be ruled out.
+    return left.join(right.hint("merge"), ["key", "part"]).where(
         (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
         & ((F.col("side") == 0) | (F.col("a") < F.col("b")))
     ).select("a", "b")
@@ -124,11 +125,12 @@ def near_duplicates(
     )
     pairs = close_pairs(distinct.select("f"), max_bits, crowd)
     names = distinct.where("node is not null")
-    edges = pairs.join(names.select(F.col("f").alias("a"), F.col("node").alias("src")), "a").join(
-        names.select(F.col("f").alias("b"), F.col("node").alias("dst")), "b"
+    # All these tables grow with the corpus, so none of them may be gathered for a broadcast.
+    edges = pairs.join(names.select(F.col("f").alias("a"), F.col("node").alias("src")).hint("merge"), "a").join(
+        names.select(F.col("f").alias("b"), F.col("node").alias("dst")).hint("merge"), "b"
     )
     groups = connected_components(names.select("node").distinct(), edges, "src", "dst")
-    labels = distinct.join(groups, "node", "left").select(
+    labels = distinct.join(groups.hint("merge"), "node", "left").select(
         F.col("f").alias("fingerprint"), F.col("component").alias("component_id")
     )
-    return prints.join(labels, "fingerprint").select(id, "fingerprint", "component_id")
+    return prints.join(labels.hint("merge"), "fingerprint").select(id, "fingerprint", "component_id")

@@ -285,6 +285,14 @@ def test_surrogates_never_collide(spark):
     assert len(found) == 3400 and found.surrogate.nunique() == 3400 and not set(found.surrogate) & set(found.value)
 
 
+def test_close_fingerprints_meet_without_a_broadcast(spark, tmp_path):
+    # The variants are many times the fingerprints, however small these look to the planner.
+    spark.createDataFrame([(0b1,), (0b111,), (-1,)], "f long").write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.close_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    assert {tuple(sorted(r)) for r in pairs.collect()} == {(0b1, 0b111)}
+    assert "SortMergeJoin [key" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_topics_follow_the_words(spark, docs, nothing):
     # Made-up texts about two things.
     random, words = np.random.default_rng(2), {0: "ship harbour sail captain wind".split(), 1: "oven flour dough baker yeast".split()}
