@@ -10,7 +10,9 @@ is a few aggregations and joins over the edge list - no group is gathered
 anywhere - and the edge list is checkpointed between rounds to keep the
 lineage short. The minima are checkpointed before they are joined: adaptive
 execution cannot split a join whose input is an aggregate on the same key, and
-the centre of a large component has very many edges.
+the centre of a large component has very many edges. Every join is a merge
+join, as all tables grow with the graph and a broadcast would gather one of
+them on the driver.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
-    linked = both.where(F.col("v") > F.col("u")).join(smallest, "u").select("v", "m")
+    linked = both.where(F.col("v") > F.col("u")).join(smallest.hint("merge"), "u").select("v", "m")
     return _normalize(linked, "v", "m")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     smallest = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
-    joined = e.join(smallest, "hi")
+    joined = e.join(smallest.hint("merge"), "hi")
     linked = joined.select(F.col("lo").alias("x"), "m").unionByName(
         joined.select(F.col("hi").alias("x"), "m")
     )
@@ -75,6 +77,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str, dst: str)
             break
         seen = now
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return nodes.join(labels, "node", "left").select(
+    return nodes.join(labels.hint("merge"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )

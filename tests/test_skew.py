@@ -8,6 +8,7 @@ import random
 import pytest
 
 from ledgerwork.operators.cells import CELL_SCHEMA, current_cells, visible_writes
+from ledgerwork.operators.graph import connected_components
 from ledgerwork.operators.ledger import committed, net_changes
 from tests.conftest import rows_of
 
@@ -130,3 +131,11 @@ def test_overdrafts_do_not_gather_an_account_after_its_running_sum(skew_conf, sf
     plan = transfer_overdrafts(skew_conf, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "partial_min" in plan
+
+
+def test_component_search_broadcasts_no_table(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(5)], "node long")
+    edges = spark.createDataFrame([(3, 1), (4, 3)], "a long, b long")
+    found = connected_components(nodes, edges, "a", "b")
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 1), (2, 2), (3, 1), (4, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
