@@ -57,8 +57,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated sampling of the documents towards more even sources, languages and topics."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
-    # Written without the texts, so that each text is read for its topic once.
-    named = stored(topics.with_topics(docs, topics.learn_topics(docs), "topic", "words").drop("text"), "topics")
+    # Written as bags of words, so that each text is read for its topic once.
+    bags = stored(topics.with_bags(docs), "bags")
+    named = stored(topics.with_topics(bags, topics.learn_topics(bags), "topic", "words").drop("text"), "topics")
     columns = {name: F.col(name) for name in MIX_POWERS}
     return mixing.mix(named, columns, MIX_POWERS, F.col("words"), share=MIX_SHARE)
 

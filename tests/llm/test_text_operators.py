@@ -307,6 +307,17 @@ def test_topics_follow_the_words(spark, docs, nothing):
     assert topics.with_topics(nothing, topics.learn_topics(nothing), "topic", "words").collect() == []
 
 
+def test_topics_are_learned_from_every_text(spark):
+    # Made-up texts: the words that tell the two topics apart stand late in them.
+    rows = [("en", "same start " * 300 + f"{'ship' if i % 2 else 'oven'} w{i}") for i in range(1500)]
+    table = spark.createDataFrame([*rows, *rows[:500]], "lang string, text string").repartition(5)
+    model, at = topics.learn_topics(table, topics=2), zlib.crc32(b"ship") % 1024
+    bags = {frozenset(Counter(zlib.crc32(w.encode()) % 1024 for w in text.split()).items()) for _, text in rows}
+    assert model.weights[0, at] == pytest.approx(np.log((len(bags) + 1) / (sum(at in dict(b) for b in bags) + 1)))
+    again = topics.learn_topics(topics.with_bags(table.repartition(3)), topics=2)
+    assert (again.centres == model.centres).all()
+
+
 def test_packing_takes_very_long_white_space(tokenizer):
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = file.read()
