@@ -62,8 +62,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # Columns go by their place, so that none clashes with those of the mix.
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     at = dict(zip(docs.columns, plain.columns, strict=True))
-    models = topics.learn_topics(plain, text=at["text"], lang=at["lang"])
-    named = topics.with_topics(plain, models, "topic", "words", at["text"], at["lang"])
+    model = topics.learn_topics(plain, text=at["text"], lang=at["lang"])
+    named = topics.with_topics(plain, model, "topic", "words", at["text"], at["lang"])
     columns = {"source": F.col(at["source"]), "lang": F.col(at["lang"]), "topic": F.col("topic")}
     found = mixing.mix(
         named, columns, jobs.MIX_POWERS, F.col("words"), id=at["doc_id"], share=jobs.MIX_SHARE, keep=plain.columns
