@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.text import field, split_fields
-from ledgerwork.operators.similarity import nearest_movies, recommend, similarities
+from ledgerwork.operators.similarity import nearest_movies, predict, recommend
 from ledgerwork.plans.ratings import VALID_RATINGS, valid_ratings
 from ledgerwork.plans.sqltext import fields_sql
 from ledgerwork.sources import fs, versioned
@@ -122,14 +122,7 @@ def rating_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     latest_movies(read_table(spark, data_dir, "rating_lines")).join(ratings, ["user_id", "movie_id"]).write.parquet(path)
     hidden = spark.read.parquet(path)
     rest = ratings.join(hidden.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    asked = hidden.select("user_id", F.col("movie_id").alias("hidden_movie")).join(rest, "user_id")
-    known = asked.join(
-        similarities(rest).select(F.col("movie_id").alias("hidden_movie"), F.col("neighbour").alias("movie_id"), "similarity"),
-        ["hidden_movie", "movie_id"],
-    )
-    predicted = known.groupBy("user_id").agg(
-        (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("predicted")
-    )
+    predicted = predict(hidden.select("user_id", "movie_id"), rest)
     result = hidden.join(predicted, "user_id", "left").select(
         "user_id", F.col("movie_id").alias("hidden_movie"), F.col("rating").cast("int").alias("rating"), "predicted"
     )

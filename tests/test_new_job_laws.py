@@ -67,6 +67,23 @@ def test_a_busy_user_is_cut_into_small_groups(spark, ratings):
     assert largest < 20 and co_ratings(table, 7).where("movie_a >= movie_b").isEmpty()
 
 
+def test_predictions_equal_brute_force(spark, ratings):
+    from ledgerwork.operators.similarity import predict
+
+    by_movie: dict = {}
+    for user, movie, rating in ratings:
+        by_movie.setdefault(movie, {})[user] = rating
+    length = {m: math.sqrt(sum(r * r for r in x.values())) for m, x in by_movie.items()}
+    users = sorted({u for u, _, _ in ratings} - {"u0"})
+    asked = [(u, next(m for m in by_movie if u not in by_movie[m])) for u in users]
+    want = []
+    for user, movie in asked:
+        alike = {m: sum(r * by_movie[movie].get(u, 0) for u, r in x.items()) / length[m] for m, x in by_movie.items() if user in x}
+        want.append((user, round(sum(s * by_movie[m][user] for m, s in alike.items()) / sum(alike.values()), 6)))
+    table = spark.createDataFrame(ratings, "user_id string, movie_id string, rating int")
+    assert sorted(rows_of(predict(spark.createDataFrame(asked, "user_id string, movie_id string"), table, 7))) == want
+
+
 def test_compaction_changes_no_later_read_and_can_be_repeated(spark, sf_dir):
     log, txns = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("cell_log", "cell_txns"))
     horizon = 1782864000000000
