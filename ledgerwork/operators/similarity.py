@@ -147,13 +147,14 @@ def nearest_movies(ratings: DataFrame, k: int, part: int = PART) -> DataFrame:
     """``movie_id, place, neighbour, similarity, common``: the ``k`` most similar movies of every movie.
 
     Similarities are rounded to 6 decimals first; ties go to more common
-    users, then to the smaller movie id.
+    users, then to the smaller movie id. Only pairs that can be among the
+    ``k`` of a movie are shuffled for the ranking.
     """
     both = F.array(
         F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour")),
         F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour")),
     )
-    rounded = co_ratings(ratings, part).select(F.inline(both), F.round("similarity", 6).alias("similarity"), "common")
+    rounded = co_ratings(ratings, part, k).select(F.inline(both), F.round("similarity", 6).alias("similarity"), "common")
     order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("common"), F.asc("neighbour"))
     ranked = rounded.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
     return ranked.select("movie_id", "place", "neighbour", "similarity", "common")

@@ -67,6 +67,15 @@ def test_a_busy_user_is_cut_into_small_groups(spark, ratings):
     assert largest < 20 and co_ratings(table, 7).where("movie_a >= movie_b").isEmpty()
 
 
+def test_only_pairs_that_can_rank_are_passed_on(spark, ratings):
+    from ledgerwork.operators.similarity import in_parts, numbered_pairs
+
+    cut = in_parts(spark.createDataFrame(ratings, "user_id string, movie_id string, rating int"), 7)
+    every, near = numbered_pairs(cut, 7), numbered_pairs(cut, 7, 1)
+    assert every.count() == every.select("a", "b").distinct().count() == 60 * 59 // 2
+    assert near.count() < every.count() / 2 and near.exceptAll(every).isEmpty()
+
+
 def test_predictions_equal_brute_force(spark, ratings):
     from ledgerwork.operators.similarity import predict
 
