@@ -23,6 +23,7 @@ from ledgerwork.operators.ordering import with_row_number
 PART = 2048  # movies in a block; at most 4096
 _PRODUCTS = 1 << 20  # added up at once
 _ROWS = 1 << 16  # returned at once
+_RATINGS_PER_TASK = 100_000  # each stands for as many offers as its movie has neighbours
 _MILLION = 1_000_000
 
 
@@ -182,16 +183,29 @@ def recommend(ratings: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
     """``user_id, place, movie_id, score``: the ``n`` best movies that each user has not rated.
 
     A movie scores, over the user's movies that have it as a neighbour, the
-    sum of similarity times rating. The sum runs over decimals, so it does not
-    depend on the order of the rows.
+    sum of similarity times rating. The sum runs over whole millionths, so it
+    does not depend on the order of the rows. A movie's neighbours travel to
+    its users as one list of numbers, and are spread into rows where all of a
+    user's lists have met.
     """
-    weight = F.col("similarity").cast("decimal(10,6)") * F.col("rating").cast("decimal(2,0)")
-    offered = ratings.join(neighbours.select("movie_id", "neighbour", "similarity"), "movie_id").select(
-        "user_id", F.col("neighbour").alias("movie_id"), weight.alias("weight")
+    named = neighbours.select(F.explode(F.array("movie_id", "neighbour")).alias("movie_id")).distinct()
+    movies = with_row_number(named, [F.asc("movie_id")], "number")
+    alike = (F.col("similarity").cast("decimal(10,6)") * _MILLION).cast("bigint")
+    near = (
+        neighbours.join(movies.withColumnRenamed("movie_id", "neighbour"), "neighbour")
+        .groupBy("movie_id")
+        .agg(F.collect_list(F.col("number") * (1 << 20) + alike).alias("near"))
     )
-    scored = offered.groupBy("user_id", "movie_id").agg(F.sum("weight").alias("exact"))
-    unseen = scored.join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("exact"), F.asc("movie_id"))
-    return unseen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select(
-        "user_id", "place", "movie_id", F.col("exact").cast("double").alias("score")
+    # The movie itself goes first, without a similarity: it marks what the user has rated.
+    offers = movies.join(near, "movie_id", "left").select(
+        "movie_id", F.concat(F.array(F.col("number") * (1 << 20)), F.coalesce("near", F.array().cast("array<bigint>"))).alias("offers")
     )
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // _RATINGS_PER_TASK))
+    lists = ratings.join(offers, "movie_id").select("user_id", "rating", "offers").repartition(tasks, "user_id")
+    offered = lists.select("user_id", "rating", F.posexplode("offers").alias("at", "offer"))
+    scored = offered.groupBy("user_id", F.shiftright("offer", 20).alias("number")).agg(
+        F.sum(F.col("offer").bitwiseAND((1 << 20) - 1) * F.col("rating")).alias("exact"), F.min("at").alias("first")
+    )
+    order = Window.partitionBy("user_id").orderBy(F.desc("exact"), F.asc("number"))
+    best = scored.where(F.col("first") > 0).withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+    return best.join(movies, "number").select("user_id", "place", "movie_id", (F.col("exact") / _MILLION).alias("score"))
