@@ -10,13 +10,21 @@ into at most ``long_factor + 1`` buckets of its tier. A pair of overlapping
 uses is kept only in the tier of its longer use and in the bucket holding
 its later start, so each (pair, resource) appears once and the per-pair
 aggregation counts the shared resources exactly.
+
+Most uses meet no other one. They are found by one sort of each bucket and
+left out before the join, and the number of partitions follows the number of
+uses, so that the memory of a task does not grow with the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwork.sources.workspace import ensure_checkpoint_dir
+
+USES_PER_TASK = 1_000_000
+
 
 def _in_buckets(uses: DataFrame, width: int) -> DataFrame:
     first = F.expr(f"start_seq div {width}")
@@ -24,9 +32,18 @@ def _in_buckets(uses: DataFrame, width: int) -> DataFrame:
     return uses.withColumn("bucket", F.explode(F.sequence(first, F.greatest(first, last))))
 
 
-def _pairs(left: DataFrame, right: DataFrame, keys: list[str], width: int, keep: Column) -> DataFrame:
-    a = _in_buckets(left, width).alias("a")
-    b = _in_buckets(right, width).alias("b")
+def meeting_uses(uses: DataFrame, keys: list[str], width: int, partitions: int) -> DataFrame:
+    """The ``uses`` in their buckets, without those that overlap no other use of the resource there."""
+    placed = _in_buckets(uses, width).repartition(partitions, *keys, "bucket")
+    by_start = Window.partitionBy(*keys, "bucket").orderBy("start_seq")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    timed = placed.withColumn("_until", F.max("end_seq").over(before)).withColumn("_next", F.lead("start_seq").over(by_start))
+    return timed.where("_until > start_seq or _next < end_seq").drop("_until", "_next")
+
+
+def _pairs(uses: DataFrame, keys: list[str], tier: int, width: int, keep: Column) -> DataFrame:
+    a = uses.where(F.col("tier") == tier).alias("a")
+    b = uses.alias("b")
     cond = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.txn_id") != F.col("b.txn_id"))
     for k in keys:
         cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
@@ -53,7 +70,8 @@ def overlapping_pairs(uses: DataFrame, keys: list[str], bucket_width: int, long_
     w = max(int(bucket_width), 1)
     distinct = uses.select("txn_id", "start_seq", "end_seq", *keys).distinct()
     length = F.col("end_seq") - F.col("start_seq")
-    longest = distinct.agg(F.max(length)).collect()[0][0] or 0
+    longest, count = uses.agg(F.max(length), F.count(F.lit(1))).first()
+    longest = longest or 0
     tiers = 1
     while w * long_factor**tiers < longest:
         tiers += 1
@@ -61,13 +79,14 @@ def overlapping_pairs(uses: DataFrame, keys: list[str], bucket_width: int, long_
     for t in range(1, tiers):
         tier = F.when(length > F.lit(w * long_factor**t), F.lit(t)).otherwise(tier)
     tagged = distinct.withColumn("tier", tier)
+    ensure_checkpoint_dir(uses.sparkSession)
+    partitions = max(uses.sparkSession.sparkContext.defaultParallelism, -(-count // USES_PER_TASK))
     found = None
     for t in range(tiers):
         width = w * long_factor**t
-        here = tagged.where(F.col("tier") == t)
-        below = tagged.where(F.col("tier") <= t)
+        meeting = meeting_uses(tagged.where(F.col("tier") <= t), keys, width, partitions).checkpoint(eager=True)
         keep = (F.col("b.tier") < F.col("a.tier")) | (F.col("a.txn_id") < F.col("b.txn_id"))
-        pairs = _pairs(here, below, keys, width, keep)
+        pairs = _pairs(meeting, keys, t, width, keep)
         found = pairs if found is None else found.unionByName(pairs)
     return found.groupBy("txn_a", "txn_b").agg(F.count(F.lit(1)).alias("shared"))
 

@@ -464,8 +464,10 @@ def cell_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     join never compares all writers of a busy cell with each other.
     """
     from ledgerwork.operators.intervals import overlapping_pairs, typical_width
+    from ledgerwork.operators.sizing import partitions_for
 
     writes = _log(spark, data_dir).where(F.col("txn_id").isNotNull()).select("txn_id", *COORDINATE)
+    writes = writes.repartition(partitions_for(writes, 8 * 1024 * 1024), "txn_id")
     txns = read_table(spark, data_dir, "cell_txns").select("txn_id", "start_seq", "end_seq")
     uses = writes.join(txns, "txn_id")
     pairs = overlapping_pairs(uses, COORDINATE, typical_width(txns))

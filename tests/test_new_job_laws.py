@@ -93,6 +93,17 @@ def test_predictions_equal_brute_force(spark, ratings):
     assert sorted(rows_of(predict(spark.createDataFrame(asked, "user_id string, movie_id string"), table, 7))) == want
 
 
+def test_uses_that_meet_no_other_are_left_out(spark):
+    from ledgerwork.operators.intervals import meeting_uses, overlapping_pairs
+
+    apart = [(i, 10 * i, 10 * i + 5, "x") for i in range(100)]
+    long_and_equal = [(200, 103, 131, "x"), (201, 5000, 5005, "x"), (202, 5000, 5005, "x"), (203, 5000, 5005, "y")]
+    uses = spark.createDataFrame(apart + long_and_equal, "txn_id long, start_seq long, end_seq long, cell string")
+    met = {r.txn_id for r in meeting_uses(uses, ["cell"], 50, 3).collect()}
+    assert met == {10, 11, 12, 13, 200, 201, 202}
+    assert sorted(rows_of(overlapping_pairs(uses, ["cell"], 5, 2))) == [(10, 200, 1), (11, 200, 1), (12, 200, 1), (13, 200, 1), (201, 202, 1)]
+
+
 def test_compaction_changes_no_later_read_and_can_be_repeated(spark, sf_dir):
     log, txns = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("cell_log", "cell_txns"))
     horizon = 1782864000000000
