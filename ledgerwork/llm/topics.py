@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -40,11 +40,8 @@ class Bags:
     def of_texts(texts: list[bytes | None]) -> Bags:
         """ASCII case is ignored."""
         words = [(t or b"").lower().split() for t in texts]
-        coded = pc.dictionary_encode(pa.array([w for text in words for w in text], pa.binary()))
-        hashed = np.array([zlib.crc32(w) % _BUCKETS for w in coded.dictionary.to_pylist()], "int64")
-        cells = np.repeat(np.arange(len(texts)), [len(w) for w in words]) * _BUCKETS
-        if len(cells):
-            cells += hashed[coded.indices.to_numpy()]
+        cells = np.repeat(np.arange(len(texts)) * _BUCKETS, [len(w) for w in words])
+        cells += np.fromiter(map(zlib.crc32, chain.from_iterable(words)), "int64", len(cells)) % _BUCKETS
         counts = np.bincount(cells, minlength=len(texts) * _BUCKETS)
         used = np.flatnonzero(counts)
         return Bags(np.bincount(used // _BUCKETS, minlength=len(texts)), used % _BUCKETS, counts[used])

@@ -365,3 +365,16 @@ def test_collocations_equal_brute_force(spark, docs, nothing):
     found = collocations.collocations(table, minimum=8, longest=4, first=30, shard=200).collect()
     assert sorted(map(tuple, found)) == sorted(want)
     assert collocations.collocations(docs, minimum=2).count() > 0 and collocations.collocations(nothing).collect() == []
+
+
+def test_bags_count_every_word_of_every_text():
+    import zlib
+    from collections import Counter
+
+    from ledgerwork.llm.topics import Bags
+
+    texts = [b"One two  TWO\nthree", None, b"", "zw\u00f6lf zw\u00f6lf one".encode()]
+    bags = Bags.of_texts(texts)
+    want = [sorted(Counter(zlib.crc32(w) % 1024 for w in (t or b"").lower().split()).items()) for t in texts]
+    assert list(zip(bags.buckets.tolist(), bags.counts.tolist())) == [x for bag in want for x in bag]
+    assert bags.sizes.tolist() == [len(bag) for bag in want] and Bags.of_texts([]).sizes.tolist() == []
