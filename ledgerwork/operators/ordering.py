Row history: sort the row states once for all columns

Symptom: row_history wrote 693 MB and read 978 MB of shuffle over 50 MB of input.
Evidence: the plan sorted all row states over the cluster six times, once for each of five columns and once to find the next state, and shuffled them again after each sort for the window.
Fix: the running maximum takes several columns at once, and it and the search for the next state share one sort; what a partition carries over from the one before is now a single row, not one for every row key.
Effect: at 1 GB of input CPU 1151 -> 457 s, shuffle 6.86 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 285 MB; at 6 GB of input CPU 4433 -> 1527 s, shuffle 41.19 -> 9.45 GB, spill 0.03 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 1130 -> 462 s, shuffle 6.94 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 639 -> 639 MB.

@@ -86,7 +86,17 @@ def with_running_max_before(df: DataFrame, order: str, value: str, name: str) ->
     return out.drop("_pid", "_carried")
 
 
-def with_next_in_group(df: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
+def sorted_parts(df: DataFrame, sort: list[str], part: str) -> DataFrame:
+    """``df`` sorted over all partitions, with the number of each row's partition as ``part``.
+
+    Checkpointed, so that everything computed from it sees the same partitions.
+    Functions that take ``part`` share this one sort.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.orderBy(*sort).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def with_next_in_group(df: DataFrame, keys: list[str], order: str, name: str, part: str | None = None) -> DataFrame:
     """Add ``name``: the next greater ``order`` value within the same ``keys`` (NULL for the last).
 
     ``(keys, order)`` must be unique. Rows are globally range-sorted and
@@ -94,21 +104,20 @@ def with_next_in_group(df: DataFrame, keys: list[str], order: str, name: str) ->
     partition finds the next row, and a group's last row in a partition
     looks at the first row of the next non-empty partition (a table with one
     row per partition). A group that spans many partitions is therefore
-    handled by many tasks.
+    handled by many tasks. With ``part``, ``df`` holds rows of
+    ``sorted_parts`` by ``keys`` and ``order`` and is not sorted again.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    sort = [*keys, order]
-    tagged = df.orderBy(*sort).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    firsts = tagged.groupBy("_pid").agg(F.min(F.struct(*sort)).alias("_first"))
-    following = Window.orderBy("_pid")
-    handover = firsts.select("_pid", F.lead("_first").over(following).alias("_next_first"))
-    inside = F.lead(order).over(Window.partitionBy("_pid", *keys).orderBy(order))
+    sort, pid = [*keys, order], part or "_pid"
+    tagged = df if part else sorted_parts(df, sort, pid)
+    firsts = tagged.groupBy(pid).agg(F.min(F.struct(*sort)).alias("_first"))
+    handover = firsts.select(pid, F.lead("_first").over(Window.orderBy(pid)).alias("_next_first"))
+    inside = F.lead(order).over(Window.partitionBy(pid, *keys).orderBy(order))
     same_group = F.lit(True)
     for k in keys:
         same_group = same_group & F.col(f"_next_first.{k}").eqNullSafe(F.col(k))
     crossed = F.when(same_group, F.col(f"_next_first.{order}"))
-    out = tagged.join(F.broadcast(handover), "_pid").withColumn(name, F.coalesce(inside, crossed))
-    return out.drop("_pid", "_next_first")
+    out = tagged.withColumn("_inside", inside).join(F.broadcast(handover), pid)
+    return out.withColumn(name, F.coalesce("_inside", crossed)).select(*df.columns, name)
 
 
 def with_running_sum_in_group(
@@ -138,20 +147,33 @@ def with_running_sum_in_group(
     ).drop("_pid", "_carry")
 
 
-def with_running_max_in_group(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+def with_running_max_in_group(
+    df: DataFrame, keys: list[str], order: list[str], value: str | list[str], name: str | list[str], part: str | None = None
+) -> DataFrame:
     """Add ``name``: the greatest ``value`` of the group's rows before this one (NULL for the first).
 
-    ``(keys, order)`` must be unique. As in ``with_running_sum_in_group``, the
-    rows are sorted over all partitions, and a group that reaches into a
-    partition brings its maximum so far: at most one row per partition.
+    ``(keys, order)`` must be unique. The rows are sorted over all partitions,
+    once for all columns where ``value`` and ``name`` are lists. A partition
+    can only continue the group in which the one before it ended, so what is
+    carried over is a table of one row per partition. With ``part``, ``df``
+    holds rows of ``sorted_parts`` by ``keys`` and ``order`` and is not sorted again.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*keys, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    maxima = tagged.groupBy("_pid", *keys).agg(F.max(value).alias("_pmax"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_pid", *keys, F.max("_pmax").over(earlier).alias("_carry")).where(F.col("_carry").isNotNull())
-    inside = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = tagged.join(F.broadcast(carried), ["_pid", *keys], "left").withColumn(
-        name, F.greatest("_carry", F.max(value).over(inside))
+    names = {name: value} if isinstance(name, str) else dict(zip(name, value, strict=True))
+    pid = part or "_pid"
+    tagged = df if part else sorted_parts(df, [*keys, *order], pid)
+    # The greatest struct belongs to the partition's last group, and has that group's greatest value.
+    ends = tagged.groupBy(pid).agg(
+        F.max(F.struct(*keys)).alias("_group"),
+        *(F.max(F.struct(*keys, F.col(v).alias("_value")))["_value"].alias(n) for n, v in names.items()),
+    )
+    so_far = Window.partitionBy("_group").orderBy(pid)
+    ended = ends.select(pid, F.struct("_group", *(F.max(n).over(so_far).alias(n) for n in names)).alias("_end"))
+    carried = ended.select(F.col(pid).alias("_next"), F.lag("_end").over(Window.orderBy(pid)).alias("_end"))
+    earlier = Window.partitionBy(pid, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = tagged.select("*", *(F.max(v).over(earlier).alias(n) for n, v in names.items()))
+    continued = F.col(pid) == F.col("_next")
+    for k in keys:
+        continued = continued & F.col(k).eqNullSafe(F.col(f"_end._group.{k}"))
+    return inside.join(F.broadcast(carried.where("_end is not null")), continued, "left").select(
+        *df.columns, *(F.greatest(n, f"_end.{n}").alias(n) for n in names)
     )
-    return joined.select(*df.columns, name)

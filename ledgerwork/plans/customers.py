@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.operators.cells import current_cells, visible_writes
 from ledgerwork.operators.graph import connected_components
-from ledgerwork.operators.ordering import with_next_in_group, with_running_max_in_group
+from ledgerwork.operators.ordering import sorted_parts, with_next_in_group, with_running_max_in_group
 from ledgerwork.plans.cells import APPLY_COMMITTED_CELLS_SQL, PERSONAL_QUALIFIERS
 from ledgerwork.sources import versioned
 from ledgerwork.sources.tables import read_table
@@ -77,16 +77,16 @@ def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     writes = _visible(spark, data_dir).where((F.col("family") == "personal") & F.col("qualifier").isin(PERSONAL_QUALIFIERS))
     written = [F.max(F.when(F.col("qualifier") == q, F.struct("version", "value"))).alias(q) for q in PERSONAL_QUALIFIERS]
-    states = writes.groupBy("row_key", "version").agg(*written)
-    for q in PERSONAL_QUALIFIERS:
-        states = with_running_max_in_group(states, ["row_key"], ["version"], q, f"before_{q}")
+    states = sorted_parts(writes.groupBy("row_key", "version").agg(*written), ["row_key", "version"], "part")
+    befores = [f"before_{q}" for q in PERSONAL_QUALIFIERS]
+    states = with_running_max_in_group(states, ["row_key"], ["version"], PERSONAL_QUALIFIERS, befores, "part")
     now = F.struct(*(F.coalesce(q, f"before_{q}")["value"].alias(q) for q in PERSONAL_QUALIFIERS))
     before = F.struct(*(F.col(f"before_{q}")["value"].alias(q) for q in PERSONAL_QUALIFIERS))
-    first = F.coalesce(*(F.col(f"before_{q}") for q in PERSONAL_QUALIFIERS)).isNull()
-    changed = states.select("row_key", "version", now.alias("now"), before.alias("before"), first.alias("first")).where(
+    first = F.coalesce(*befores).isNull()
+    changed = states.select("part", "row_key", "version", now.alias("now"), before.alias("before"), first.alias("first")).where(
         F.col("first") | ~F.col("now").eqNullSafe(F.col("before"))
     )
-    return with_next_in_group(changed, ["row_key"], "version", "valid_to").select(
+    return with_next_in_group(changed, ["row_key"], "version", "valid_to", "part").select(
         "row_key", F.col("version").alias("valid_from"), "valid_to", "now.*"
     )
 

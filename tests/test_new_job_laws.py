@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.operators.cells import current_cells
 from ledgerwork.operators.ledger import encode_cells
-from ledgerwork.operators.ordering import with_running_max_in_group
+from ledgerwork.operators.ordering import sorted_parts, with_next_in_group, with_running_max_in_group
 from ledgerwork.operators.similarity import co_ratings, nearest_movies, recommend
 from ledgerwork.plans import cell_history, loads, products
 from ledgerwork.plans.cells import stored_index
@@ -144,6 +144,37 @@ def test_running_maximum_over_partitions(spark):
         top[k] = max(v, top.get(k, v))
 
 
+def test_maxima_and_next_row_share_one_sort(spark):
+    rnd = random.Random(5)
+    # Made-up writes; most belong to one cell, some to none.
+    rows = [
+        (rnd.choice(["hot"] * 6 + ["a", "b", None]), i, rnd.choice([None, rnd.randrange(10**6)]), f"{rnd.random()}")
+        for i in rnd.sample(range(10**5), 3000)
+    ]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        parts = sorted_parts(spark.createDataFrame(rows, "k string, o long, v long, w string").repartition(5), ["k", "o"], "part")
+        assert parts.where("k = 'hot'").select("part").distinct().count() > 2
+        seen = with_running_max_in_group(parts, ["k"], ["o"], ["v", "w"], ["before_v", "before_w"], "part")
+        found = with_next_in_group(seen.where("o % 3 > 0"), ["k"], "o", "next", "part")
+        assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {(r.k, r.o): (r.before_v, r.before_w, r.next) for r in found.collect()}
+    finally:
+        spark.conf.unset(key)
+    expected = {}
+    for k in {r[0] for r in rows}:
+        own = sorted(r[1:] for r in rows if r[0] == k)
+        kept = [o for o, _, _ in own if o % 3 > 0]
+        following = dict(zip(kept, [*kept[1:], None], strict=True))
+        for i, (o, _, _) in enumerate(own):
+            if o in following:
+                earlier = own[:i]
+                v = max((v for _, v, _ in earlier if v is not None), default=None)
+                expected[k, o] = v, max((w for _, _, w in earlier), default=None), following[o]
+    assert got == expected
+
+
 def test_loads_leave_one_table_with_the_same_content(spark, tmp_path):
     days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
     rows = [("01", "PP1", "5", "10", days[0], 1), ("01", "PP1", "5", "10", days[0], 1), ("01", "PP1", "6", "", days[1], 2), ("02", None, "1", None, days[1], 3)]
