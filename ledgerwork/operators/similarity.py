@@ -130,35 +130,43 @@ def numbered_pairs(cut: DataFrame, part: int = PART, k: int | None = None) -> Da
     return together.mapInArrow(run, "a long, b long, dot long, common long, similarity double")
 
 
-def co_ratings(ratings: DataFrame, part: int = PART, k: int | None = None) -> DataFrame:
+def _with_names(pairs: DataFrame, movies: DataFrame) -> DataFrame:
+    """``pairs`` with the ids of the movies numbered ``a`` and ``b`` as ``movie_a`` and ``movie_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(movies.select(F.col("number").alias(side), F.col("movie_id").alias(f"movie_{side}")), side)
+    return pairs
+
+
+def co_ratings(ratings: DataFrame, part: int = PART, k: int | None = None, movies: DataFrame | None = None) -> DataFrame:
     """``movie_a, movie_b, dot, common, similarity`` of every two movies (``movie_a < movie_b``) that a user rated both.
 
     ``ratings`` has one row ``user_id, movie_id, rating`` per user and movie.
     ``dot`` sums the products of the two ratings, ``common`` counts the users.
-    ``k`` is that of ``numbered_pairs``.
+    ``k`` is that of ``numbered_pairs``. Callers that pass ``movies``, from
+    ``numbered_movies``, get their numbers ``a`` and ``b`` instead of the ids.
     """
+    if movies is not None:
+        return numbered_pairs(in_parts(ratings, part, movies), part, k)
     movies = numbered_movies(ratings)
-    pairs = numbered_pairs(in_parts(ratings, part, movies), part, k)
-    for side in ("a", "b"):
-        pairs = pairs.join(movies.select(F.col("number").alias(side), F.col("movie_id").alias(f"movie_{side}")), side)
-    return pairs.select("movie_a", "movie_b", "dot", "common", "similarity")
+    named = _with_names(co_ratings(ratings, part, k, movies), movies)
+    return named.select("movie_a", "movie_b", "dot", "common", "similarity")
 
 
 def nearest_movies(ratings: DataFrame, k: int, part: int = PART) -> DataFrame:
     """``movie_id, place, neighbour, similarity, common``: the ``k`` most similar movies of every movie.
 
     Similarities are rounded to 6 decimals first; ties go to more common
-    users, then to the smaller movie id. Only pairs that can be among the
-    ``k`` of a movie are shuffled for the ranking.
+    users, then to the smaller movie id. Movies are ranked by their numbers,
+    which are in the order of the ids; only the ``k`` of each get their names.
     """
-    both = F.array(
-        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("neighbour")),
-        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("neighbour")),
-    )
-    rounded = co_ratings(ratings, part, k).select(F.inline(both), F.round("similarity", 6).alias("similarity"), "common")
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("common"), F.asc("neighbour"))
+    movies = numbered_movies(ratings)
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    rounded = co_ratings(ratings, part, k, movies).select(F.inline(both), F.round("similarity", 6).alias("similarity"), "common")
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("common"), F.asc("b"))
     ranked = rounded.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-    return ranked.select("movie_id", "place", "neighbour", "similarity", "common")
+    return _with_names(ranked, movies).select(
+        F.col("movie_a").alias("movie_id"), "place", F.col("movie_b").alias("neighbour"), "similarity", "common"
+    )
 
 
 def predict(asked: DataFrame, ratings: DataFrame, part: int = PART) -> DataFrame:

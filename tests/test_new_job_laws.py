@@ -76,6 +76,14 @@ def test_only_pairs_that_can_rank_are_passed_on(spark, ratings):
     assert near.count() < every.count() / 2 and near.exceptAll(every).isEmpty()
 
 
+def test_only_ranked_movies_get_their_names(spark, ratings):
+    table = spark.createDataFrame([*ratings, (None, "m1", 5), ("u1", None, 5)], "user_id string, movie_id string, rating int")
+    found = nearest_movies(table, 4, 7)
+    above_ranking = found._jdf.queryExecution().optimizedPlan().toString().partition("Window [row_number()")[0]
+    assert above_ranking.count("Join Inner") >= 2
+    assert found.where("movie_id is null or neighbour is null").isEmpty()
+
+
 def test_predictions_equal_brute_force(spark, ratings):
     from ledgerwork.operators.similarity import predict
 
