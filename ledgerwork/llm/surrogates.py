Surrogates: look at a character before trying the patterns on it

Symptom: op7_surrogates took 793 CPU seconds a GB over 0.1 GB of documents, nearly all of it in the search for personal data.
Evidence: seven patterns were tried at every character of every text, in both passes over the texts; together they took 23 s where the length of the texts took 0.7 s.
Fix: the patterns for numbers and names are tried only at characters that can begin one, and a text without an at sign is not searched for mail addresses; what is found is the same.
Effect: at 0.6 GB of input CPU 793 -> 331 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 7167 -> 1648 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 12.37 GB, longest task 87 -> 19 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 0.6 GB of input CPU 360 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -41,7 +41,11 @@ _NAME = (
     rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.?{_PARTICLES} (?:{_INITIALS} ?){{0,9}}{_WORD}"
     rf"(?:{_PARTICLES} (?:{_WORD}|{_INITIALS})){{0,9}}"
 )
-PATTERN = "|".join([_MAIL, _NETWORK, _PHONE, _SOCIAL, _CARD, _GROUPED, _NAME])
+# Most characters begin neither a number nor a title: one look at the first one spares them the patterns.
+_NUMBER = rf"(?=[\d+(])(?:{'|'.join([_NETWORK, _PHONE, _SOCIAL, _CARD, _GROUPED])})"
+_TITLE_STARTS = "".join(sorted({title[0] for title in f"{MALE_TITLES}|{FEMALE_TITLES}".split("|")}))
+_NUMBER_OR_NAME = rf"{_NUMBER}|(?=[{_TITLE_STARTS}]){_NAME}"
+PATTERN = f"{_MAIL}|{_NUMBER_OR_NAME}"
 
 # Given names by gender and script, and the syllables of made-up family names.
 GIVEN = {
@@ -211,7 +215,8 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Columns go by their place, so that none clashes with those made here.
     plain = docs.select(*columns).toDF(*(f"c{i}" for i in range(len(columns))))
     names, body = plain.columns, f"c{columns.index(text)}"
-    has = F.coalesce(F.col(body).rlike(PATTERN), F.lit(False))
+    mail = F.col(body).contains("@") & F.col(body).rlike(_MAIL)
+    has = F.coalesce(mail | F.col(body).rlike(_NUMBER_OR_NAME), F.lit(False))
     found = stored(
         plain.where(has).withColumn("row", F.monotonically_increasing_id()).withColumn(
             "found", F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))

@@ -241,6 +241,23 @@ def test_surrogates_keep_kind_and_identity(spark, docs, nothing):
     assert surrogates.with_surrogates(nothing, "k").collect() == []
 
 
+def test_personal_data_is_found_as_by_each_pattern_tried_everywhere(spark):
+    values = ["a.b@mail.example", "10.1.2.33", "+44 20 7946 0958", "(020) 7946 0958", "123-45-6789", "4000 1234 5678 9010"]
+    values += ["555 123 4567", "020 7946 0958", "Mr Adam Smith", "Frau von Berg", "Monsieur Paul", "господин Иванов", "@", "+", "7", "Mr", "plain"]
+    around = ["", " ", "x", "5", ".", "-", "+", "(", "é", "@"]
+    rows = [(None,), ("",), *((f"{a}{v}{b} {w}",) for v, w in zip(values, values[1:] + values[:1]) for a, b in product(around, around))]
+    texts = spark.createDataFrame(rows, "text string")
+    kinds = ["_MAIL", "_NETWORK", "_PHONE", "_SOCIAL", "_CARD", "_GROUPED", "_NAME"]
+    everywhere = "|".join(getattr(surrogates, k) for k in kinds)
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (surrogates.PATTERN, everywhere)]
+    assert texts.where(~found[0].eqNullSafe(found[1])).isEmpty()
+    replaced = surrogates.with_surrogates(texts, "k")
+    # Texts without an at sign are not searched for mail addresses.
+    assert "Contains(" in replaced._jdf.queryExecution().optimizedPlan().toString()
+    counts = texts.select(F.greatest(F.size(found[1]), F.lit(0)).alias("n")).groupBy("n").count().collect()
+    assert sorted(counts) == sorted(replaced.groupBy("n_replaced").count().collect())
+
+
 def test_surrogates_are_equal_for_other_spellings(spark):
     # Invented people and numbers.
     values = ["Mr. John Smith", "Mr. Smith", "Mr Smith", "Mr Jack Smith", "(555) 123-4567", "(555)1234567", "+1 (555) 123 4567"]
